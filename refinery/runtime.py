@@ -69,6 +69,16 @@ def new_workspace(spark: SparkSession, name: str = "run") -> str:
     return path
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to executors by value, so Python tasks work on nodes where this
+    package is not installed (the functions' own imports must exist there: numpy, pandas, pyspark)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def table_path(workspace: str, table: str) -> str:
     """Location of a named table inside a workspace."""
     return f"{workspace.rstrip('/')}/{table}"
