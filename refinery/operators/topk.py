@@ -26,6 +26,12 @@ DEFAULT_K = 10
 
 ship_with_tasks(__name__)
 
+_EMPTY = pd.DataFrame({
+    "request_id": pd.Series([], dtype="int64"),
+    "id": pd.Series([], dtype="object"),
+    "score": pd.Series([], dtype="float64"),
+})
+
 
 def effective_k(k_col: str = "k") -> F.Column:
     """k as asked; NULL means the default, and zero or less asks for nothing."""
@@ -86,7 +92,7 @@ def blocked_topk(
 
     def per_block(doc_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> pd.DataFrame:
         if doc_pdf.empty or req_pdf.empty:
-            return pd.DataFrame({"request_id": [], "id": [], "score": []})
+            return _EMPTY.copy()
         mat = score(doc_pdf, req_pdf)
         ids = doc_pdf["id"].to_numpy(dtype=object).astype(str)
         out_r, out_i, out_s = [], [], []
@@ -95,7 +101,11 @@ def blocked_topk(
             out_r += [rid] * len(best)
             out_i += list(ids[best])
             out_s += list(mat[row, best])
-        return pd.DataFrame({"request_id": out_r, "id": out_i, "score": out_s})
+        return pd.DataFrame({
+            "request_id": pd.Series(out_r, dtype="int64"),
+            "id": pd.Series(out_i, dtype="object"),
+            "score": pd.Series(out_s, dtype="float64"),
+        })
 
     cands = (
         docs.groupBy(block)

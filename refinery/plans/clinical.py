@@ -80,8 +80,9 @@ def latest_patients(patients: DataFrame) -> DataFrame:
     ).select(*schemas.PATIENT_COLUMNS)
 
 
-def observation_records(events: DataFrame) -> DataFrame:
-    """Silver observation rows: one per Observation event, nothing dropped."""
+def observation_records(events: DataFrame, keep=()) -> DataFrame:
+    """Silver observation rows: one per Observation event, nothing dropped (``keep`` carries extra
+    event columns along)."""
     o = F.from_json(F.col("payload"), fc.OBSERVATION_PAYLOAD)
     return events.filter(F.col("resourceType") == "Observation").select(
         F.col("resourceId").alias("observation_id"),
@@ -89,6 +90,7 @@ def observation_records(events: DataFrame) -> DataFrame:
         fc.first(o["code"]["coding"])["code"].alias("code"),
         o["valueQuantity"]["value"].cast("double").alias("value"),
         F.col("timestamp").alias("timestamp"),
+        *keep,
     )
 
 

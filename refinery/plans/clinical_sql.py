@@ -292,3 +292,48 @@ s AS (
 SELECT observation_id, patient_id, code, "timestamp", value, trailing_mean, trailing_std,
   (value - trailing_mean) / trailing_std AS z_score
 FROM s WHERE n >= 20 AND trailing_std > 0 AND abs((value - trailing_mean) / trailing_std) > 3"""
+
+_ARRIVED_OBSERVATIONS = """,
+ao AS (
+  SELECT d.*, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS o
+  FROM decoded d WHERE resourceType = 'Observation'
+),
+arrived AS (
+  SELECT resourceId AS observation_id,
+    regexp_replace(json_extract_string(o, '$.subject.reference'), '^Patient/', '') AS patient_id,
+    json_extract_string(o, '$.code.coding[0].code') AS code,
+    CASE WHEN json_type(o, '$.valueQuantity.value') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(o, '$.valueQuantity.value') AS DOUBLE) END AS value,
+    "timestamp", enqueued_at, hub_partition, seq_no
+  FROM ao
+)"""
+
+OBSERVATION_HOURLY_SQL = f"""WITH {_DECODED}{_ARRIVED_OBSERVATIONS},
+ok AS (
+  SELECT *, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS window_start FROM arrived
+  WHERE patient_id IS NOT NULL AND code IS NOT NULL AND "timestamp" IS NOT NULL
+    AND epoch_us(enqueued_at) - epoch_us("timestamp") <= 7200000000
+)
+SELECT patient_id, code, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+  CAST(count(*) AS BIGINT) AS observations, avg(value) AS avg_value, min(value) AS min_value,
+  max(value) AS max_value
+FROM ok GROUP BY patient_id, code, window_start"""
+
+CRITICAL_OBSERVATION_ALERTS_SQL = f"""WITH {_DECODED}{_ARRIVED_OBSERVATIONS},
+limits(code, low, high) AS (VALUES ('hr', 40.0, 130.0), ('sbp', 80.0, 200.0), ('dbp', 40.0, 120.0),
+  ('temp', 35.0, 39.5), ('spo2', 88.0, NULL), ('glu', 50.0, 300.0), ('rr', 8.0, 30.0)),
+crossed AS (
+  SELECT a.*, CASE WHEN a.value < l.low THEN 'low' WHEN a.value > l.high THEN 'high' END AS direction
+  FROM arrived a JOIN limits l USING (code)
+  WHERE a.observation_id IS NOT NULL AND a.value IS NOT NULL
+)
+SELECT observation_id, patient_id, code, value, "timestamp", direction FROM (
+  SELECT *, row_number() OVER (PARTITION BY observation_id ORDER BY enqueued_at, hub_partition, seq_no) AS rn
+  FROM crossed WHERE direction IS NOT NULL) WHERE rn = 1"""
+
+CLINICAL_REFRESH_SQL = f"""WITH {_DOCUMENTS}
+SELECT 'bronze_clinical_events' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM decoded
+UNION ALL SELECT 'silver_patient_data', count(*) FROM patients
+UNION ALL SELECT 'silver_observations', count(*) FROM observations
+UNION ALL SELECT 'gold_patient_risk_metrics', count(*) FROM patients
+UNION ALL SELECT 'clinical_documents', count(*) FROM documents"""

@@ -283,3 +283,59 @@ def symbol_integrity(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
         .select("symbol", F.lit("never_fetched").alias("issue"))
     )
     return not_listed.unionByName(never)
+
+
+# --- resampling ---------------------------------------------------------------------------------
+
+INTERVAL_CODES = ("1m", "2m", "5m", "15m", "30m", "60m", "90m", "1h", "1d", "5d", "1wk", "1mo", "3mo")
+_MINUTE = 60_000_000
+_DAY = 86_400_000_000
+
+
+def _bucket_wall_start(wall: Column, interval: str) -> Column:
+    """Start of the bucket holding wall-clock microseconds ``wall``."""
+    day = F.floor(wall / _DAY)
+    if interval.endswith("m") and not interval.endswith("mo"):
+        size = int(interval[:-1]) * _MINUTE
+        return F.floor(wall / size) * size
+    if interval == "1h":
+        return F.floor(wall / (60 * _MINUTE)) * (60 * _MINUTE)
+    if interval == "1d":
+        return day * _DAY
+    if interval == "5d":
+        return F.floor(day / 5) * 5 * _DAY
+    if interval == "1wk":  # 1970-01-01 was a Thursday: Monday-based weeks start 3 days earlier
+        return (day - F.pmod(day + 3, F.lit(7))) * _DAY
+    if interval in ("1mo", "3mo"):
+        d = F.date_from_unix_date(day.cast("int"))
+        start = F.trunc(d, "month" if interval == "1mo" else "quarter")
+        return F.unix_date(start).cast("bigint") * _DAY
+    raise ValueError(f"unknown interval {interval!r}; expected one of {INTERVAL_CODES}")
+
+
+def resample(minutes: DataFrame, interval: str = "1d", market_tz: str = MARKET_TZ) -> DataFrame:
+    """Coarser bars per symbol from one-minute bars: first open, highest high, lowest low, last close,
+    summed volume and the minutes used.  Buckets follow the exchange's wall clock."""
+    from refinery.functions.timeconv import local_micros, local_wall_to_instant
+
+    o, h, lo, c = (fb.nan_to_null(x) for x in ("open", "high", "low", "close"))
+    clean = minutes.select(
+        "date", F.upper("symbol").alias("symbol"), o.alias("open"), h.alias("high"), lo.alias("low"),
+        c.alias("close"), "volume", "dividends", "stock_splits", "ingestion_timestamp", "data_source",
+    ).dropna(subset=["date", "symbol", "open", "high", "low", "close", "volume"])
+    rest = ["open", "high", "low", "close", "volume", "dividends", "stock_splits", "data_source"]
+    latest = latest_per_key(clean, ["symbol", "date"], ["ingestion_timestamp"], rest)
+    wall = local_micros("date", market_tz)
+    start = local_wall_to_instant(_bucket_wall_start(wall, interval), market_tz)
+    return (
+        latest.withColumn("bucket_start", start)
+        .groupBy("symbol", "bucket_start")
+        .agg(
+            F.min_by("open", "date").alias("open_price"),
+            F.max("high").alias("high_price"),
+            F.min("low").alias("low_price"),
+            F.max_by("close", "date").alias("close_price"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("minutes"),
+        )
+    )

@@ -26,6 +26,15 @@ def _ws(spark: SparkSession, workspace: str | None, name: str) -> str:
 # --- models -------------------------------------------------------------------------------------
 
 
+def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze bar row of a listed file, in the declared bronze layout (repeats kept, values as
+    stored); rows of files missing from the listing are left out."""
+    listed = tables.bar_files(spark, folder).select(F.col("file_name").alias("source_file"))
+    return tables.bar_fetches(spark, folder).join(listed, "source_file", "left_semi").select(
+        *schemas.BRONZE_BARS.fieldNames()
+    )
+
+
 def staged_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Staged bars over every bronze row (a lazy view; nothing is written)."""
     return market.stage_bars(tables.bar_fetches(spark, folder))
@@ -273,3 +282,7 @@ def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str
     values["ok"] = 1 if failed == 0 else 0
     rows = [(k, int(v)) for k, v in values.items()]
     return spark.createDataFrame(rows, "item string, value bigint")
+
+
+def resampled_minute_bars(spark: SparkSession, folder: str, interval: str = "1d") -> DataFrame:
+    return market.resample(tables.minute_bars(spark, folder), interval)

@@ -227,7 +227,8 @@ verdicts AS (
     CASE WHEN columns IS NOT NULL THEN len(violations) = 0 END AS range_check_passed,
     coalesce(columns IS NOT NULL AND len(failed_columns) = 0 AND len(mismatched_columns) = 0
              AND len(violations) = 0, false) AS all_checks_passed,
-    CASE WHEN columns IS NULL THEN 'unreadable' END AS error
+    CASE WHEN columns IS NULL THEN CASE WHEN size_bytes = 0 THEN 'unreadable: file is empty (0 bytes)'
+                                        ELSE 'unreadable: not a Parquet file' END END AS error
   FROM checks
 )"""
 
@@ -285,3 +286,26 @@ UNION ALL SELECT 'rule_violations', n FROM rules
 UNION ALL SELECT 'stale_symbols', n FROM stale
 UNION ALL SELECT 'ok', CASE WHEN (SELECT n FROM nulls) + (SELECT n FROM rules) + (SELECT n FROM stale) = 0
                        THEN 1 ELSE 0 END"""
+
+MINUTE_BAR_RESAMPLE_SQL = """
+WITH clean AS (
+  SELECT date, upper(symbol) AS symbol,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    volume, dividends, stock_splits, ingestion_timestamp, data_source
+  FROM minute_bars
+),
+ok AS (SELECT * FROM clean WHERE date IS NOT NULL AND symbol IS NOT NULL AND open IS NOT NULL
+        AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingestion_timestamp DESC,
+      open DESC, high DESC, low DESC, close DESC, volume DESC, dividends DESC NULLS LAST,
+      stock_splits DESC NULLS LAST, data_source DESC NULLS LAST) AS rn FROM ok) WHERE rn = 1
+),
+b AS (SELECT *, timezone('America/New_York', CAST(CAST(timezone('America/New_York', date) AS DATE) AS TIMESTAMP))
+        AS bucket_start FROM latest)
+SELECT symbol, bucket_start, arg_min(open, date) AS open_price, max(high) AS high_price, min(low) AS low_price,
+  arg_max(close, date) AS close_price, CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS minutes
+FROM b GROUP BY symbol, bucket_start"""

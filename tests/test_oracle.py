@@ -1,0 +1,91 @@
+"""Each query against its reference SQL in DuckDB, on the regular tables and on the odd ones."""
+
+import pytest
+
+import compare
+from refinery.plans import clinical_jobs as cj
+from refinery.plans import clinical_ops as co
+from refinery.plans import clinical_sql as cs
+from refinery.plans import market_jobs as mj
+from refinery.plans import market_sql as ms
+from refinery.streaming import clinical as sc
+
+CASES = {
+    "bar_staging": (mj.staged_bars, ms.BAR_STAGING_SQL),
+    "bar_latest_fetch": (mj.latest_fetch_bars, ms.BAR_LATEST_FETCH_SQL),
+    "silver_bars": (mj.build_silver, ms.SILVER_BARS_SQL),
+    "daily_bar_metrics": (mj.build_daily_metrics, ms.DAILY_BAR_METRICS_SQL),
+    "symbol_summary": (mj.build_symbol_summary, ms.SYMBOL_SUMMARY_SQL),
+    "silver_null_assertion": (mj.null_assertion, ms.SILVER_NULL_ASSERTION_SQL),
+    "silver_rule_assertion": (mj.rule_assertion, ms.SILVER_RULE_ASSERTION_SQL),
+    "symbol_freshness": (mj.freshness, ms.SYMBOL_FRESHNESS_SQL),
+    "bar_preview": (mj.bar_preview, ms.BAR_PREVIEW_SQL),
+    "layer_row_counts": (mj.layer_row_counts, ms.LAYER_ROW_COUNTS_SQL),
+    "bar_period_window": (mj.period_bars, ms.BAR_PERIOD_WINDOW_SQL),
+    "calendar_moving_averages": (mj.calendar_averages, ms.CALENDAR_MOVING_AVERAGES_SQL),
+    "bar_return_anomalies": (mj.return_anomalies, ms.BAR_RETURN_ANOMALIES_SQL),
+    "symbol_integrity": (mj.symbol_integrity, ms.SYMBOL_INTEGRITY_SQL),
+    "bar_file_null_check": (mj.file_null_check, ms.BAR_FILE_NULL_CHECK_SQL),
+    "bar_file_type_check": (mj.file_type_check, ms.BAR_FILE_TYPE_CHECK_SQL),
+    "bar_file_range_check": (mj.file_range_check, ms.BAR_FILE_RANGE_CHECK_SQL),
+    "bar_file_verdicts": (mj.file_verdicts, ms.BAR_FILE_VERDICTS_SQL),
+    "bronze_audit_summary": (mj.audit_summary, ms.BRONZE_AUDIT_SUMMARY_SQL),
+    "bronze_promotion": (mj.bronze_promotion, ms.BRONZE_PROMOTION_SQL),
+    "layer_file_profile": (mj.file_profile, ms.LAYER_FILE_PROFILE_SQL),
+    "bronze_bar_append": (mj.bronze_append, ms.BRONZE_BAR_APPEND_SQL),
+    "bronze_bar_scan": (mj.bronze_scan, ms.BRONZE_BAR_SCAN_SQL),
+    "silver_bar_upsert": (mj.silver_upsert, ms.SILVER_BAR_UPSERT_SQL),
+    "market_refresh": (mj.market_refresh, ms.MARKET_REFRESH_SQL),
+    "minute_bar_resample": (mj.resampled_minute_bars, ms.MINUTE_BAR_RESAMPLE_SQL),
+    "clinical_message_decode": (cj.decoded_events, cs.CLINICAL_MESSAGE_DECODE_SQL),
+    "malformed_message_quarantine": (cj.quarantine, cs.MALFORMED_MESSAGE_QUARANTINE_SQL),
+    "patient_records": (cj.patient_table, cs.PATIENT_RECORDS_SQL),
+    "patient_expectation_report": (cj.expectation_report, cs.PATIENT_EXPECTATION_REPORT_SQL),
+    "patient_latest": (cj.patients_latest, cs.PATIENT_LATEST_SQL),
+    "observation_records": (cj.observation_table, cs.OBSERVATION_RECORDS_SQL),
+    "patient_observation_stats": (cj.observation_stats, cs.PATIENT_OBSERVATION_STATS_SQL),
+    "patient_risk": (cj.risk_table, cs.PATIENT_RISK_SQL),
+    "clinical_documents": (cj.documents_table, cs.CLINICAL_DOCUMENTS_SQL),
+    "document_index_upsert": (cj.document_index_upsert, cs.DOCUMENT_INDEX_UPSERT_SQL),
+    "document_postings": (cj.postings, cs.DOCUMENT_POSTINGS_SQL),
+    "document_facets": (cj.facets, cs.DOCUMENT_FACETS_SQL),
+    "keyword_search": (cj.keyword_search, cs.KEYWORD_SEARCH_SQL),
+    "document_filter_sort": (cj.filter_sort, cs.DOCUMENT_FILTER_SORT_SQL),
+    "vector_search": (cj.vector_search, cs.VECTOR_SEARCH_SQL),
+    "message_dedup": (cj.message_dedup, cs.MESSAGE_DEDUP_SQL),
+    "message_lateness": (cj.message_lateness, cs.MESSAGE_LATENESS_SQL),
+    "clinical_fhir_validation": (cj.fhir_validation, cs.CLINICAL_FHIR_VALIDATION_SQL),
+    "patient_episodes": (cj.episodes, cs.PATIENT_EPISODES_SQL),
+    "observation_anomalies": (cj.observation_anomalies, cs.OBSERVATION_ANOMALIES_SQL),
+    "clinical_refresh": (co.clinical_refresh, cs.CLINICAL_REFRESH_SQL),
+    "clinical_event_stream": (sc.run_event_stream, cs.CLINICAL_MESSAGE_DECODE_SQL),
+    "patient_records_stream": (sc.run_patient_stream, cs.PATIENT_RECORDS_SQL),
+    "observation_hourly_stream": (sc.run_hourly_stream, cs.OBSERVATION_HOURLY_SQL),
+    "critical_observation_alerts": (sc.run_alert_stream, cs.CRITICAL_OBSERVATION_ALERTS_SQL),
+}
+IGNORE = {
+    "patient_records": ("ingestion_timestamp",),
+    "patient_latest": ("ingestion_timestamp",),
+    "patient_records_stream": ("ingestion_timestamp",),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    fn, sql = CASES[name]
+    compare.assert_same(fn(spark, sf001), sql, sf001, ignore=IGNORE.get(name, ()))
+
+
+ODD_CASES = [
+    "bar_staging", "silver_bars", "daily_bar_metrics", "symbol_summary", "bar_file_verdicts", "bar_file_null_check",
+    "bar_file_range_check", "bar_file_type_check", "minute_bar_resample", "clinical_message_decode",
+    "patient_records", "patient_latest", "observation_records", "patient_risk", "clinical_documents",
+    "keyword_search", "vector_search", "document_filter_sort", "message_dedup", "patient_episodes",
+    "observation_anomalies", "critical_observation_alerts",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_tables_match_reference_sql(spark, odd, name):
+    fn, sql = CASES[name]
+    compare.assert_same(fn(spark, odd), sql, odd, ignore=IGNORE.get(name, ()))
