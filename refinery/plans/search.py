@@ -208,34 +208,57 @@ def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame) -> D
 
 
 def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFrame, clusters: int = 16,
-                         probes: int = 4, seed: int = 7) -> DataFrame:
-    """Inverted-file cosine search: documents are clustered (k-means on unit vectors); a request scores
-    only the documents of its ``probes`` nearest clusters.  Requests restricted to one patient are
-    answered exactly (their candidate set is tiny and may sit in any cluster)."""
+                         probes: int = 3, seed: int = 7) -> DataFrame:
+    """Cluster-pruned cosine search: documents are clustered (k-means on unit vectors) and each cluster
+    keeps its angular radius.  Round one scores, per request, the ``probes`` clusters with the highest
+    cosine upper bound; round two scores only the clusters whose bound can still beat the request's
+    k-th score.  Clusters that cannot matter are never touched, and the answer is the exact top-k.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     dv = document_vectors(docs, vectors)
     unit = dv.select("id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=20).fit(unit)
-    centers = np.stack([c / np.linalg.norm(c) for c in model.clusterCenters()])
+    centers = [[float(x) for x in c / np.linalg.norm(c)] for c in model.clusterCenters()]
+    cmat = F.array(*[F.array(*[F.lit(x) for x in row]) for row in centers])
+
+    def unit_dot(vec_col):
+        norm = F.sqrt(F.aggregate(vec_col, F.lit(0.0), lambda acc, x: acc + x * x))
+        return F.transform(cmat, lambda c: F.aggregate(F.zip_with(c, vec_col, lambda a, b: a * b),
+                                                        F.lit(0.0), lambda acc, x: acc + x) / norm)
+
     assigned = model.transform(unit).select("id", F.col("prediction").alias("block"))
     docs_b = _doc_block_fields(dv).join(dv.select("id", "embedding"), "id").join(assigned, "id")
+    # Angular radius of each cluster: the widest angle between a member and its centre.
+    radius = (docs_b.select("block", F.element_at(unit_dot(F.col("embedding")), F.col("block") + 1).alias("cos"))
+              .groupBy("block").agg(F.min("cos").alias("cos")))
+    theta = {r["block"]: float(np.arccos(np.clip(r["cos"], -1.0, 1.0))) for r in radius.collect()}
+    thetas = F.array(*[F.lit(theta.get(i, np.pi)) for i in range(len(centers))])
 
     reqs = _vector_requests(requests)
-    exact_reqs = reqs.filter(F.col("filter_patient_id").isNotNull())
-    approx_reqs = reqs.filter(F.col("filter_patient_id").isNull())
-    center_rows = [[float(x) for x in c] for c in centers]
-    cmat = F.array(*[F.array(*[F.lit(x) for x in row]) for row in center_rows])
-    sims = F.transform(cmat, lambda c: F.aggregate(F.zip_with(c, F.col("query_vector"), lambda a, b: a * b),
-                                                   F.lit(0.0), lambda acc, x: acc + x))
-    ranked_clusters = F.slice(
-        F.sort_array(F.transform(sims, lambda s, i: F.struct((-s).alias("neg"), i.alias("c")))), 1, probes
+    bound = F.transform(unit_dot(F.col("query_vector")), lambda s, i: F.struct(
+        F.cos(F.greatest(F.acos(F.least(F.greatest(s, F.lit(-1.0)), F.lit(1.0))) - F.element_at(thetas, i + 1),
+                         F.lit(0.0))).alias("ub"), i.alias("c")))
+    ranked = reqs.withColumn("_bounds", F.sort_array(F.transform(bound, lambda b: F.struct(
+        (-b["ub"]).alias("neg"), b["c"].alias("c"), b["ub"].alias("ub"))))).persist()
+    first = ranked.withColumn("block", F.explode(F.transform(F.slice("_bounds", 1, probes), lambda b: b["c"])))
+    round1 = topk.blocked_topk(docs_b, first.drop("_bounds"), _cosine, digits=6).persist()
+    kth = round1.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got"), F.min("score").alias("_kth"))
+    rest = (
+        ranked.join(kth, "request_id", "left")
+        .withColumn("_kth", F.when(F.col("_got") >= F.col("k"), F.col("_kth")).otherwise(F.lit(-2.0)))
+        .withColumn("_more", F.filter(F.slice("_bounds", probes + 1, len(centers)),
+                                      lambda b: b["ub"] >= F.col("_kth") - F.lit(1e-9)))
+        .filter(F.size("_more") > 0)
+        .withColumn("block", F.explode(F.transform("_more", lambda b: b["c"])))
+        .drop("_bounds", "_more", "_got", "_kth")
     )
-    probed = approx_reqs.withColumn("block", F.explode(F.transform(ranked_clusters, lambda x: x["c"])))
-    approx = topk.blocked_topk(docs_b, probed, _cosine, digits=6)
-    exact = vector_search(exact_reqs.select("request_id").join(requests, "request_id"), docs, vectors)
-    return approx.unionByName(exact)
+    round2 = topk.blocked_topk(docs_b, rest, _cosine, digits=6)
+    both = round1.unionByName(round2).join(ranked.select("request_id", "k"), "request_id")
+    w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), F.col("id").asc())
+    return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
 
 
 def upsert_documents(existing: DataFrame | None, new_docs: DataFrame) -> DataFrame:
