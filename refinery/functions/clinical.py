@@ -68,13 +68,16 @@ def is_json_object(text: Column, envelope: Column) -> Column:
 
 
 def envelope_columns(body: str = "body") -> list[Column]:
-    """resourceType, resourceId, timestamp and payload of a body; all NULL for a malformed body."""
+    """resourceType, resourceId, timestamp and payload of a body; all NULL for a malformed body.
+
+    A body that is not one JSON object parses as a corrupt record, whose fields are all NULL, so each
+    field needs only the one parse (cheap to repeat where the optimizer copies it into a filter).
+    """
     text = body_text(body)
     env = parse_envelope(text)
-    ok = is_json_object(text, env)
 
     def field(name: str) -> Column:
-        return F.when(ok, env[name])
+        return F.when(F.is_valid_utf8(text), env[name])
 
     return [
         field("resourceType").alias("resourceType"),

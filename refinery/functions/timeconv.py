@@ -13,7 +13,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # ISO 8601 instant: date and time joined by 'T' or a space, optional fraction, optional 'Z' or ±hh:mm.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_NO_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 
 def _col(c) -> Column:
@@ -41,8 +41,11 @@ def local_wall_to_instant(wall_micros, tz: str) -> Column:
 
 
 def parse_iso_instant(text) -> Column:
-    """Parse an ISO 8601 instant; text without a zone is UTC; any other text gives NULL."""
-    t = _col(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(t.rlike(ISO_INSTANT), F.try_to_timestamp(F.regexp_replace(zoned, " ", "T")))
-
+    """Parse an ISO 8601 instant; text without a zone is UTC; any other text gives NULL.
+
+    The input is referenced once, so the expression stays cheap when the optimizer copies it into a
+    pushed-down filter.
+    """
+    whole = F.regexp_extract(_col(text), ISO_INSTANT, 0)  # '' unless the text is an ISO instant
+    zoned = F.regexp_replace(whole, _NO_ZONE, "$0Z")
+    return F.try_to_timestamp(zoned)

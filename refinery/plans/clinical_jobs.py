@@ -32,6 +32,16 @@ def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     return clinical.decode_messages(tables.hub_messages(spark, folder))
 
 
+def bronze_table(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Write the decoded events once (the bronze events table) and return them read back.
+
+    Jobs that need patients and observations read this table: each message is decoded once, and a
+    filter on the resource type is pushed into the Parquet scan instead of re-parsing JSON.
+    """
+    ws = _ws(spark, workspace)
+    return write_table(decoded_events(spark, folder), table_path(ws, "bronze_clinical_events"))
+
+
 def quarantine(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Write the messages that are not JSON objects to a quarantine table and return it."""
     ws = _ws(spark, workspace)
@@ -40,11 +50,11 @@ def quarantine(spark: SparkSession, folder: str, workspace: str | None = None) -
 
 
 def patient_table(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None,
-                  metrics: dict | None = None) -> DataFrame:
+                  metrics: dict | None = None, events: DataFrame | None = None) -> DataFrame:
     """Write silver patients: expectations counted on every Patient event in the same pass that drops
     the failing ones; the counts land in ``metrics`` when a dict is given."""
     ws = _ws(spark, workspace)
-    events = clinical.patient_events(decoded_events(spark, folder), as_of)
+    events = clinical.patient_events(decoded_events(spark, folder) if events is None else events, as_of)
     exps = clinical.patient_expectations()
     watched, obs = observed(events, exps, "patient_expectations")
     from refinery.operators.expectations import enforce
@@ -63,10 +73,12 @@ def patients_latest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return clinical.latest_patients(clinical.patient_records(decoded_events(spark, folder), as_of))
 
 
-def observation_table(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+def observation_table(spark: SparkSession, folder: str, workspace: str | None = None,
+                      events: DataFrame | None = None) -> DataFrame:
+    """Write silver observations and return them read back."""
     ws = _ws(spark, workspace)
-    return write_table(clinical.observation_records(decoded_events(spark, folder)),
-                       table_path(ws, "silver_observations"))
+    events = decoded_events(spark, folder) if events is None else events
+    return write_table(clinical.observation_records(events), table_path(ws, "silver_observations"))
 
 
 def observation_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,15 +88,16 @@ def observation_stats(spark: SparkSession, folder: str) -> DataFrame:
 def risk_table(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
     """Write silver patients and observations, then the gold risk table over them."""
     ws = _ws(spark, workspace)
-    patients = patient_table(spark, folder, as_of, ws)
-    obs = observation_table(spark, folder, ws)
+    events = bronze_table(spark, folder, ws)
+    patients = patient_table(spark, folder, as_of, ws, events=events)
+    obs = observation_table(spark, folder, ws, events=events)
     return write_table(clinical.patient_risk(patients, clinical.observation_stats(obs)),
                        table_path(ws, "gold_patient_risk_metrics"))
 
 
-def document_frame(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Documents from the gold risk rows of each patient's latest event."""
-    events = decoded_events(spark, folder)
+def document_frame(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
+    """Documents from the gold risk rows of each patient's latest event (over the bronze table)."""
+    events = bronze_table(spark, folder, workspace)
     latest = clinical.latest_patients(clinical.patient_records(events, as_of))
     stats = clinical.observation_stats(clinical.observation_records(events))
     return search.documents(clinical.patient_risk(latest, stats))
@@ -92,7 +105,7 @@ def document_frame(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def documents_table(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
     ws = _ws(spark, workspace, "search")
-    return write_table(document_frame(spark, folder, as_of), table_path(ws, "clinical_documents"))
+    return write_table(document_frame(spark, folder, as_of, ws), table_path(ws, "clinical_documents"))
 
 
 def postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +199,8 @@ KNOWN_RESOURCES = ("Patient", "Observation", "Encounter", "Condition")
 
 def fhir_validation(spark: SparkSession, folder: str, as_of=None, id_pattern: str = PATIENT_ID_PATTERN
                     ) -> DataFrame:
-    """Checked and failed event counts per validation rule, in one pass over the decoded events."""
-    ev = decoded_events(spark, folder)
+    """Checked and failed event counts per validation rule over the bronze events table."""
+    ev = bronze_table(spark, folder)
     run = as_of_datetime(as_of)
     hi, lo = run + _dt.timedelta(days=1), _dt.datetime(2000, 1, 1, tzinfo=_dt.timezone.utc)
     pat = clinical.patient_events(ev.filter(F.col("resourceType") == "Patient"), as_of)
@@ -223,7 +236,9 @@ def fhir_validation(spark: SparkSession, folder: str, as_of=None, id_pattern: st
 
 
 def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return clinical.observation_records(decoded_events(spark, folder))
+    """Silver observations, decoded once and written, so the analytics below filter stored columns
+    instead of re-parsing message JSON inside every pushed-down predicate."""
+    return observation_table(spark, folder)
 
 
 def episodes(spark: SparkSession, folder: str, gap_hours: float = 24.0) -> DataFrame:

@@ -35,9 +35,17 @@ def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "watchlist", schemas.WATCHLIST)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores (one large row group)
+    over all cores before CPU-heavy decoding.  Scans that already have enough splits are unchanged,
+    so at scale this adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def hub_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Clinical messages as captured from the message hub."""
-    return _read(spark, folder, "hub_messages", schemas.HUB_MESSAGES)
+    """Clinical messages as captured from the message hub (spread for decoding, see :func:`spread`)."""
+    return spread(_read(spark, folder, "hub_messages", schemas.HUB_MESSAGES))
 
 
 def note_vectors(spark: SparkSession, folder: str) -> DataFrame:
