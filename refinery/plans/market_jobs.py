@@ -89,7 +89,21 @@ def bar_preview(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 
 def period_bars(spark: SparkSession, folder: str, period: str = "1mo", as_of=None) -> DataFrame:
-    return market.period_window(silver_frame(spark, folder), period, as_of)
+    """Silver bars of a look-back period.  Bronze rows are first narrowed on the raw bar time (a range
+    the Parquet scan can use to skip row groups, one day wider on each side for the exchange's zone);
+    a trading day's fetches all share that day, so the dedup per day is unchanged."""
+    import datetime as dt
+
+    from refinery.runtime import as_of_date
+
+    end = as_of_date(as_of) + dt.timedelta(days=2)
+    start = market.period_start(period, as_of)
+    bronze = tables.bar_fetches(spark, folder)
+    cond = F.col("date") < F.lit(dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc))
+    if start is not None:
+        lo = start - dt.timedelta(days=1)
+        cond = cond & (F.col("date") >= F.lit(dt.datetime(lo.year, lo.month, lo.day, tzinfo=dt.timezone.utc)))
+    return market.period_window(market.silver_bars(market.stage_bars(bronze.filter(cond))), period, as_of)
 
 
 def calendar_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,18 +91,19 @@ def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) ->
 
     idf = ln(1 + (N - df + 0.5) / (df + 0.5)) with N, df and the mean length over the whole index.
     """
+    # Index size and mean document length: two numbers, used as literals.
     stats = posting.groupBy("id").agg(F.first("doc_length").alias("dl")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
-    )
+    ).first()
     df_ = posting.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     terms = requests.select("request_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_length") / F.col("avgdl"))
+    n_docs, avgdl = F.lit(float(stats["n_docs"] or 0)), F.lit(float(stats["avgdl"] or 1.0))
+    idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_length") / avgdl)
     part = F.col("_idf") * F.col("tf") * (BM25_K1 + 1) / norm
     scored = (
         terms.join(posting, "term")
         .join(df_, "term")
-        .crossJoin(F.broadcast(stats))  # one-row index statistics
         .withColumn("_idf", idf)
         .groupBy("request_id", "id")
         .agg(F.sum(part).alias("score"))
@@ -219,7 +220,8 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
 
     dv = document_vectors(docs, vectors)
     unit = dv.select("id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=20).fit(unit)
+    # Cluster quality only changes how much is pruned, never the answer: a short random-start fit.
+    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10, initMode="random").fit(unit)
     centers = [[float(x) for x in c / np.linalg.norm(c)] for c in model.clusterCenters()]
     cmat = F.array(*[F.array(*[F.lit(x) for x in row]) for row in centers])
 
