@@ -284,3 +284,27 @@ def value_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_000)
     return obs.groupBy("code").agg(F.count(F.lit(1)).alias("observations"), q.alias("q")).select(
         "code", "observations", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def observation_code_daily(spark: SparkSession, folder: str, limits: dict | None = None) -> DataFrame:
+    """Feed monitor per observation code and UTC day: observations, rows without a value, values below
+    and above the critical limits, and the value range and mean."""
+    from refinery.streaming.clinical import CRITICAL_LIMITS
+
+    lim = limits or CRITICAL_LIMITS
+    obs = _observations(spark, folder).filter(F.col("code").isNotNull() & F.col("timestamp").isNotNull())
+    low = F.lit(None).cast("double")
+    high = F.lit(None).cast("double")
+    for code, (lo, hi) in lim.items():
+        low = F.when(F.col("code") == code, F.lit(lo).cast("double")).otherwise(low)
+        high = F.when(F.col("code") == code, F.lit(hi).cast("double")).otherwise(high)
+    v = F.col("value")
+    return obs.groupBy("code", utc_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(v.isNull()).alias("missing_values"),
+        F.count_if(v < low).alias("below_limit"),
+        F.count_if(v > high).alias("above_limit"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.avg(v).alias("avg_value"),
+    )

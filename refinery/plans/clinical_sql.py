@@ -337,3 +337,16 @@ UNION ALL SELECT 'silver_patient_data', count(*) FROM patients
 UNION ALL SELECT 'silver_observations', count(*) FROM observations
 UNION ALL SELECT 'gold_patient_risk_metrics', count(*) FROM patients
 UNION ALL SELECT 'clinical_documents', count(*) FROM documents"""
+
+OBSERVATION_CODE_DAILY_SQL = f"""WITH {_DECODED}{_OBSERVATIONS},
+limits(code, low, high) AS (VALUES ('hr', 40.0, 130.0), ('sbp', 80.0, 200.0), ('dbp', 40.0, 120.0),
+  ('temp', 35.0, 39.5), ('spo2', 88.0, NULL), ('glu', 50.0, 300.0), ('rr', 8.0, 30.0))
+SELECT o.code, CAST(timezone('UTC', o."timestamp") AS DATE) AS event_date,
+  CAST(count(*) AS BIGINT) AS observations,
+  CAST(count(*) FILTER (WHERE o.value IS NULL) AS BIGINT) AS missing_values,
+  CAST(count(*) FILTER (WHERE o.value < l.low) AS BIGINT) AS below_limit,
+  CAST(count(*) FILTER (WHERE o.value > l.high) AS BIGINT) AS above_limit,
+  min(o.value) AS min_value, max(o.value) AS max_value, avg(o.value) AS avg_value
+FROM observations o LEFT JOIN limits l ON l.code = o.code
+WHERE o.code IS NOT NULL AND o."timestamp" IS NOT NULL
+GROUP BY ALL"""

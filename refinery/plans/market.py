@@ -339,3 +339,48 @@ def resample(minutes: DataFrame, interval: str = "1d", market_tz: str = MARKET_T
             F.count(F.lit(1)).alias("minutes"),
         )
     )
+
+
+# --- fetch revisions and watchlist coverage ------------------------------------------------------
+
+
+def fetch_revisions(staged: DataFrame) -> DataFrame:
+    """Per symbol: trading days seen, days fetched more than once, days whose values changed between
+    fetches (a fetch taken during the session stores a partial bar), and the largest close revision
+    in percent of the lowest close fetched for that day.
+
+    Two grouped aggregates (per day, then per symbol), both combined map-side.
+    """
+    values = F.struct("open_price", "high_price", "low_price", "close_price", "volume")
+    per_day = staged.groupBy("symbol", "trade_date").agg(
+        F.countDistinct("ingestion_timestamp").alias("fetches"),
+        F.countDistinct(values).alias("versions"),
+        F.try_divide(F.max("close_price") - F.min("close_price"), F.min("close_price")).alias("_rev"),
+    )
+    return per_day.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.count_if(F.col("fetches") > 1).alias("refetched_days"),
+        F.count_if(F.col("versions") > 1).alias("revised_days"),
+        (F.max("_rev") * F.lit(100.0)).alias("max_close_revision_pct"),
+    )
+
+
+def watchlist_coverage(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watchlist symbol: whether it is active, its silver coverage (first and last day, trading
+    days) and its longest gap in calendar days between consecutive bars (NULL without two bars).
+
+    The gap uses a window per symbol, whose size is bounded by the calendar.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    gaps = silver.select("symbol", "trade_date",
+                         F.datediff("trade_date", F.lag("trade_date").over(w)).alias("_gap"))
+    cover = gaps.groupBy("symbol").agg(
+        F.min("trade_date").alias("first_trade_date"),
+        F.max("trade_date").alias("last_trade_date"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.max("_gap").cast("bigint").alias("longest_gap_days"),
+    )
+    return watchlist.select("symbol", "active").join(cover, "symbol", "left").select(
+        "symbol", "active", "first_trade_date", "last_trade_date",
+        F.coalesce(F.col("trading_days"), F.lit(0)).cast("bigint").alias("trading_days"), "longest_gap_days",
+    )

@@ -300,3 +300,11 @@ def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str
 
 def resampled_minute_bars(spark: SparkSession, folder: str, interval: str = "1d") -> DataFrame:
     return market.resample(tables.minute_bars(spark, folder), interval)
+
+
+def fetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return market.fetch_revisions(staged_bars(spark, folder))
+
+
+def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return market.watchlist_coverage(silver_frame(spark, folder), tables.watchlist(spark, folder))

@@ -309,3 +309,25 @@ b AS (SELECT *, timezone('America/New_York', CAST(CAST(timezone('America/New_Yor
 SELECT symbol, bucket_start, arg_min(open, date) AS open_price, max(high) AS high_price, min(low) AS low_price,
   arg_max(close, date) AS close_price, CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS minutes
 FROM b GROUP BY symbol, bucket_start"""
+
+FETCH_REVISIONS_SQL = f"""WITH {_STAGED},
+per_day AS (
+  SELECT symbol, trade_date, count(DISTINCT ingestion_timestamp) AS fetches,
+    count(DISTINCT (open_price, high_price, low_price, close_price, volume)) AS versions,
+    (max(close_price) - min(close_price)) / nullif(min(close_price), 0) AS rev
+  FROM staged_bars GROUP BY symbol, trade_date
+)
+SELECT symbol, CAST(count(*) AS BIGINT) AS trading_days,
+  CAST(count(*) FILTER (WHERE fetches > 1) AS BIGINT) AS refetched_days,
+  CAST(count(*) FILTER (WHERE versions > 1) AS BIGINT) AS revised_days,
+  max(rev) * 100 AS max_close_revision_pct
+FROM per_day GROUP BY symbol"""
+
+WATCHLIST_COVERAGE_SQL = f"""WITH {_SILVER},
+gaps AS (SELECT symbol, trade_date, trade_date - lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS gap
+         FROM silver),
+cover AS (SELECT symbol, min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
+            count(*) AS trading_days, max(gap) AS longest_gap_days FROM gaps GROUP BY symbol)
+SELECT w.symbol, w.active, c.first_trade_date, c.last_trade_date,
+  CAST(coalesce(c.trading_days, 0) AS BIGINT) AS trading_days, CAST(c.longest_gap_days AS BIGINT) AS longest_gap_days
+FROM watchlist w LEFT JOIN cover c ON c.symbol = w.symbol"""

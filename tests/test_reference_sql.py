@@ -37,6 +37,9 @@ CASES = {
     "silver_bar_upsert": (mj.silver_upsert, ms.SILVER_BAR_UPSERT_SQL),
     "market_refresh": (mj.market_refresh, ms.MARKET_REFRESH_SQL),
     "minute_bar_resample": (mj.resampled_minute_bars, ms.MINUTE_BAR_RESAMPLE_SQL),
+    "fetch_revisions": (mj.fetch_revisions, ms.FETCH_REVISIONS_SQL),
+    "watchlist_coverage": (mj.watchlist_coverage, ms.WATCHLIST_COVERAGE_SQL),
+    "observation_code_daily": (cj.observation_code_daily, cs.OBSERVATION_CODE_DAILY_SQL),
     "clinical_message_decode": (cj.decoded_events, cs.CLINICAL_MESSAGE_DECODE_SQL),
     "malformed_message_quarantine": (cj.quarantine, cs.MALFORMED_MESSAGE_QUARANTINE_SQL),
     "patient_records": (cj.patient_table, cs.PATIENT_RECORDS_SQL),
@@ -81,7 +84,8 @@ ODD_CASES = [
     "bar_file_range_check", "bar_file_type_check", "minute_bar_resample", "clinical_message_decode",
     "patient_records", "patient_latest", "observation_records", "patient_risk", "clinical_documents",
     "keyword_search", "vector_search", "document_filter_sort", "message_dedup", "patient_episodes",
-    "observation_anomalies", "critical_observation_alerts",
+    "observation_anomalies", "critical_observation_alerts", "fetch_revisions", "watchlist_coverage",
+    "observation_code_daily",
 ]
 
 
