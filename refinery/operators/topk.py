@@ -123,9 +123,10 @@ def blocked_topk(
     )
 
 
-def grid_blocks(n_docs: int, n_requests: int, docs_per_block: int = 50_000,
-                requests_per_block: int = 5_000) -> tuple[int, int]:
-    """Numbers of document and request blocks that keep one block's matrix within task memory."""
+def grid_blocks(n_docs: int, n_requests: int, docs_per_block: int = 20_000,
+                requests_per_block: int = 1_000) -> tuple[int, int]:
+    """Numbers of document and request blocks that keep one block's score matrix within task memory
+    (at the defaults at most 20 million doubles, about 160 MB, per task)."""
     return max(1, -(-n_docs // docs_per_block)), max(1, -(-n_requests // requests_per_block))
 
 

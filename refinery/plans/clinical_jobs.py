@@ -241,11 +241,11 @@ def _observations(spark: SparkSession, folder: str) -> DataFrame:
     return observation_table(spark, folder)
 
 
-def episodes(spark: SparkSession, folder: str, gap_hours: float = 24.0) -> DataFrame:
+def episodes(spark: SparkSession, folder: str, gap_hours: float = 24.0, target_rows: int = 50_000) -> DataFrame:
     """Care episodes per patient: runs of observations with no gap longer than ``gap_hours``."""
     obs = _observations(spark, folder).filter(F.col("patient_id").isNotNull() & F.col("timestamp").isNotNull())
     sess = sequence.gap_sessions(obs.select("patient_id", "timestamp"), "patient_id", "timestamp",
-                                 int(gap_hours * HOUR_MICROS))
+                                 int(gap_hours * HOUR_MICROS), target_rows=target_rows)
     return sess.groupBy("patient_id", F.col("session_number").alias("episode_number")).agg(
         F.min("timestamp").alias("episode_start"),
         F.max("timestamp").alias("episode_end"),
@@ -253,13 +253,14 @@ def episodes(spark: SparkSession, folder: str, gap_hours: float = 24.0) -> DataF
     )
 
 
-def observation_anomalies(spark: SparkSession, folder: str, window: int = 20, threshold: float = 3.0
-                          ) -> DataFrame:
+def observation_anomalies(spark: SparkSession, folder: str, window: int = 20, threshold: float = 3.0,
+                          target_rows: int = 50_000) -> DataFrame:
     """Observations more than ``threshold`` trailing deviations from the mean of the patient's previous
     ``window`` values of the same code (one row per observation id)."""
     obs = _observations(spark, folder).dropna(subset=schemas.OBSERVATION_COLUMNS)
     one = latest_per_key(obs, ["observation_id"], ["timestamp"])
-    stats = sequence.trailing_stats(one, ["patient_id", "code"], "timestamp", "observation_id", "value", window)
+    stats = sequence.trailing_stats(one, ["patient_id", "code"], "timestamp", "observation_id", "value", window,
+                                    target_rows=target_rows)
     z = (F.col("value") - F.col("trailing_mean")) / F.col("trailing_std")
     return (
         stats.filter((F.col("_n") >= window) & (F.col("trailing_std") > 0))

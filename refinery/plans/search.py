@@ -114,13 +114,20 @@ def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) ->
         .join(_request_filters(requests), "request_id")
         .filter(_passes_filters())
     )
-    return _rank(cands, F.round("score", 6).desc())
+    max_k = requests.agg(F.max(topk.effective_k())).first()[0] or 0
+    return _rank(cands, F.round("score", 6).desc(), int(max_k))
 
 
-def _rank(cands: DataFrame, primary) -> DataFrame:
+def _rank(cands: DataFrame, primary, max_k: int | None = None) -> DataFrame:
+    """Rank candidates per request and keep ranks 1..k.  With ``max_k`` (the largest k asked) the rank
+    filter also carries a literal bound, which lets Spark keep only the best ``max_k`` per request in
+    every task before the shuffle, so a request matching most documents never gathers them all."""
     w = Window.partitionBy("request_id").orderBy(primary, F.col("id").asc())
+    ranked = cands.withColumn("rank", F.row_number().over(w))
+    if max_k is not None:
+        ranked = ranked.filter(F.col("rank") <= F.lit(max_k))
     return (
-        cands.withColumn("rank", F.row_number().over(w))
+        ranked
         .filter(F.col("rank") <= F.col("k"))
         .select("request_id", F.col("rank").cast("int").alias("rank"), "id", "score")
     )

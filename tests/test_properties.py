@@ -41,12 +41,12 @@ def test_latest_per_key_matches_sort(spark, rows):
 
 
 @SETTINGS
-@given(rows_strategy, st.integers(1, 6))
-def test_trailing_stats_match_plain_window(spark, rows, window):
+@given(rows_strategy, st.integers(1, 6), st.integers(1, 12))
+def test_trailing_stats_match_plain_window(spark, rows, window, target):
     data = [(k, BASE + dt.timedelta(minutes=t), f"id{i:04d}", float(v if v is not None else i))
             for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, ts timestamp, oid string, v double")
-    got = trailing_stats(df, ["k"], "ts", "oid", "v", window, chunk_micros=7 * 60_000_000)
+    got = trailing_stats(df, ["k"], "ts", "oid", "v", window, chunk_micros=7 * 60_000_000, target_rows=target)
     got = {r["oid"]: (r["_n"], r["trailing_mean"], r["trailing_std"]) for r in got.collect()}
     pdf = pd.DataFrame(data, columns=["k", "ts", "oid", "v"]).sort_values(["k", "ts", "oid"])
     for _, g in pdf.groupby("k"):
@@ -61,11 +61,11 @@ def test_trailing_stats_match_plain_window(spark, rows, window):
 
 
 @SETTINGS
-@given(rows_strategy, st.integers(1, 40))
-def test_gap_sessions_match_loop(spark, rows, gap_minutes):
+@given(rows_strategy, st.integers(1, 40), st.integers(1, 12))
+def test_gap_sessions_match_loop(spark, rows, gap_minutes, target):
     data = [(k, BASE + dt.timedelta(minutes=t)) for k, t, _ in rows]
     df = spark.createDataFrame(data, "k string, ts timestamp")
-    got = gap_sessions(df, "k", "ts", gap_minutes * 60_000_000, chunk_micros=11 * 60_000_000)
+    got = gap_sessions(df, "k", "ts", gap_minutes * 60_000_000, chunk_micros=11 * 60_000_000, target_rows=target)
     got = sorted((r["k"], r["ts"], r["session_number"]) for r in got.collect())
     want = []
     for k in sorted({d[0] for d in data}):

@@ -93,3 +93,10 @@ ODD_CASES = [
 def test_odd_tables_match_reference_sql(spark, odd, name):
     fn, sql = CASES[name]
     compare.assert_same(fn(spark, odd), sql, odd, ignore=IGNORE.get(name, ()))
+
+
+@pytest.mark.parametrize("name", ["observation_anomalies", "patient_episodes"])
+def test_small_chunks_match_reference_sql(spark, sf001, name):
+    """The chunked per-patient operators give the same answer when every key is cut into many chunks."""
+    fn = {"observation_anomalies": cj.observation_anomalies, "patient_episodes": cj.episodes}[name]
+    compare.assert_same(fn(spark, sf001, target_rows=25), CASES[name][1], sf001)
