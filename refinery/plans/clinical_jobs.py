@@ -138,9 +138,12 @@ def vector_search_approx(spark: SparkSession, folder: str, workspace: str | None
     )
 
 
-def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | None = None) -> tuple[str, DataFrame]:
+def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | None = None,
+                 sender=None, batch_size: int = 1000) -> tuple[str, DataFrame]:
     """Upsert documents into the index kept under ``index_root`` and rebuild the postings of changed
-    documents.  Each upsert writes a new version folder (never the one being read) and returns it."""
+    documents.  Each upsert writes a new version folder (never the one being read) and returns it.
+    With ``sender``, the new documents are also sent to an outside search service from the executors,
+    at most ``batch_size`` per request."""
     import uuid
 
     spark = new_docs.sparkSession
@@ -157,6 +160,10 @@ def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | N
             search.postings(new_docs).select(*old_post.columns)
         )
     write_table(post, f"{index_root}/{version}/postings")
+    if sender is not None:
+        from refinery.sources.outbound import send_in_batches
+
+        send_in_batches(new_docs.select(*schemas.DOCUMENT_COLUMNS), sender, batch_size)
     return version, docs
 
 
