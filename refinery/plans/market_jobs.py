@@ -265,11 +265,13 @@ def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,
 # --- full refresh -------------------------------------------------------------------------------
 
 
-def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
+def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None,
+                   database: str | None = None) -> DataFrame:
     """Audit bronze, rebuild staging, silver and both gold tables, run the three assertions after the
     writes, and report counts as (item, value) rows; ``ok`` is 1 only when every assertion is empty.
 
-    The audit reports and does not gate which files reach staging.
+    The audit reports and does not gate which files reach staging.  With ``database``, the silver and
+    gold tables are also registered there with a comment and a ``quality`` property.
     """
     ws = _ws(spark, workspace, "refresh")
     listing, bronze = tables.bar_files(spark, folder), tables.bar_fetches(spark, folder)
@@ -280,6 +282,16 @@ def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str
     silver = write_table(market.silver_bars(staged), table_path(ws, "silver_stock_data"))
     daily = write_table(market.daily_metrics(silver), table_path(ws, "gold_daily_metrics"))
     summary = write_table(market.symbol_summary(silver), table_path(ws, "gold_symbol_summary"))
+    if database:
+        from refinery.sources.layers import register_table
+
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, quality, comment in (
+            ("silver_stock_data", "silver", "Latest fetch per symbol and day, business rules applied"),
+            ("gold_daily_metrics", "gold", "Daily indicators and trailing moving averages per symbol"),
+            ("gold_symbol_summary", "gold", "Coverage, price, volume and return statistics per symbol"),
+        ):
+            register_table(spark, f"{database}.{name}", table_path(ws, name), comment, {"quality": quality})
     counts = market.row_counts({
         "stg_stock_data": staged,
         "silver_stock_data": silver,

@@ -36,3 +36,18 @@ def read_table(spark, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def register_table(spark, name: str, path: str, comment: str | None = None,
+                   properties: dict[str, str] | None = None) -> None:
+    """Register a written table in the session catalog as an external Parquet table at ``path``,
+    replacing an earlier registration of the same name (its files are untouched), with an optional
+    comment and table properties such as a quality tier."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
+    if comment:
+        ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
+    spark.sql(ddl)
+    if properties:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")

@@ -300,3 +300,14 @@ def test_document_text(spark):
                               "Gender: F")
     terms = {r["term"]: r["tf"] for r in search.postings(search.documents(gold)).collect()}
     assert terms["low"] == 1 and terms["risk"] == 2 and terms["p1"] == 1
+
+
+def test_refresh_registers_tables_with_quality(spark, data_root):
+    from refinery.plans import market_jobs
+
+    report = {r["item"]: r["value"] for r in
+              market_jobs.market_refresh(spark, f"{data_root}/sf0.01", database="refinery_check").collect()}
+    assert report["ok"] in (0, 1) and report["silver_stock_data"] == report["gold_daily_metrics"]
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES refinery_check.gold_symbol_summary").collect()}
+    assert props["quality"] == "gold"
+    assert spark.table("refinery_check.silver_stock_data").count() == report["silver_stock_data"]
