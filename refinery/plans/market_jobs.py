@@ -227,10 +227,11 @@ def merge_into_silver(staged_new: DataFrame, state_path: str, silver_path: str,
         both = old.select(*cols).unionByName(new_latest.select(*cols))
         rest = [c for c in cols if c not in ("symbol", "trade_date", "ingestion_timestamp")]
         merged = latest_per_key(both, ["symbol", "trade_date"], ["ingestion_timestamp"], rest)
-    # Cut lineage before overwriting the months that were just read.
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, state_path, partition_by=[_MONTH])
-    silver = merged.filter(market.business_rules(merged)).select(
+    # The months read above are replaced at job commit, after every task has read them; silver is
+    # then derived from the state as written, so nothing rereads the replaced files.
+    state = write_table(merged, state_path, partition_by=[_MONTH])
+    touched = state.join(new_latest.select(_MONTH).distinct(), _MONTH, "left_semi") if not first else state
+    silver = touched.filter(market.business_rules(touched)).select(
         *schemas.STAGED_COLUMNS, market.run_clock().alias("silver_timestamp"), _MONTH
     )
     write_table(silver, silver_path, partition_by=[_MONTH])
