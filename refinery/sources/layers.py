@@ -19,13 +19,18 @@ def write_table(
 ) -> DataFrame:
     """Write ``df`` to ``path`` (replacing a previous table by default) and return it read back.
 
-    Rows are rebalanced before the write so adaptive execution sizes the output files; with
-    ``partition_by`` and ``mode="overwrite"`` only the partitions present in ``df`` are replaced.
+    An unpartitioned write keeps the frame's own partitioning (no extra shuffle; adaptive execution
+    already sizes post-shuffle partitions).  A partitioned write is rebalanced by the partition
+    columns first, so each partition value is written by few tasks (few files) while adaptive
+    execution splits a value that holds a large share of the rows; with ``mode="overwrite"`` only
+    the partitions present in ``df`` are replaced.
     """
     spark = df.sparkSession
-    writer = df.hint("rebalance").write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = (df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+                  .option("partitionOverwriteMode", "dynamic"))
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -147,21 +147,21 @@ def read_bronze_folder(spark: SparkSession, folder: str, pattern: str = "*.parqu
     grouped by schema, pass through the driver.
     """
     listing = list_files(spark, folder, pattern).filter(F.col("columns").isNotNull())
-    sig = F.to_json(F.col("columns"))
-    groups = (listing.groupBy(sig.alias("sig"))
-              .agg(F.collect_list(F.concat(F.lit(folder.rstrip("/") + "/"), F.col("file_name"))).alias("paths"))
-              .collect())
+    # File paths by footer schema: metadata only, the same paths Spark's file index holds for a scan.
+    groups: dict[str, list[str]] = {}
+    for r in listing.select(F.to_json("columns").alias("sig"), "file_name").collect():
+        groups.setdefault(r["sig"], []).append(folder.rstrip("/") + "/" + r["file_name"])
     parts = []
-    for g in groups:
-        import json
+    import json
 
-        cols = json.loads(g["sig"])
+    for sig, paths in groups.items():
+        cols = json.loads(sig)
         if any("[ns" in c["type"] for c in cols):
-            paths = spark.createDataFrame([(p,) for p in g["paths"]], "path string")
+            files = spark.createDataFrame([(p,) for p in paths], "path string")
             reader = _arrow_reader([f.name for f in schemas.BRONZE_BARS.fields], dict(_PROVIDER_NAMES))
-            parts.append(paths.mapInPandas(reader, schemas.BRONZE_BARS))
+            parts.append(files.mapInPandas(reader, schemas.BRONZE_BARS))
             continue
-        scan = spark.read.schema(_group_schema(cols)).parquet(*g["paths"])
+        scan = spark.read.schema(_group_schema(cols)).parquet(*paths)
         parts.append(scan.select(*_bronze_columns({c["name"] for c in cols},
                                                   F.element_at(F.split(F.input_file_name(), "/"), -1))))
     if not parts:
