@@ -50,13 +50,15 @@ def documents(risk_latest: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """Per (term, document): the term frequency and the document's token count."""
+    """Per (term, document): the term frequency and the document's token count.
+
+    The length travels with each exploded token, so one grouped count (combined map-side, where all
+    of a document's tokens already sit together) gives both, without a join back to the documents."""
     tok = docs.select("id", tokens(F.col("content")).alias("toks"))
-    lengths = tok.select("id", F.size("toks").cast("bigint").alias("doc_length"))
-    tf = tok.select("id", F.explode("toks").alias("term")).groupBy("term", "id").agg(
-        F.count(F.lit(1)).alias("tf")
+    exploded = tok.select("id", F.size("toks").cast("bigint").alias("doc_length"), F.explode("toks").alias("term"))
+    return exploded.groupBy("term", "id", "doc_length").agg(F.count(F.lit(1)).alias("tf")).select(
+        "term", "id", "tf", "doc_length"
     )
-    return tf.join(lengths, "id").select("term", "id", "tf", "doc_length")
 
 
 def facets(docs: DataFrame) -> DataFrame:
