@@ -18,6 +18,7 @@ from refinery.functions.text import fixed6, tokens
 from refinery.operators import topk
 from refinery.operators.topk import request_filter_mask
 from refinery.operators.latest import latest_per_key
+from refinery.operators.sizing import broadcast_if_small
 from refinery.runtime import ship_with_tasks
 
 DOCUMENT_TYPE = "clinical_summary"
@@ -98,7 +99,11 @@ def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) ->
         F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
     ).first()
     df_ = posting.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    terms = requests.select("request_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
+    # Request terms are few next to the postings: broadcast them (measured) so the postings of a common
+    # term are never gathered on one task.
+    terms = broadcast_if_small(
+        requests.select("request_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
+    )
     n_docs, avgdl = F.lit(float(stats["n_docs"] or 0)), F.lit(float(stats["avgdl"] or 1.0))
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_length") / avgdl)
