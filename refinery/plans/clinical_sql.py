@@ -205,7 +205,7 @@ _VECTORS = """,
 valid_vectors AS (
   SELECT * FROM note_vectors
   WHERE len(embedding) = 32 AND list_count(embedding) = 32
-    AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+    AND NOT list_bool_or(list_transform(embedding, lambda x: CAST(x AS VARCHAR) IN ('nan', '-nan')))
     AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
 ),
 doc_vectors AS (
@@ -216,7 +216,7 @@ doc_vectors AS (
 vreqs AS (
   SELECT * FROM search_requests
   WHERE len(query_vector) = 32 AND list_count(query_vector) = 32
-    AND NOT list_bool_or(list_transform(query_vector, lambda x: isnan(x)))
+    AND NOT list_bool_or(list_transform(query_vector, lambda x: CAST(x AS VARCHAR) IN ('nan', '-nan')))
     AND list_bool_or(list_transform(query_vector, lambda x: x <> 0))
 )"""
 

@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the market queries return, used by the tests to check the
 Spark jobs.  The raw tables are expected as views named after them (``bar_fetches``, ``bar_files``,
 ``watchlist``, ``minute_bars``).  Run-time stamps are ``current_timestamp`` and are not compared.
+
+NaN is tested through the value's text: DuckDB may fold ``isnan`` to false from Parquet min/max
+statistics, which leave NaN out.
 """
 
 # Staged bars: NaN prices as NULL, New York trade date, upper-case symbol, defaults and derived columns.
@@ -9,10 +12,10 @@ staged AS (
   SELECT
     CAST(timezone('America/New_York', date) AS DATE) AS trade_date,
     upper(symbol) AS symbol,
-    CAST(CASE WHEN isnan(open) THEN NULL ELSE open END AS DOUBLE) AS open_price,
-    CAST(CASE WHEN isnan(high) THEN NULL ELSE high END AS DOUBLE) AS high_price,
-    CAST(CASE WHEN isnan(low) THEN NULL ELSE low END AS DOUBLE) AS low_price,
-    CAST(CASE WHEN isnan(close) THEN NULL ELSE close END AS DOUBLE) AS close_price,
+    CAST(CASE WHEN CAST(open AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE open END AS DOUBLE) AS open_price,
+    CAST(CASE WHEN CAST(high AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE high END AS DOUBLE) AS high_price,
+    CAST(CASE WHEN CAST(low AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE low END AS DOUBLE) AS low_price,
+    CAST(CASE WHEN CAST(close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE close END AS DOUBLE) AS close_price,
     CAST(volume AS BIGINT) AS volume,
     coalesce(CAST(dividends AS DOUBLE), 0.0) AS dividends,
     coalesce(CAST(stock_splits AS DOUBLE), 0.0) AS stock_splits,
@@ -152,18 +155,18 @@ names AS (
 ),
 counts AS (
   SELECT source_file AS file_name, count(*) AS total_rows,
-    count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS n_open,
-    count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS n_high,
-    count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS n_low,
-    count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS n_close,
+    count(*) FILTER (WHERE open IS NULL OR CAST(open AS VARCHAR) IN ('nan', '-nan')) AS n_open,
+    count(*) FILTER (WHERE high IS NULL OR CAST(high AS VARCHAR) IN ('nan', '-nan')) AS n_high,
+    count(*) FILTER (WHERE low IS NULL OR CAST(low AS VARCHAR) IN ('nan', '-nan')) AS n_low,
+    count(*) FILTER (WHERE close IS NULL OR CAST(close AS VARCHAR) IN ('nan', '-nan')) AS n_close,
     count(*) FILTER (WHERE volume IS NULL) AS n_volume,
     count(*) FILTER (WHERE symbol IS NULL) AS n_symbol,
     count(*) FILTER (WHERE date IS NULL) AS n_date,
-    count(*) FILTER (WHERE high < low AND NOT isnan(high) AND NOT isnan(low)) AS v_hl,
-    count(*) FILTER (WHERE open < 0 AND NOT isnan(open)) AS v_open,
-    count(*) FILTER (WHERE high < 0 AND NOT isnan(high)) AS v_high,
-    count(*) FILTER (WHERE low < 0 AND NOT isnan(low)) AS v_low,
-    count(*) FILTER (WHERE close < 0 AND NOT isnan(close)) AS v_close
+    count(*) FILTER (WHERE high < low AND NOT CAST(high AS VARCHAR) IN ('nan', '-nan') AND NOT CAST(low AS VARCHAR) IN ('nan', '-nan')) AS v_hl,
+    count(*) FILTER (WHERE open < 0 AND NOT CAST(open AS VARCHAR) IN ('nan', '-nan')) AS v_open,
+    count(*) FILTER (WHERE high < 0 AND NOT CAST(high AS VARCHAR) IN ('nan', '-nan')) AS v_high,
+    count(*) FILTER (WHERE low < 0 AND NOT CAST(low AS VARCHAR) IN ('nan', '-nan')) AS v_low,
+    count(*) FILTER (WHERE close < 0 AND NOT CAST(close AS VARCHAR) IN ('nan', '-nan')) AS v_close
   FROM bar_fetches GROUP BY source_file
 ),
 f AS (
@@ -290,10 +293,10 @@ UNION ALL SELECT 'ok', CASE WHEN (SELECT n FROM nulls) + (SELECT n FROM rules) +
 MINUTE_BAR_RESAMPLE_SQL = """
 WITH clean AS (
   SELECT date, upper(symbol) AS symbol,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN CAST(open AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE open END AS open,
+    CASE WHEN CAST(high AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE high END AS high,
+    CASE WHEN CAST(low AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE low END AS low,
+    CASE WHEN CAST(close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE close END AS close,
     volume, dividends, stock_splits, ingestion_timestamp, data_source
   FROM minute_bars
 ),
