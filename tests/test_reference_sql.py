@@ -100,3 +100,15 @@ def test_small_chunks_match_reference_sql(spark, sf001, name):
     """The chunked per-patient operators give the same answer when every key is cut into many chunks."""
     fn = {"observation_anomalies": cj.observation_anomalies, "patient_episodes": cj.episodes}[name]
     compare.assert_same(fn(spark, sf001, target_rows=25), CASES[name][1], sf001)
+
+
+TINY_CASES = ["bar_staging", "silver_bars", "fetch_revisions", "bar_file_null_check", "bar_file_range_check",
+              "minute_bar_resample", "patient_records", "keyword_search", "vector_search"]
+
+
+@pytest.mark.parametrize("name", TINY_CASES)
+def test_smallest_tables_match_reference_sql(spark, data_root, name):
+    """One row group per table: NaN prices sit beside Parquet statistics that leave them out."""
+    folder = f"{data_root}/sf0.001"
+    fn, sql = CASES[name]
+    compare.assert_same(fn(spark, folder), sql, folder, ignore=IGNORE.get(name, ()))
