@@ -105,3 +105,29 @@ def test_left_join_keeps_patient_rows(spark, data_root):
     patients = clinical.patient_records(ev)
     risk = clinical.patient_risk(patients, clinical.observation_stats(clinical.observation_records(ev)))
     assert risk.count() == patients.count()
+
+
+def test_silver_keys_unique_and_repartition_invariant(spark, data_root):
+    from refinery.plans import market
+    from refinery.sources import tables
+
+    bronze = tables.bar_fetches(spark, f"{data_root}/sf0.01")
+    silver = market.silver_bars(market.stage_bars(bronze)).drop("transformed_timestamp", "silver_timestamp")
+    assert silver.count() == silver.select("symbol", "trade_date").distinct().count()
+    shuffled = market.silver_bars(market.stage_bars(bronze.repartition(7, "data_source").sortWithinPartitions(
+        F.rand(3)))).drop("transformed_timestamp", "silver_timestamp")
+    assert sorted(map(tuple, silver.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert market.null_violations(silver).count() == 0 and market.rule_violations(silver).count() == 0
+
+
+def test_reappending_a_batch_changes_nothing(spark, data_root, scratch):
+    from refinery.plans import market_jobs
+    from refinery.runtime import table_path
+    from refinery.sources import tables
+
+    rows = tables.bar_fetches(spark, f"{data_root}/sf0.01")
+    path = table_path(scratch, "bronze")
+    first = market_jobs.append_batches(rows, path).count()
+    one_batch = rows.filter(F.col("source_file") == rows.first()["source_file"])
+    again = market_jobs.append_batches(one_batch, path)
+    assert again.count() == first == rows.count()
