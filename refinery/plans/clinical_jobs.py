@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from refinery import schemas
 from refinery.functions.timeconv import utc_date
 from refinery.operators import sequence
-from refinery.operators.expectations import observed
+from refinery.operators.expectations import enforce, observed
 from refinery.operators.latest import latest_per_key
 from refinery.plans import clinical, search
 from refinery.runtime import as_of_datetime, new_workspace, table_path
@@ -57,8 +57,6 @@ def patient_table(spark: SparkSession, folder: str, as_of=None, workspace: str |
     events = clinical.patient_events(decoded_events(spark, folder) if events is None else events, as_of)
     exps = clinical.patient_expectations()
     watched, obs = observed(events, exps, "patient_expectations")
-    from refinery.operators.expectations import enforce
-
     out = write_table(enforce(watched, exps), table_path(ws, "silver_patient_data"))
     if metrics is not None:
         metrics.update(obs.get)

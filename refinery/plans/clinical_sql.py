@@ -350,3 +350,11 @@ SELECT o.code, CAST(timezone('UTC', o."timestamp") AS DATE) AS event_date,
 FROM observations o LEFT JOIN limits l ON l.code = o.code
 WHERE o.code IS NOT NULL AND o."timestamp" IS NOT NULL
 GROUP BY ALL"""
+
+CLINICAL_RETENTION_SQL = f"""
+SELECT b.table_name, b.row_count AS rows_before, a.row_count AS rows_after
+FROM ({CLINICAL_REFRESH_SQL}) b
+JOIN ({CLINICAL_REFRESH_SQL.replace(
+    "FROM hub_messages",
+    "FROM hub_messages WHERE enqueued_at >= TIMESTAMPTZ '2023-12-03 00:00:00+00'")}) a
+USING (table_name)"""

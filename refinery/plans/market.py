@@ -62,8 +62,9 @@ def latest_fetch(staged: DataFrame) -> DataFrame:
     return latest_per_key(staged, ["symbol", "trade_date"], ["ingestion_timestamp"], rest)
 
 
-def business_rules(df: DataFrame) -> Column:
-    """Silver rules: a proper range, positive open and close, non-negative volume."""
+def business_rules(df: DataFrame | None = None) -> Column:
+    """Silver rules: a proper range, positive open and close, non-negative volume (``df`` is unused;
+    the rule is a column expression over the staged names)."""
     return (
         (F.col("high_price") >= F.col("low_price"))
         & (F.col("open_price") > 0)

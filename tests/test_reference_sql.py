@@ -61,6 +61,7 @@ CASES = {
     "patient_episodes": (cj.episodes, cs.PATIENT_EPISODES_SQL),
     "observation_anomalies": (cj.observation_anomalies, cs.OBSERVATION_ANOMALIES_SQL),
     "clinical_refresh": (co.clinical_refresh, cs.CLINICAL_REFRESH_SQL),
+    "clinical_retention": (co.clinical_retention, cs.CLINICAL_RETENTION_SQL),
     "clinical_event_stream": (sc.run_event_stream, cs.CLINICAL_MESSAGE_DECODE_SQL),
     "patient_records_stream": (sc.run_patient_stream, cs.PATIENT_RECORDS_SQL),
     "observation_hourly_stream": (sc.run_hourly_stream, cs.OBSERVATION_HOURLY_SQL),
