@@ -219,9 +219,11 @@ def period_start(period: str, as_of=None) -> _dt.date | None:
 
 
 def period_window(silver: DataFrame, period: str = "1mo", as_of=None) -> DataFrame:
-    """Silver rows with as_of - period < trade_date <= as_of (a pushed-down range filter)."""
+    """Silver rows with as_of - period < trade_date <= as_of; ``max`` keeps every row."""
     if period not in PERIOD_CODES:
         raise ValueError(f"unknown period code {period!r}; expected one of {PERIOD_CODES}")
+    if period == "max":
+        return silver
     end = as_of_date(as_of)
     start = period_start(period, as_of)
     cond = F.col("trade_date") <= F.lit(end)

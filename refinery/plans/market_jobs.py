@@ -96,9 +96,11 @@ def period_bars(spark: SparkSession, folder: str, period: str = "1mo", as_of=Non
 
     from refinery.runtime import as_of_date
 
+    bronze = tables.bar_fetches(spark, folder)
+    if period == "max":
+        return market.period_window(market.silver_bars(market.stage_bars(bronze)), period, as_of)
     end = as_of_date(as_of) + dt.timedelta(days=2)
     start = market.period_start(period, as_of)
-    bronze = tables.bar_fetches(spark, folder)
     cond = F.col("date") < F.lit(dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc))
     if start is not None:
         lo = start - dt.timedelta(days=1)

@@ -311,3 +311,17 @@ def test_refresh_registers_tables_with_quality(spark, data_root):
     props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES refinery_check.gold_symbol_summary").collect()}
     assert props["quality"] == "gold"
     assert spark.table("refinery_check.silver_stock_data").count() == report["silver_stock_data"]
+
+
+@pytest.mark.parametrize("period", ["1d", "5d", "1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "ytd", "max"])
+def test_period_windows_against_python(spark, data_root, period):
+    from refinery.plans import market_jobs
+
+    folder = f"{data_root}/sf0.01"
+    full = market.silver_bars(market_jobs.staged_bars(spark, folder)).select("symbol", "trade_date").collect()
+    got = sorted((r["symbol"], r["trade_date"]) for r in
+                 market_jobs.period_bars(spark, folder, period).select("symbol", "trade_date").collect())
+    end, start = dt.date(2024, 2, 1), market.period_start(period, dt.date(2024, 2, 1))
+    want = sorted((r["symbol"], r["trade_date"]) for r in full
+                  if period == "max" or (start < r["trade_date"] <= end))
+    assert got == want
