@@ -325,3 +325,45 @@ def test_period_windows_against_python(spark, data_root, period):
     want = sorted((r["symbol"], r["trade_date"]) for r in full
                   if period == "max" or (start < r["trade_date"] <= end))
     assert got == want
+
+
+@pytest.mark.parametrize("interval", ["1m", "2m", "5m", "15m", "30m", "60m", "90m", "1h", "1d", "5d", "1wk",
+                                      "1mo", "3mo"])
+def test_resample_against_pandas(spark, data_root, interval):
+    import pandas as pd
+
+    from refinery.plans import market_jobs
+
+    folder = f"{data_root}/sf0.01"
+    got = {(r["symbol"], r["us"]): r for r in market_jobs.resampled_minute_bars(spark, folder, interval)
+           .withColumn("us", F.unix_micros("bucket_start")).collect()}
+    raw = pd.read_parquet(f"{folder}/minute_bars.parquet")
+    raw = raw.dropna(subset=["date", "symbol", "open", "high", "low", "close", "volume"])
+    raw["symbol"] = raw["symbol"].str.upper()
+    raw = raw.sort_values(["ingestion_timestamp", "open", "high", "low", "close", "volume"]).drop_duplicates(
+        ["symbol", "date"], keep="last")
+    local = raw["date"].dt.tz_convert("America/New_York").dt.tz_localize(None)
+    if interval.endswith("m") and not interval.endswith("mo") or interval == "1h":
+        minutes = 60 if interval == "1h" else int(interval[:-1])
+        start = local.dt.floor(f"{minutes}min")
+    elif interval == "1d":
+        start = local.dt.floor("D")
+    elif interval == "5d":
+        days = (local.dt.floor("D") - pd.Timestamp("1970-01-01")).dt.days
+        start = pd.Timestamp("1970-01-01") + pd.to_timedelta(days // 5 * 5, unit="D")
+    elif interval == "1wk":
+        day = local.dt.floor("D")
+        start = day - pd.to_timedelta(day.dt.weekday, unit="D")
+    else:
+        start = local.dt.to_period("M" if interval == "1mo" else "Q").dt.start_time
+    instant = start.dt.tz_localize("America/New_York").dt.tz_convert("UTC")
+    raw["bucket"] = (instant - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(microseconds=1)
+    raw = raw.sort_values("date")
+    agg = raw.groupby(["symbol", "bucket"]).agg(open=("open", "first"), high=("high", "max"), low=("low", "min"),
+                                                close=("close", "last"), volume=("volume", "sum"),
+                                                minutes=("open", "size"))
+    assert len(agg) == len(got)
+    for (sym, bucket), row in agg.iterrows():
+        g = got[(sym, bucket)]
+        assert (g["open_price"], g["high_price"], g["low_price"], g["close_price"], g["volume"], g["minutes"]) == (
+            row["open"], row["high"], row["low"], row["close"], row["volume"], row["minutes"])
