@@ -123,11 +123,22 @@ def blocked_topk(
     )
 
 
-def grid_blocks(n_docs: int, n_requests: int, docs_per_block: int = 20_000,
-                requests_per_block: int = 1_000) -> tuple[int, int]:
-    """Numbers of document and request blocks that keep one block's score matrix within task memory
-    (at the defaults at most 20 million doubles, about 160 MB, per task)."""
-    return max(1, -(-n_docs // docs_per_block)), max(1, -(-n_requests // requests_per_block))
+def grid_blocks(n_docs: int, n_requests: int, max_cells: int = 20_000_000) -> tuple[int, int]:
+    """Numbers of document and request blocks for exact all-candidate scoring.
+
+    One block scores at most ``max_cells`` (request, document) cells (20 million doubles, about
+    160 MB, per task at the default).  Documents are copied once per request block and requests once
+    per document block, and that copying is least with square blocks (about √cells of each); when one
+    side is short it stays in a single block and only the other side is cut.
+    """
+    import math
+
+    side = math.isqrt(max_cells)
+    if n_requests <= side:
+        return max(1, -(-n_docs * max(n_requests, 1) // max_cells)), 1
+    if n_docs <= side:
+        return 1, max(1, -(-n_requests * max(n_docs, 1) // max_cells))
+    return -(-n_docs // side), -(-n_requests // side)
 
 
 def assign_grid(docs: DataFrame, requests: DataFrame, doc_blocks: int, request_blocks: int

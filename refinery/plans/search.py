@@ -159,9 +159,9 @@ def _request_block_fields(requests: DataFrame) -> DataFrame:
     )
 
 
-def _grid(spark_docs: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _grid(spark_docs: DataFrame, reqs: DataFrame, max_cells: int = 20_000_000) -> tuple[DataFrame, DataFrame]:
     n_docs, n_reqs = spark_docs.count(), reqs.count()
-    db, rb = topk.grid_blocks(n_docs, n_reqs)
+    db, rb = topk.grid_blocks(n_docs, n_reqs, max_cells)
     return topk.assign_grid(spark_docs, reqs, db, rb)
 
 
@@ -172,9 +172,9 @@ def _newest_first(doc_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> np.ndarray:
     return np.where(mask, np.broadcast_to(score, mask.shape), np.nan)
 
 
-def filter_sort(requests: DataFrame, docs: DataFrame) -> DataFrame:
+def filter_sort(requests: DataFrame, docs: DataFrame, max_cells: int = 20_000_000) -> DataFrame:
     """Per request, the newest k documents passing its filters (NULL times last, then id)."""
-    d, r = _grid(_doc_block_fields(docs), _request_block_fields(requests).drop("query_vector"))
+    d, r = _grid(_doc_block_fields(docs), _request_block_fields(requests).drop("query_vector"), max_cells)
     ranked = topk.blocked_topk(d, r, _newest_first, digits=None)
     times = docs.select("id", "timestamp")
     return ranked.join(times, "id").select("request_id", "rank", "id", "timestamp")
@@ -215,10 +215,12 @@ def _vector_requests(requests: DataFrame) -> DataFrame:
     return _request_block_fields(requests.filter(F.coalesce(valid_vector("query_vector"), F.lit(False))))
 
 
-def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame) -> DataFrame:
+def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame, max_cells: int = 20_000_000
+                  ) -> DataFrame:
     """Exact cosine top-k per request over filtered documents that have a valid vector."""
     dv = document_vectors(docs, vectors)
-    d, r = _grid(_doc_block_fields(dv).join(dv.select("id", "embedding"), "id"), _vector_requests(requests))
+    d, r = _grid(_doc_block_fields(dv).join(dv.select("id", "embedding"), "id"), _vector_requests(requests),
+                 max_cells)
     return topk.blocked_topk(d, r, _cosine, digits=6)
 
 

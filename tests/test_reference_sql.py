@@ -113,3 +113,14 @@ def test_smallest_tables_match_reference_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.001"
     fn, sql = CASES[name]
     compare.assert_same(fn(spark, folder), sql, folder, ignore=IGNORE.get(name, ()))
+
+
+def test_small_scoring_blocks_match_reference_sql(spark, sf001, scratch):
+    """Exact block-scored search gives the same answer when cut into many document and request blocks."""
+    from refinery.plans import search
+    from refinery.sources import tables
+
+    docs = cj.documents_table(spark, sf001, workspace=scratch)
+    reqs, vecs = tables.search_requests(spark, sf001), tables.note_vectors(spark, sf001)
+    compare.assert_same(search.vector_search(reqs, docs, vecs, max_cells=500), cs.VECTOR_SEARCH_SQL, sf001)
+    compare.assert_same(search.filter_sort(reqs, docs, max_cells=500), cs.DOCUMENT_FILTER_SORT_SQL, sf001)
