@@ -16,7 +16,9 @@ from refinery.streaming import clinical as sc
 
 
 def _split_messages(spark, folder, source, parts=2):
-    """Land the hub messages as ``parts`` successive drops, in sequence order; returns a writer per drop."""
+    """Land the hub messages as ``parts`` successive drops (one file each), cut at the same sequence
+    numbers in every hub partition, so each partition arrives in order while partitions lag each other;
+    returns a writer per drop."""
     msgs = tables.hub_messages(spark, folder)
     cut = msgs.approxQuantile("seq_no", [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *cut, None]
@@ -28,7 +30,7 @@ def _split_messages(spark, folder, source, parts=2):
             cond = cond & (F.col("seq_no") > lo)
         if hi is not None:
             cond = cond & (F.col("seq_no") <= hi)
-        msgs.filter(cond).repartition(2).write.mode("append").parquet(source)
+        msgs.filter(cond).coalesce(1).write.mode("append").parquet(source)
 
     return [lambda i=i: drop(i) for i in range(parts)]
 
@@ -100,3 +102,16 @@ def test_stream_expectations_are_the_batch_ones(spark, sf001):
     batch = {r["expectation"]: (r["passed"], r["failed"]) for r in clinical.expectation_report(events).collect()}
     total = clinical.patient_events(events).count()
     assert all(p + f == total for p, f in batch.values())
+
+
+def test_hourly_windows_final_before_the_end_are_complete(spark, sf001, scratch):
+    source, out, ckpt = (table_path(scratch, n) for n in ("source", "hourly", "ckpt"))
+    for d in _split_messages(spark, sf001, source, parts=3):
+        d()
+        sc.hourly_vitals_stream(sc.message_stream(spark, source, max_files_per_trigger=1), out, ckpt
+                                ).awaitTermination()
+    final = sc.read_hourly_vitals(spark, out, final_only=True)
+    cols, got = compare.spark_rows(final)
+    all_cols, expected = compare.duckdb_rows(cs.OBSERVATION_HOURLY_SQL, sf001)
+    want = set(compare.rows_of(all_cols, expected, cols))
+    assert got and all(row in want for row in got)  # windows declared final already hold every row
