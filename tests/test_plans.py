@@ -56,7 +56,9 @@ def test_no_single_partition_window_or_exchange(frames, name):
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     from refinery.plans import market_jobs
 
-    plan = _plan(market_jobs.period_bars(spark, f"{data_root}/sf0.01", "1mo"))
-    assert "PushedFilters: [IsNotNull(date), LessThan(date," in plan
-    decoded = _plan(clinical.decode_messages(tables.hub_messages(spark, f"{data_root}/sf0.01")).select("resourceType"))
-    assert "ReadSchema: struct<body:binary>" in decoded
+    plan = market_jobs.period_bars(spark, f"{data_root}/sf0.01", "1mo")._jdf.queryExecution().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("LessThan(date," in line and "GreaterThanOrEqual(date," in line for line in pushed), plan
+    decoded = clinical.decode_messages(tables.hub_messages(spark, f"{data_root}/sf0.01")).select("resourceType")
+    text = decoded._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<body:binary>" in text, text
