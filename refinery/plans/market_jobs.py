@@ -220,20 +220,24 @@ def merge_into_silver(staged_new: DataFrame, state_path: str, silver_path: str,
     """
     spark = staged_new.sparkSession
     new_latest = _with_month(market.latest_fetch(staged_new))
+    # The months a batch touches: a short list bounded by the calendar, used as a partition filter so
+    # only those month folders of the state are read and rewritten.
+    months = sorted(r[0] for r in new_latest.select(_MONTH).distinct().collect())
+    if not months:
+        return spark.read.parquet(silver_path).select(*schemas.SILVER_COLUMNS)
+    in_batch = F.col(_MONTH).isin(months)
     if first:
         merged = new_latest
     else:
-        months = new_latest.select(_MONTH).distinct()
-        old = spark.read.parquet(state_path).join(months, _MONTH, "left_semi")
+        old = spark.read.parquet(state_path).filter(in_batch)
         cols = schemas.STAGED_COLUMNS + [_MONTH]
         both = old.select(*cols).unionByName(new_latest.select(*cols))
         rest = [c for c in cols if c not in ("symbol", "trade_date", "ingestion_timestamp")]
         merged = latest_per_key(both, ["symbol", "trade_date"], ["ingestion_timestamp"], rest)
     # The months read above are replaced at job commit, after every task has read them; silver is
     # then derived from the state as written, so nothing rereads the replaced files.
-    state = write_table(merged, state_path, partition_by=[_MONTH])
-    touched = state.join(new_latest.select(_MONTH).distinct(), _MONTH, "left_semi") if not first else state
-    silver = touched.filter(market.business_rules(touched)).select(
+    state = write_table(merged, state_path, partition_by=[_MONTH]).filter(in_batch)
+    silver = state.filter(market.business_rules(state)).select(
         *schemas.STAGED_COLUMNS, market.run_clock().alias("silver_timestamp"), _MONTH
     )
     write_table(silver, silver_path, partition_by=[_MONTH])
