@@ -115,3 +115,13 @@ def test_hourly_windows_final_before_the_end_are_complete(spark, sf001, scratch)
     all_cols, expected = compare.duckdb_rows(cs.OBSERVATION_HOURLY_SQL, sf001)
     want = set(compare.rows_of(all_cols, expected, cols))
     assert got and all(row in want for row in got)  # windows declared final already hold every row
+
+
+def test_kafka_records_map_to_hub_messages(spark, sf001):
+    msgs = tables.hub_messages(spark, sf001)
+    kafka = msgs.select(F.col("hub_partition").alias("partition"), F.col("seq_no").alias("offset"),
+                        F.col("enqueued_at").alias("timestamp"), F.col("body").alias("value"),
+                        F.lit("hub").alias("topic"), F.lit(None).cast("binary").alias("key"))
+    mapped = sc.from_kafka(kafka)
+    assert mapped.schema == schemas.HUB_MESSAGES
+    compare.assert_same(clinical.decode_messages(mapped), cs.CLINICAL_MESSAGE_DECODE_SQL, sf001)
