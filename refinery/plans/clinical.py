@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery import schemas
 from refinery.functions import clinical as fc
+from refinery.functions.numbers import reported
 from refinery.operators.expectations import Expectation, enforce, report
 from refinery.operators.latest import latest_per_key
 from refinery.runtime import as_of_date
@@ -99,7 +100,8 @@ def observation_stats(observations: DataFrame) -> DataFrame:
     return (
         observations.filter(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
-        .agg(F.avg("value").alias("avg_observation_value"), F.max("timestamp").alias("last_observation_time"))
+        .agg(reported(F.avg("value")).alias("avg_observation_value"),
+             F.max("timestamp").alias("last_observation_time"))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import schemas
+from refinery.functions.numbers import reported
 from refinery.functions.timeconv import utc_date
 from refinery.operators import sequence
 from refinery.operators.expectations import enforce, observed
@@ -269,9 +270,10 @@ def observation_anomalies(spark: SparkSession, folder: str, window: int = 20, th
     z = (F.col("value") - F.col("trailing_mean")) / F.col("trailing_std")
     return (
         stats.filter((F.col("_n") >= window) & (F.col("trailing_std") > 0))
-        .select("observation_id", "patient_id", "code", "timestamp", "value", "trailing_mean", "trailing_std",
-                z.alias("z_score"))
+        .withColumn("z_score", z)
         .filter(F.abs(F.col("z_score")) > threshold)
+        .select("observation_id", "patient_id", "code", "timestamp", "value",
+                *[reported(F.col(c)).alias(c) for c in ("trailing_mean", "trailing_std", "z_score")])
     )
 
 
@@ -312,5 +314,5 @@ def observation_code_daily(spark: SparkSession, folder: str, limits: dict | None
         F.count_if(v > high).alias("above_limit"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
-        F.avg(v).alias("avg_value"),
+        reported(F.avg(v)).alias("avg_value"),
     )

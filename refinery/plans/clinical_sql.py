@@ -112,7 +112,7 @@ observations AS (
   FROM oe
 ),
 stats AS (
-  SELECT patient_id, avg(value) AS avg_observation_value, max("timestamp") AS last_observation_time
+  SELECT patient_id, round(avg(value), 6) AS avg_observation_value, max("timestamp") AS last_observation_time
   FROM observations WHERE patient_id IS NOT NULL GROUP BY patient_id
 )"""
 
@@ -289,8 +289,8 @@ s AS (
   WINDOW w AS (PARTITION BY patient_id, code ORDER BY "timestamp", observation_id
                ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 )
-SELECT observation_id, patient_id, code, "timestamp", value, trailing_mean, trailing_std,
-  (value - trailing_mean) / trailing_std AS z_score
+SELECT observation_id, patient_id, code, "timestamp", value, round(trailing_mean, 6) AS trailing_mean,
+  round(trailing_std, 6) AS trailing_std, round((value - trailing_mean) / trailing_std, 6) AS z_score
 FROM s WHERE n >= 20 AND trailing_std > 0 AND abs((value - trailing_mean) / trailing_std) > 3"""
 
 _ARRIVED_OBSERVATIONS = """,
@@ -315,7 +315,7 @@ ok AS (
     AND epoch_us(enqueued_at) - epoch_us("timestamp") <= 7200000000
 )
 SELECT patient_id, code, window_start, window_start + INTERVAL 1 HOUR AS window_end,
-  CAST(count(*) AS BIGINT) AS observations, avg(value) AS avg_value, min(value) AS min_value,
+  CAST(count(*) AS BIGINT) AS observations, round(avg(value), 6) AS avg_value, min(value) AS min_value,
   max(value) AS max_value
 FROM ok GROUP BY patient_id, code, window_start"""
 
@@ -346,7 +346,7 @@ SELECT o.code, CAST(timezone('UTC', o."timestamp") AS DATE) AS event_date,
   CAST(count(*) FILTER (WHERE o.value IS NULL) AS BIGINT) AS missing_values,
   CAST(count(*) FILTER (WHERE o.value < l.low) AS BIGINT) AS below_limit,
   CAST(count(*) FILTER (WHERE o.value > l.high) AS BIGINT) AS above_limit,
-  min(o.value) AS min_value, max(o.value) AS max_value, avg(o.value) AS avg_value
+  min(o.value) AS min_value, max(o.value) AS max_value, round(avg(o.value), 6) AS avg_value
 FROM observations o LEFT JOIN limits l ON l.code = o.code
 WHERE o.code IS NOT NULL AND o."timestamp" IS NOT NULL
 GROUP BY ALL"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from refinery import schemas
 from refinery.functions import bars as fb
+from refinery.functions.numbers import reported
 from refinery.functions.timeconv import local_date
 from refinery.operators.latest import latest_per_key
 from refinery.runtime import as_of_date
@@ -101,9 +102,9 @@ def daily_metrics(silver: DataFrame, stamp: Column | None = None) -> DataFrame:
         (typical * v).alias("notional_value"),
         fb.volatility_ratio(h, lo, c).alias("price_volatility_ratio"),
         fb.return_per_million_volume(F.col("daily_return_pct"), v).alias("return_per_million_volume"),
-        F.avg(c).over(w.rowsBetween(-4, 0)).alias("ma_5_close"),
-        F.avg(c).over(w.rowsBetween(-9, 0)).alias("ma_10_close"),
-        F.avg(v).over(w.rowsBetween(-9, 0)).alias("ma_10_volume"),
+        reported(F.avg(c).over(w.rowsBetween(-4, 0))).alias("ma_5_close"),
+        reported(F.avg(c).over(w.rowsBetween(-9, 0))).alias("ma_10_close"),
+        reported(F.avg(v).over(w.rowsBetween(-9, 0))).alias("ma_10_volume"),
         stamp.alias("gold_timestamp"),
     )
 
@@ -120,14 +121,14 @@ def symbol_summary(silver: DataFrame, stamp: Column | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("total_trading_days"),
         F.min("low_price").alias("all_time_low"),
         F.max("high_price").alias("all_time_high"),
-        F.avg("close_price").alias("avg_close_price"),
-        F.stddev_pop("close_price").alias("price_std_dev"),
-        F.avg("volume").alias("avg_volume"),
+        reported(F.avg("close_price")).alias("avg_close_price"),
+        reported(F.stddev_pop("close_price")).alias("price_std_dev"),
+        reported(F.avg("volume")).alias("avg_volume"),
         F.max("volume").alias("max_volume"),
         F.min("volume").alias("min_volume"),
         F.sum("volume").alias("total_volume"),
-        F.avg("daily_return_pct").alias("avg_daily_return"),
-        F.stddev_pop("daily_return_pct").alias("return_volatility"),
+        reported(F.avg("daily_return_pct")).alias("avg_daily_return"),
+        reported(F.stddev_pop("daily_return_pct")).alias("return_volatility"),
         F.min("daily_return_pct").alias("worst_daily_return"),
         F.max("daily_return_pct").alias("best_daily_return"),
         F.max("close_price").alias("_max_close"),
@@ -243,9 +244,9 @@ def calendar_moving_averages(silver: DataFrame, short_days: int = 7, long_days:
     ws, wl = w.rangeBetween(-(short_days - 1), 0), w.rangeBetween(-(long_days - 1), 0)
     return base.select(
         "symbol", "trade_date", "close_price",
-        F.avg("close_price").over(ws).alias(f"ma_{short_days}d_close"),
+        reported(F.avg("close_price").over(ws)).alias(f"ma_{short_days}d_close"),
         F.count(F.lit(1)).over(ws).alias(f"rows_{short_days}d"),
-        F.avg("close_price").over(wl).alias(f"ma_{long_days}d_close"),
+        reported(F.avg("close_price").over(wl)).alias(f"ma_{long_days}d_close"),
         F.count(F.lit(1)).over(wl).alias(f"rows_{long_days}d"),
     )
 
@@ -265,8 +266,10 @@ def return_anomalies(silver: DataFrame, window: int = 20, threshold: float = 3.0
     z = (F.col("daily_return_pct") - F.col("trailing_mean")) / F.col("trailing_std")
     return (
         scored.filter((F.col("_n") >= window) & (F.col("trailing_std") > 0))
-        .select("symbol", "trade_date", "daily_return_pct", "trailing_mean", "trailing_std", z.alias("z_score"))
+        .withColumn("z_score", z)
         .filter(F.abs(F.col("z_score")) > threshold)
+        .select("symbol", "trade_date", "daily_return_pct", reported(F.col("trailing_mean")).alias("trailing_mean"),
+                reported(F.col("trailing_std")).alias("trailing_std"), reported(F.col("z_score")).alias("z_score"))
     )
 
 

@@ -70,9 +70,9 @@ SELECT trade_date, symbol, open_price, high_price, low_price, close_price, volum
   (high_price + low_price + close_price) / 3 * volume AS notional_value,
   (high_price - low_price) / nullif(close_price, 0) AS price_volatility_ratio,
   CASE WHEN volume > 0 THEN daily_return_pct / volume * 1000000 END AS return_per_million_volume,
-  avg(close_price) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma_5_close,
-  avg(close_price) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS ma_10_close,
-  avg(volume) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS ma_10_volume,
+  round(avg(close_price) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 6) AS ma_5_close,
+  round(avg(close_price) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW), 6) AS ma_10_close,
+  round(avg(volume) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW), 6) AS ma_10_volume,
   current_timestamp AS gold_timestamp
 FROM silver"""
 
@@ -81,10 +81,10 @@ SELECT symbol,
   min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
   CAST(count(*) AS BIGINT) AS total_trading_days,
   min(low_price) AS all_time_low, max(high_price) AS all_time_high,
-  avg(close_price) AS avg_close_price, stddev_pop(close_price) AS price_std_dev,
-  avg(volume) AS avg_volume, max(volume) AS max_volume, min(volume) AS min_volume,
+  round(avg(close_price), 6) AS avg_close_price, round(stddev_pop(close_price), 6) AS price_std_dev,
+  round(avg(volume), 6) AS avg_volume, max(volume) AS max_volume, min(volume) AS min_volume,
   CAST(sum(volume) AS BIGINT) AS total_volume,
-  avg(daily_return_pct) AS avg_daily_return, stddev_pop(daily_return_pct) AS return_volatility,
+  round(avg(daily_return_pct), 6) AS avg_daily_return, round(stddev_pop(daily_return_pct), 6) AS return_volatility,
   min(daily_return_pct) AS worst_daily_return, max(daily_return_pct) AS best_daily_return,
   (max(close_price) - min(open_price)) / nullif(min(open_price), 0) * 100 AS total_return_pct,
   current_timestamp AS last_updated
@@ -118,8 +118,8 @@ SELECT * FROM silver WHERE trade_date > DATE '2024-01-01' AND trade_date <= DATE
 
 CALENDAR_MOVING_AVERAGES_SQL = f"""WITH {_SILVER}
 SELECT symbol, trade_date, close_price,
-  avg(close_price) OVER w7 AS ma_7d_close, CAST(count(*) OVER w7 AS BIGINT) AS rows_7d,
-  avg(close_price) OVER w30 AS ma_30d_close, CAST(count(*) OVER w30 AS BIGINT) AS rows_30d
+  round(avg(close_price) OVER w7, 6) AS ma_7d_close, CAST(count(*) OVER w7 AS BIGINT) AS rows_7d,
+  round(avg(close_price) OVER w30, 6) AS ma_30d_close, CAST(count(*) OVER w30 AS BIGINT) AS rows_30d
 FROM silver
 WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW)"""
@@ -133,8 +133,8 @@ scored AS (
   FROM silver
   WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 )
-SELECT symbol, trade_date, daily_return_pct, trailing_mean, trailing_std,
-  (daily_return_pct - trailing_mean) / trailing_std AS z_score
+SELECT symbol, trade_date, daily_return_pct, round(trailing_mean, 6) AS trailing_mean,
+  round(trailing_std, 6) AS trailing_std, round((daily_return_pct - trailing_mean) / trailing_std, 6) AS z_score
 FROM scored
 WHERE n >= 20 AND trailing_std > 0 AND abs((daily_return_pct - trailing_mean) / trailing_std) > 3"""
 

@@ -59,6 +59,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     plan = market_jobs.period_bars(spark, f"{data_root}/sf0.01", "1mo")._jdf.queryExecution().toString()
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any("LessThan(date," in line and "GreaterThanOrEqual(date," in line for line in pushed), plan
-    decoded = clinical.decode_messages(tables.hub_messages(spark, f"{data_root}/sf0.01")).select("resourceType")
+    from refinery import schemas
+
+    raw = spark.read.schema(schemas.HUB_MESSAGES).parquet(f"{data_root}/sf0.01/hub_messages.parquet")
+    decoded = clinical.decode_messages(raw).select("resourceType")
     text = decoded._jdf.queryExecution().toString()
     assert "ReadSchema: struct<body:binary>" in text, text
