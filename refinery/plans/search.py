@@ -225,16 +225,23 @@ def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame, max_
 
 
 def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFrame, clusters: int = 16,
-                         probes: int = 3, seed: int = 7) -> DataFrame:
+                         probes: int = 3, seed: int = 7, exact_below: int = 50_000) -> DataFrame:
     """Cluster-pruned cosine search: documents are clustered (k-means on unit vectors) and each cluster
     keeps its angular radius.  Round one scores, per request, the ``probes`` clusters with the highest
     cosine upper bound; round two scores only the clusters whose bound can still beat the request's
     k-th score.  Clusters that cannot matter are never touched, and the answer is the exact top-k.
+
+    An index with fewer than ``exact_below`` documents is scored in full instead: there, fitting the
+    clusters costs more than it saves.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    from refinery.operators.sizing import fits
+
     dv = document_vectors(docs, vectors)
+    if exact_below > 0 and fits(dv, exact_below - 1):
+        return vector_search(requests, docs, vectors)
     unit = dv.select("id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
     # Cluster quality only changes how much is pruned, never the answer: a short random-start fit.
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10, initMode="random").fit(unit)
