@@ -277,6 +277,7 @@ def test_observation_stats_and_left_join(spark):
 
 
 def test_malformed_and_unparsed_events_stay_in_bronze(spark):
+    # Made-up bodies for the test: empty, an HTML error page, an unparseable time, no resource id.
     msgs = [(0, 0, dt.datetime(2024, 1, 1, tzinfo=UTC), b""),
             (1, 0, dt.datetime(2024, 1, 1, tzinfo=UTC), b"<html>gateway</html>"),
             (2, 0, dt.datetime(2024, 1, 1, tzinfo=UTC), b'{"resourceType":"Patient","resourceId":"P1","timestamp":"01/02/2024 10:00"}'),
