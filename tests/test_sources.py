@@ -90,3 +90,16 @@ def test_outbound_batches_of_at_most_1000(spark, tmp_path):
     send_in_batches(docs, sender)
     sizes = sorted(int(open(p).read()) for p in glob.glob(os.path.join(out, "*")))
     assert sizes == [500, 1000, 1000]
+
+
+def test_folder_to_silver(spark, bronze_folder):
+    """A real folder of differently written files flows through the audit and the market models."""
+    from refinery.plans import market
+
+    rows = read_bronze_folder(spark, bronze_folder)
+    verdicts = audit.verdicts(list_files(spark, bronze_folder), rows)
+    passed = verdicts.filter("all_checks_passed").select(verdicts.file_name.alias("source_file"))
+    silver = market.silver_bars(market.stage_bars(rows.join(passed, "source_file", "left_semi")))
+    got = sorted((r["symbol"], str(r["trade_date"]), r["close_price"], r["volume"]) for r in silver.collect())
+    # Every valid file repeats the same two bars; the latest fetch per day is one of them.
+    assert got == [("AAA", "2024-01-02", 1.75, 5), ("AAA", "2024-01-03", 2.25, 6)]
