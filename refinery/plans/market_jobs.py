@@ -281,7 +281,55 @@ def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str
     gold tables are also registered there with a comment and a ``quality`` property.
     """
     ws = _ws(spark, workspace, "refresh")
+    values = _refresh(spark, tables.bar_files(spark, folder), tables.bar_fetches(spark, folder), ws, as_of, database)
+    return _report(spark, values)
+
+
+def full_pipeline(spark: SparkSession, folder: str, fetch=None, fetched_at=None, period: str = "1mo",
+                  interval: str = "1d", as_of=None, workspace: str | None = None) -> DataFrame:
+    """The whole market run: with ``fetch``, every watchlist symbol is fetched first and each
+    non-empty fetch appended to bronze as a batch; then the bronze audit (fetched batches listed from
+    their written files), staging, silver, gold and the assertions run over all bronze rows.
+
+    Reports the refresh counts plus ``fetched_symbols`` and ``failed_symbols`` when fetching.
+    """
+    import datetime as dt
+
+    from refinery.sources.ingest import ingest
+    from refinery.sources.listing import list_files
+
+    ws = _ws(spark, workspace, "pipeline")
     listing, bronze = tables.bar_files(spark, folder), tables.bar_fetches(spark, folder)
+    extra = {}
+    if fetch is not None:
+        when = fetched_at or dt.datetime.now(dt.timezone.utc)
+        path = table_path(ws, "bronze_bars")
+        fetched, status = ingest(tables.watchlist(spark, folder), fetch, path, when, period, interval)
+        status_row = status.agg(F.count_if(F.col("error").isNull()).alias("ok"),
+                                F.count_if(F.col("error").isNotNull()).alias("failed")).first()
+        extra = {"fetched_symbols": status_row["ok"], "failed_symbols": status_row["failed"]}
+        # One listing row per fetched batch: its written files' sizes and footer schema.
+        parts = list_files(spark, path, "batch_id=*/*.parquet")
+        batch_files = (
+            fetched.select("source_file", F.input_file_name().alias("_path"))
+            .withColumn("file_name", F.element_at(F.split("_path", "/"), -1)).select("source_file", "file_name")
+            .distinct()
+        )
+        fetched_listing = (
+            parts.join(batch_files, "file_name")
+            .groupBy(F.col("source_file").alias("file_name"))
+            .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"),
+                 F.first("columns").alias("columns"))
+            .select(*schemas.BAR_FILES.fieldNames())
+        )
+        listing = listing.unionByName(fetched_listing)
+        bronze = bronze.unionByName(fetched.select(*schemas.BRONZE_BARS.fieldNames()))
+    values = _refresh(spark, listing, bronze, ws, as_of, None)
+    values.update(extra)
+    return _report(spark, values)
+
+
+def _refresh(spark: SparkSession, listing: DataFrame, bronze: DataFrame, ws: str, as_of, database) -> dict:
     verdict = write_table(audit.verdicts(listing, bronze), table_path(ws, "bronze_audit"))
     audit_row = audit.summary(verdict).first()
     staged = market.stage_bars(bronze)
@@ -313,8 +361,12 @@ def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str
                   invalid_files=audit_row["invalid_files"])
     failed = values["null_violations"] + values["rule_violations"] + values["stale_symbols"]
     values["ok"] = 1 if failed == 0 else 0
-    rows = [(k, int(v)) for k, v in values.items()]
-    return spark.createDataFrame(rows, "item string, value bigint")
+    return values
+
+
+def _report(spark: SparkSession, values: dict) -> DataFrame:
+    """The run report: one (item, value) row per count (a handful of numbers)."""
+    return spark.createDataFrame([(k, int(v)) for k, v in values.items()], "item string, value bigint")
 
 
 def resampled_minute_bars(spark: SparkSession, folder: str, interval: str = "1d") -> DataFrame:
