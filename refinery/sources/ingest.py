@@ -73,9 +73,10 @@ def fetch_bars(symbols: DataFrame, fetch: Fetch, fetched_at: _dt.datetime, perio
                     out["data_source"], out["error"] = data_source, f"{type(err).__name__}: {err}"
                 yield out
 
+    # A watchlist is a small table read in one split: deal its symbols over all cores (or the given
+    # number of tasks) so fetches run in parallel rather than one after another in one task.
     src = symbols.select("symbol").distinct()
-    if partitions:
-        src = src.repartition(partitions, "symbol")
+    src = src.repartition(partitions or symbols.sparkSession.sparkContext.defaultParallelism, "symbol")
     return src.mapInPandas(run, FETCH_RESULT)
 
 
