@@ -143,10 +143,10 @@ def _rank(cands: DataFrame, primary, max_k: int | None = None) -> DataFrame:
 # --- block-scored search ------------------------------------------------------------------------
 
 
-def _doc_block_fields(docs: DataFrame) -> DataFrame:
+def _doc_block_fields(docs: DataFrame, *extra: str) -> DataFrame:
     return docs.select(
         "id", "clinical_category", "patient_id",
-        F.unix_micros("timestamp").cast("double").alias("ts_micros"),
+        F.unix_micros("timestamp").cast("double").alias("ts_micros"), *extra,
     )
 
 
@@ -219,8 +219,7 @@ def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame, max_
                   ) -> DataFrame:
     """Exact cosine top-k per request over filtered documents that have a valid vector."""
     dv = document_vectors(docs, vectors)
-    d, r = _grid(_doc_block_fields(dv).join(dv.select("id", "embedding"), "id"), _vector_requests(requests),
-                 max_cells)
+    d, r = _grid(_doc_block_fields(dv, "embedding"), _vector_requests(requests), max_cells)
     return topk.blocked_topk(d, r, _cosine, digits=6)
 
 
@@ -242,9 +241,11 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
     dv = document_vectors(docs, vectors)
     if exact_below > 0 and fits(dv, exact_below - 1):
         return vector_search(requests, docs, vectors)
-    unit = dv.select("id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
+    feats = _doc_block_fields(dv, "embedding").withColumn(
+        "features", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))))
     # Cluster quality only changes how much is pruned, never the answer: a short random-start fit.
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10, initMode="random").fit(unit)
+    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10, initMode="random").fit(
+        feats.select("features"))
     centers = [[float(x) for x in c / np.linalg.norm(c)] for c in model.clusterCenters()]
     cmat = F.array(*[F.array(*[F.lit(x) for x in row]) for row in centers])
 
@@ -253,8 +254,7 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
         return F.transform(cmat, lambda c: F.aggregate(F.zip_with(c, vec_col, lambda a, b: a * b),
                                                         F.lit(0.0), lambda acc, x: acc + x) / norm)
 
-    assigned = model.transform(unit).select("id", F.col("prediction").alias("block"))
-    docs_b = _doc_block_fields(dv).join(dv.select("id", "embedding"), "id").join(assigned, "id")
+    docs_b = model.transform(feats).withColumnRenamed("prediction", "block").drop("features")
     # Angular radius of each cluster: the widest angle between a member and its centre.
     radius = (docs_b.select("block", F.element_at(unit_dot(F.col("embedding")), F.col("block") + 1).alias("cos"))
               .groupBy("block").agg(F.min("cos").alias("cos")))
