@@ -17,7 +17,7 @@ from refinery.runtime import new_workspace
 # Words in a block, and slots in an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 128, 8192
 # Rows over which one task sums up positions.
-CHUNK_ROWS = 100_000
+CHUNK_ROWS = 10_000
 # The first primes above a million.  Steps by a prime that doesn't divide the block count visit every block once.
 STEPS = (1000003, 1000033, 1000037, 1000039, 1000081, 1000099, 1000117, 1000121, 1000133, 1000151, 1000159, 1000171)
 
@@ -112,7 +112,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
               .withColumn("from", F.greatest("start", F.col("block") * BLOCK_WORDS))
               .select("row", F.col("row.number").alias("number"), "block", (F.col("from") - F.col("start")).alias("first_word"),
                       (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("from")).alias("words")))
-    return pieces.join(picks, ["number", "block"]).select("row", "shard", "slot", "first_word", "words"), rows.drop("start").withColumnRenamed("id", id_col)
+    # Spark can't foresee how many rows the sequences above make, so it is told not to broadcast them.
+    return pieces.join(picks.hint("merge"), ["number", "block"]).select("row", "shard", "slot", "first_word", "words"), rows.drop("start").withColumnRenamed("id", id_col)
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
