@@ -61,19 +61,22 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("lang"), pa.array(packed, pa.binary())], names=["lang", "ngrams"])
 
 
-def fit(sets: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> LanguageModel:
-    """The model of n-gram masks (one a row) and their languages."""
-    languages = sorted(set(labels.tolist()))
-    x = sets.astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
-    marks = x[np.unique(np.linspace(0, len(x) - 1, LANDMARKS).astype(int))]
+def fit(sets: list[bytes], labels: list[str], ridge: float = 1.0) -> LanguageModel:
+    """The model of n-gram masks (as packed bits) and their languages."""
+    def unit(part: list[bytes]) -> np.ndarray:
+        x = np.unpackbits(np.frombuffer(b"".join(part), np.uint8)).reshape(-1, FEATURES).astype(np.float32)
+        return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+
+    languages = sorted(set(labels))
+    marks = unit([sets[i] for i in np.unique(np.linspace(0, len(sets) - 1, LANDMARKS).astype(int))])
     size, basis = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = size > 1e-6 * size[-1]
     to_span = basis[:, good] / np.sqrt(size[good])
-    mapped = (x @ marks.T) @ to_span
-    wanted = (labels[:, None] == np.array(languages)[None, :]).astype(float)
+    alike = np.concatenate([unit(sets[lo:lo + BATCH]) @ marks.T for lo in range(0, len(sets), BATCH)])
+    mapped = alike @ to_span
+    wanted = (np.array(labels)[:, None] == np.array(languages)[None, :]).astype(float)
     learned = np.linalg.solve(mapped.T @ mapped + ridge * np.eye(mapped.shape[1]), mapped.T @ wanted)
-    return LanguageModel(languages, (marks.T @ (to_span @ learned)).astype(np.float32))
+    return LanguageModel(languages, marks.T @ (to_span @ learned).astype(np.float32))
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -87,8 +90,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     share = F.create_map(*(F.lit(v) for lang, n in sorted(counts.items()) for v in (lang, each / n)))
     drawn = rows.filter(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")])
     found = drawn.mapInArrow(_sampled, "lang string, ngrams binary").orderBy(F.xxhash64("ngrams"), "lang").limit(2 * SAMPLE).toArrow()
-    sets = np.stack([np.unpackbits(np.frombuffer(b.as_buffer(), np.uint8)).astype(bool) for b in found.column("ngrams")])
-    return fit(sets, np.array(found.column("lang").to_pylist()))
+    return fit(found.column("ngrams").to_pylist(), found.column("lang").to_pylist())
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
