@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     usable = F.filter(F.array(*map(F.lit, STEPS)), lambda p: F.col("blocks") % p != 0)
     turn, key = F.floor(F.col("k") / F.col("blocks")), F.xxhash64(F.lit(seed), "number", "turn")
     step = F.element_at(usable, (F.pmod(key, F.size(usable)) + 1).cast("int"))
-    picks = (counts.filter("count > 0").withColumn("j", F.explode(F.expr("sequence(0L, count - 1)"))).withColumn("k", F.col("before") + F.col("j"))
+    picks = (counts.filter("count > 0").repartition("number", "shard").withColumn("j", F.explode(F.expr("sequence(0L, count - 1)"))).withColumn("k", F.col("before") + F.col("j"))
              .withColumn("turn", turn).filter(F.col("k") < F.ceil(F.col("blocks") * F.lit(float(most))))
              .select("number", "shard", (F.col("lo") + F.col("j")).alias("slot"),
                      F.pmod((F.col("k") % F.col("blocks")) * step + F.pmod(F.shiftright(key, 8), "blocks"), "blocks").alias("block")))
