@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.wordhash import mix, slices, span_hashes, text_buffer
+from refinery.llm.wordhash import BYTE_CODES, mix, powers, slices, span_hashes, text_buffer
 from refinery.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 # A stretch without spaces is cut after about so many bytes, between characters.
 STRETCH = 48
 # Text bytes worked on at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -66,25 +66,26 @@ def load_vocabulary(path: str | None = None, alpha: float = 0.2) -> Vocabulary:
                 used.append(i)
     size = np.array([len(text[i]) for i in used])
     ends = np.cumsum(size)
-    hashes = span_hashes(np.frombuffer(b"".join(text[i] for i in used), np.uint8), ends - size, ends)
+    sums = _RunningSums(np.frombuffer(b"".join(text[i] for i in used), np.uint8))
+    hashes = np.empty(len(used), np.uint64)
+    for n in np.unique(size):
+        hashes[size == n] = sums.hashes(int(n))[(ends - n)[size == n]]
     order = np.argsort(hashes)
     return Vocabulary(text, hashes[order], np.array(used, np.int32)[order], weights, byte_ids, np.unique(size))
 
 
-def _found(vocabulary: Vocabulary, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Piece ids of hashes, -1 for none.  ``table`` has the first position for each leading 16 bits."""
-    out = np.full(len(hashes), -1, np.int32)
-    top = (hashes >> np.uint64(48)).astype(np.int64)
-    at, left = table[top], np.arange(len(hashes))
-    upto = table[top + 1]
-    while True:
-        open_ = at < upto
-        left, at, upto = left[open_], at[open_], upto[open_]
-        if not len(left):
-            return out
-        hit = vocabulary.hashes[at] == hashes[left]
-        out[left[hit]] = vocabulary.ids[at[hit]]
-        at = np.where(hit, upto, at + 1)
+class _RunningSums:
+    """Hashes of the spans of one length at every place of a buffer."""
+
+    def __init__(self, data: np.ndarray):
+        self.power, self.inverse = powers(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * self.power[:len(data)], out=self.total[1:])
+
+    def hashes(self, length: int) -> np.ndarray:
+        found = self.total[length:] - self.total[:-length]
+        found *= self.inverse[:len(found)]
+        return found + np.uint64(length)
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, table: np.ndarray
+def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte of the given stretches, laid end to end: the piece of each length that ends there, and
     the running share of each length among all segmentations up to there.  Also where each stretch starts."""
@@ -109,20 +110,26 @@ def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary
     inside = np.arange(sizes.sum()) - np.repeat(begin, sizes)
     flat = data[np.repeat(starts, sizes) + inside]
     lengths = vocabulary.lengths
-    ids = np.full((len(flat), len(lengths)), -1, np.int32)
-    prefix = _Prefix(flat)
-    for column, length in enumerate(lengths):
-        ends = np.flatnonzero(inside >= length - 1)
-        ids[ends, column] = _found(vocabulary, table, prefix.hashes(ends - length + 1, int(length)))
+    ids = np.full((len(lengths), len(flat)), -1, np.int32)
+    sums = _RunningSums(flat)
+    leads = np.zeros(1 << 20, dtype=bool)  # leading bits of the pieces' hashes; they rule out most spans at once
+    leads[vocabulary.hashes >> np.uint64(44)] = True
+    for row, length in zip(ids, lengths.tolist()):
+        if length <= len(flat):
+            hashes = sums.hashes(length)
+            likely = np.flatnonzero(leads[hashes >> np.uint64(44)])
+            likely = likely[inside[likely + length - 1] >= length - 1]
+            at = np.minimum(np.searchsorted(vocabulary.hashes, hashes[likely]), len(vocabulary.hashes) - 1)
+            hit = vocabulary.hashes[at] == hashes[likely]
+            row[likely[hit] + length - 1] = vocabulary.ids[at[hit]]
     # Characters without a piece of their own are written byte by byte.
     char = np.flatnonzero((flat & 0xC0) != 0x80)
     width = np.diff(np.append(char, len(flat)))
-    column = np.minimum(np.searchsorted(lengths, width), len(lengths) - 1)
-    unknown = np.repeat((ids[char + width - 1, column] < 0) | (lengths[column] != width), width)
-    single = int(np.searchsorted(lengths, 1))
-    ids[unknown, single] = vocabulary.byte_ids[flat[unknown]]
+    row = np.minimum(np.searchsorted(lengths, width), len(lengths) - 1)
+    unknown = np.repeat((ids[row, char + width - 1] < 0) | (lengths[row] != width), width)
+    ids[int(np.searchsorted(lengths, 1)), unknown] = vocabulary.byte_ids[flat[unknown]]
 
-    shares = np.where(ids >= 0, vocabulary.weights[ids], 0.0)
+    shares = np.append(vocabulary.weights, 0).astype(np.float32)[ids]
     number = np.repeat(np.arange(len(sizes)), sizes)
     total = np.zeros(len(flat) + len(sizes))  # one more node than bytes for each stretch
     total[begin + np.arange(len(sizes))] = 1.0
@@ -131,29 +138,16 @@ def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary
     for step in range(int(sizes.max(initial=0))):
         byte = begin[longest[:np.searchsorted(ordered, -step, side="left")]] + step
         node = byte + number[byte] + 1
-        shares[byte] *= total[np.maximum(node[:, None] - lengths[None, :], 0)]
-        total[node] = shares[byte].sum(axis=1)
-    shares = np.cumsum(shares, axis=1)
-    return ids, (shares / np.maximum(shares[:, -1:], 1e-300)).astype(np.float32), begin
-
-
-class _Prefix:
-    """Hashes of many spans of one length at a time, equal to those of :func:`span_hashes`."""
-
-    def __init__(self, data: np.ndarray):
-        from refinery.llm import wordhash
-
-        self.power, self.inverse = wordhash._powers(len(data) + 1)
-        self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(wordhash._BYTE[data] * self.power[:len(data)], out=self.total[1:])
-
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return mix((self.total[starts + length] - self.total[starts]) * self.inverse[starts] + np.uint64(length))
+        near = int(np.searchsorted(lengths, step + 1, side="right"))  # longer pieces would start before the stretch
+        upto = np.cumsum(shares[:near, byte] * total[node - lengths[:near, None]], axis=0)
+        total[node] = upto[-1]
+        shares[:near, byte] = upto / np.maximum(upto[-1], 1e-300)
+        shares[near:, byte] = 1
+    return np.ascontiguousarray(ids.T), np.ascontiguousarray(shares.T), begin
 
 
 def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, seed: int) -> pa.ListArray:
     """One drawn segmentation of each text, by the row keys (unsigned 64-bit).  An empty or NULL text has no pieces."""
-    table = np.searchsorted(vocabulary.hashes >> np.uint64(48), np.arange((1 << 16) + 1, dtype=np.uint64))
     spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(pa.scalar(""), texts, " "))
     data, offsets = text_buffer(spaced)
     out = np.full(len(data), -1, np.int32)
@@ -161,7 +155,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, see
         starts = _stretches(data, offsets)
         ends = np.append(starts[1:], len(data))
         _, first, same = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        ids, shares, begin = _lattice(data, starts[first], (ends - starts)[first], vocabulary, table)
+        ids, shares, begin = _lattice(data, starts[first], (ends - starts)[first], vocabulary)
         row = np.searchsorted(offsets, starts, side="right") - 1
         key = mix(keys ^ mix(np.array([seed], np.uint64)))[row] - offsets[row].astype(np.uint64)
         shift, at = begin[same] - starts, ends

@@ -35,13 +35,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-_BYTE_LOWER = _BYTE.copy()
-_BYTE_LOWER[65:91] = _BYTE[97:123]
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_LOWER = BYTE_CODES.copy()
+_BYTE_LOWER[65:91] = BYTE_CODES[97:123]
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     size = 1 << max(12, (n - 1).bit_length())
     if size not in _POWERS:
@@ -61,14 +61,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
     Differences of a running polynomial sum give all spans at once; ``lower`` treats A-Z as a-z.
     """
-    table = _BYTE_LOWER if lower else _BYTE
+    table = _BYTE_LOWER if lower else BYTE_CODES
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
         base = int(starts[at])
         upto = max(at + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
         piece = data[base:int(ends[upto - 1])]
-        power, inverse = _powers(len(piece) + 1)
+        power, inverse = powers(len(piece) + 1)
         total = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(table[piece] * power[:len(piece)], out=total[1:])
         s, e = starts[at:upto] - base, ends[at:upto] - base

@@ -21,7 +21,7 @@ def test_documents_come_back(spark, documents):
 def test_draws_follow_the_lattice():
     """Each segmentation comes up with its share of the weights of all segmentations."""
     vocabulary = load_vocabulary()
-    ids = {t: i for i, t in enumerate(vocabulary.text) if i in set(vocabulary.ids.tolist())}
+    ids = {vocabulary.text[i]: i for i in vocabulary.ids.tolist()}
 
     def ways(text):
         if not text:
