@@ -125,7 +125,9 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
              .join(rows, "row").select("doc_id", "_spans"))
     units = F.regexp_extract_all(F.concat(F.regexp_replace("text", f"^[{BLANK}]+", ""), F.lit("\n")), F.lit(f"[^{BLANK}]+[{BLANK}]+"), F.lit(0))
     part = F.transform("_spans", lambda s: F.array_join(F.slice("_units", s["first_word"].cast("int") + 1, s["words"].cast("int")), ""))
-    mixed = docs.join(taken, "doc_id").withColumn("_units", units).withColumn("text", F.rtrim(F.array_join(part, "")))
+    # With two uses of the units, Spark keeps them in a column instead of finding them anew for each span.
+    text = F.when(F.size("_units") > 0, F.rtrim(F.array_join(part, "")))
+    mixed = docs.join(taken, "doc_id").withColumn("_units", units).withColumn("text", text)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
