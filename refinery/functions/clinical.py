@@ -63,10 +63,16 @@ def is_json_object(text: Column, envelope: Column) -> Column:
         F.coalesce(F.is_valid_utf8(text), F.lit(False))
         & envelope.isNotNull()
         & envelope[_CORRUPT].isNull()
-        & F.ltrim(text).startswith("{")
+        & _braced(text)
     )
 
 
+def _braced(text: Column) -> Column:
+    """True when nothing but white space stands around one pair of braces; the JSON parser alone ignores
+    what follows an object."""
+    return text.rlike(r"(?s)^\s*\{.*\}\s*$")
+
+
 def envelope_columns(body: str = "body") -> list[Column]:
     """resourceType, resourceId, timestamp and payload of a body; all NULL for a malformed body.
 
@@ -77,7 +83,7 @@ def envelope_columns(body: str = "body") -> list[Column]:
     env = parse_envelope(text)
 
     def field(name: str) -> Column:
-        return F.when(F.is_valid_utf8(text), env[name])
+        return F.when(F.is_valid_utf8(text) & _braced(text), env[name])
 
     return [
         field("resourceType").alias("resourceType"),

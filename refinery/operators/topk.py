@@ -23,6 +23,8 @@ from refinery.runtime import ship_with_tasks
 
 # Result rows wanted when a request gives no k.
 DEFAULT_K = 10
+# Documents, or requests, that one scoring task holds on average at most.
+MAX_BLOCK_ROWS = 50_000
 
 ship_with_tasks(__name__)
 
@@ -81,8 +83,9 @@ def blocked_topk(
     score: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray],
     block: str = "block",
     digits: int | None = 6,
+    parts: int = 1,
 ) -> DataFrame:
-    """Top-k documents per request.
+    """Top-k documents per request.  Each block's documents are cut into ``parts`` that are scored apart.
 
     ``docs`` needs ``block``, ``id`` and whatever ``score`` reads; ``requests`` needs ``block``,
     ``request_id``, ``k`` (already resolved) and its own fields.  ``score(docs_pdf, reqs_pdf)``
@@ -108,8 +111,8 @@ def blocked_topk(
         })
 
     cands = (
-        docs.groupBy(block)
-        .cogroup(requests.groupBy(block))
+        docs.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).groupBy(block, "_part")
+        .cogroup(requests.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy(block, "_part"))
         .applyInPandas(per_block, "request_id long, id string, score double")
     )
     rounded = F.col("score") if digits is None else F.round("score", digits)
@@ -123,7 +126,8 @@ def blocked_topk(
     )
 
 
-def grid_blocks(n_docs: int, n_requests: int, max_cells: int = 20_000_000) -> tuple[int, int]:
+def grid_blocks(n_docs: int, n_requests: int, max_cells: int = 20_000_000, max_rows: int = MAX_BLOCK_ROWS
+                ) -> tuple[int, int]:
     """Numbers of document and request blocks for exact all-candidate scoring.
 
     One block scores at most ``max_cells`` (request, document) cells (20 million doubles, about
@@ -133,12 +137,14 @@ def grid_blocks(n_docs: int, n_requests: int, max_cells: int = 20_000_000) -> tu
     """
     import math
 
+    # Rows carry vectors, so neither side of a block may have too many, however short the other is.
+    least_docs, least_requests = max(1, -(-n_docs // max_rows)), max(1, -(-n_requests // max_rows))
     side = math.isqrt(max_cells)
     if n_requests <= side:
-        return max(1, -(-n_docs * max(n_requests, 1) // max_cells)), 1
+        return max(least_docs, -(-n_docs * max(n_requests, 1) // max_cells)), least_requests
     if n_docs <= side:
-        return 1, max(1, -(-n_requests * max(n_docs, 1) // max_cells))
-    return -(-n_docs // side), -(-n_requests // side)
+        return least_docs, max(least_requests, -(-n_requests * max(n_docs, 1) // max_cells))
+    return max(least_docs, -(-n_docs // side)), max(least_requests, -(-n_requests // side))
 
 
 def assign_grid(docs: DataFrame, requests: DataFrame, doc_blocks: int, request_blocks: int

@@ -224,23 +224,17 @@ def vector_search(requests: DataFrame, docs: DataFrame, vectors: DataFrame, max_
 
 
 def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFrame, clusters: int = 16,
-                         probes: int = 3, seed: int = 7, exact_below: int = 50_000) -> DataFrame:
+                         probes: int = 3, seed: int = 7) -> DataFrame:
     """Cluster-pruned cosine search: documents are clustered (k-means on unit vectors) and each cluster
     keeps its angular radius.  Round one scores, per request, the ``probes`` clusters with the highest
     cosine upper bound; round two scores only the clusters whose bound can still beat the request's
     k-th score.  Clusters that cannot matter are never touched, and the answer is the exact top-k.
-
-    An index with fewer than ``exact_below`` documents is scored in full instead: there, fitting the
-    clusters costs more than it saves.
+    A large cluster is scored in parts of bounded size.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    from refinery.operators.sizing import fits
-
     dv = document_vectors(docs, vectors)
-    if exact_below > 0 and fits(dv, exact_below - 1):
-        return vector_search(requests, docs, vectors)
     feats = _doc_block_fields(dv, "embedding").withColumn(
         "features", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))))
     # Cluster quality only changes how much is pruned, never the answer: a short random-start fit.
@@ -257,8 +251,9 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
     docs_b = model.transform(feats).withColumnRenamed("prediction", "block").drop("features")
     # Angular radius of each cluster: the widest angle between a member and its centre.
     radius = (docs_b.select("block", F.element_at(unit_dot(F.col("embedding")), F.col("block") + 1).alias("cos"))
-              .groupBy("block").agg(F.min("cos").alias("cos")))
-    theta = {r["block"]: float(np.arccos(np.clip(r["cos"], -1.0, 1.0))) for r in radius.collect()}
+              .groupBy("block").agg(F.min("cos").alias("cos"), F.count("*").alias("members")).collect())
+    theta = {r["block"]: float(np.arccos(np.clip(r["cos"], -1.0, 1.0))) for r in radius}
+    parts = max([1, *(-(-r["members"] // topk.MAX_BLOCK_ROWS) for r in radius)])
     thetas = F.array(*[F.lit(theta.get(i, np.pi)) for i in range(len(centers))])
 
     reqs = _vector_requests(requests)
@@ -268,7 +263,7 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
     ranked = reqs.withColumn("_bounds", F.sort_array(F.transform(bound, lambda b: F.struct(
         (-b["ub"]).alias("neg"), b["c"].alias("c"), b["ub"].alias("ub"))))).persist()
     first = ranked.withColumn("block", F.explode(F.transform(F.slice("_bounds", 1, probes), lambda b: b["c"])))
-    round1 = topk.blocked_topk(docs_b, first.drop("_bounds"), _cosine, digits=6).persist()
+    round1 = topk.blocked_topk(docs_b, first.drop("_bounds"), _cosine, digits=6, parts=parts).persist()
     kth = round1.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got"), F.min("score").alias("_kth"))
     rest = (
         ranked.join(kth, "request_id", "left")
@@ -279,7 +274,7 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
         .withColumn("block", F.explode(F.transform("_more", lambda b: b["c"])))
         .drop("_bounds", "_more", "_got", "_kth")
     )
-    round2 = topk.blocked_topk(docs_b, rest, _cosine, digits=6)
+    round2 = topk.blocked_topk(docs_b, rest, _cosine, digits=6, parts=parts)
     both = round1.unionByName(round2).join(ranked.select("request_id", "k"), "request_id")
     w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), F.col("id").asc())
     return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery import schemas
 from refinery.runtime import ship_with_tasks
@@ -84,7 +85,11 @@ def _bronze_columns(present: set[str], file_col: F.Column) -> list[F.Column]:
             continue
         src = next((k for k, v in _PROVIDER_NAMES.items() if v == f.name and k in present), None)
         name = f.name if f.name in present else src
-        out.append((F.col(f"`{name}`") if name else F.lit(None)).cast(f.dataType).alias(f.name))
+        value = F.col(f"`{name}`") if name else F.lit(None)
+        if f.dataType == T.LongType():
+            # Fractions round half to even; through a decimal, NaN and text become NULL instead of an error.
+            value = F.bround(value.try_cast("decimal(38,6)"), 0)
+        out.append(value.try_cast(f.dataType).alias(f.name))
     return out
 
 

@@ -16,7 +16,7 @@ def test_vector_search_approx_recall(spark, data_root, sf):
 
     reqs, vecs = tables.search_requests(spark, folder), tables.note_vectors(spark, folder)
     exact = search.vector_search(reqs, docs, vecs).collect()
-    approx = search.vector_search_approx(reqs, docs, vecs, exact_below=0).collect()
+    approx = search.vector_search_approx(reqs, docs, vecs).collect()
     want, got = {}, {}
     for r in exact:
         want.setdefault(r["request_id"], {})[r["id"]] = r["score"]
@@ -35,15 +35,17 @@ def test_vector_search_approx_recall(spark, data_root, sf):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
 
 
-def test_small_index_is_scored_in_full(spark, data_root):
+def test_pruned_search_finds_the_exact_matches(spark, data_root):
     from refinery.plans import search
 
     folder = f"{data_root}/sf0.01"
     docs = clinical_jobs.documents_table(spark, folder)
     reqs, vecs = tables.search_requests(spark, folder), tables.note_vectors(spark, folder)
-    small = search.vector_search_approx(reqs, docs, vecs)
+    pruned = search.vector_search_approx(reqs, docs, vecs)
     exact = search.vector_search(reqs, docs, vecs)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, exact.collect()))
+    # Both rank by scores of six decimals; the last bits depend on the block that a score was computed in.
+    found = [sorted((*r[:3], round(r[3], 6)) for r in df.collect()) for df in (pruned, exact)]
+    assert found[0] == found[1]
 
 
 def test_daily_active_patients_within_error(spark, data_root):
