@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|г-н|κ", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|κα"
 # One pattern for Java and Python; it starts with what is rare in a text.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,254}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ -])[0-9]{3,4}[ -][0-9]{4}(?![0-9A-Za-z])",
