@@ -46,6 +46,10 @@ OBSERVATION_PAYLOAD = T.StructType([
     T.StructField("valueQuantity", T.StructType([T.StructField("value", T.DoubleType())])),
 ])
 
+# Fields of an Encounter resource used by the silver encounter table.
+ENCOUNTER_PAYLOAD = ("subject struct<reference: string>, status string, class string, "
+                     "period struct<start: string, end: string>")
+
 
 def body_text(body) -> Column:
     """The message body as text (bytes reinterpreted as UTF-8)."""

@@ -111,3 +111,19 @@ def patient_risk(patients: DataFrame, stats: DataFrame) -> DataFrame:
         "patient_id", "age", "gender", "avg_observation_value", "last_observation_time",
         fc.risk_tier(F.col("age")).alias("risk_stratification"),
     )
+
+
+def encounter_records(events: DataFrame) -> DataFrame:
+    """One row per encounter, from the message that arrived first, so redeliveries add nothing.  Missing or
+    unreadable values are NULL; so is the length of an encounter that ends before it starts."""
+    first = events.filter((F.col("resourceType") == "Encounter") & F.col("resourceId").isNotNull()).groupBy(
+        F.col("resourceId").alias("encounter_id")).agg(F.min_by(
+            F.struct("payload"), F.struct("enqueued_at", "hub_partition", "seq_no")).alias("m"))
+    e = F.from_json("m.payload", fc.ENCOUNTER_PAYLOAD)
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 3.6e9
+    return first.select("encounter_id", e.alias("e")).select(
+        "encounter_id", fc.subject_patient_id(F.col("e.subject.reference")).alias("patient_id"),
+        F.col("e.status").alias("status"), F.col("e.class").alias("care_class"),
+        fc.parse_iso_instant(F.col("e.period.start")).alias("started_at"),
+        fc.parse_iso_instant(F.col("e.period.end")).alias("ended_at"),
+    ).withColumn("length_hours", F.when(hours >= 0, hours))

@@ -6,6 +6,7 @@ DataFrame of the result.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,12 +95,28 @@ def risk_table(spark: SparkSession, folder: str, as_of=None, workspace: str | No
                        table_path(ws, "gold_patient_risk_metrics"))
 
 
-def document_frame(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
-    """Documents from the gold risk rows of each patient's latest event (over the bronze table)."""
+def latest_risk(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
+    """The gold risk row of each patient's latest event (over the bronze table)."""
     events = bronze_table(spark, folder, workspace)
     latest = clinical.latest_patients(clinical.patient_records(events, as_of))
-    stats = clinical.observation_stats(clinical.observation_records(events))
-    return search.documents(clinical.patient_risk(latest, stats))
+    return clinical.patient_risk(latest, clinical.observation_stats(clinical.observation_records(events)))
+
+
+def document_frame(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
+    """Documents from the gold risk rows of each patient's latest event."""
+    return search.documents(latest_risk(spark, folder, as_of, workspace))
+
+
+def partial_documents(spark: SparkSession, folder: str, absent: Sequence[str] = (
+        "risk_stratification", "avg_observation_value", "gender", "last_observation_time")) -> DataFrame:
+    """Documents from gold risk rows that lack the ``absent`` columns."""
+    return search.documents(latest_risk(spark, folder).drop(*absent))
+
+
+def encounter_table(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Write silver encounters and return them read back."""
+    ws = _ws(spark, workspace)
+    return write_table(clinical.encounter_records(decoded_events(spark, folder)), table_path(ws, "silver_encounters"))
 
 
 def documents_table(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:

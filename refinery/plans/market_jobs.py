@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery import schemas
 from refinery.operators import audit
@@ -161,11 +162,25 @@ def file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_passed_files(bronze: DataFrame, verdict: DataFrame, path: str) -> DataFrame:
-    """Copy rows of files that passed every check to ``path``, one partition per file; rewriting a file's
-    partition replaces it, so promoting again adds nothing."""
-    passed = verdict.filter(F.col("all_checks_passed")).select(F.col("file_name").alias("source_file"))
+    """Copy rows of files that passed every check to ``path``, one partition per file, and return the
+    promoted rows.
+
+    Promoting again replaces the partition of each file that passes.  The list of passed files is kept in
+    ``<path>_files``; :func:`read_promoted` returns their rows alone, so a file that fails on a later run
+    no longer counts although its earlier partition is still stored.
+    """
+    passed = write_table(verdict.filter("all_checks_passed").select(F.col("file_name").alias("source_file")),
+                         f"{path}_files")
     rows = bronze.join(passed, "source_file", "left_semi").select(*schemas.BRONZE_BARS.fieldNames())
-    return write_table(rows, path, partition_by=["source_file"])
+    write_table(rows, path, partition_by=["source_file"])
+    return read_promoted(bronze.sparkSession, path)
+
+
+def read_promoted(spark: SparkSession, path: str) -> DataFrame:
+    """The promoted bars of the files that passed the latest audit."""
+    passed = spark.read.schema("source_file string").parquet(f"{path}_files")
+    rows = spark.read.schema(schemas.BRONZE_BARS).parquet(path)
+    return rows.join(passed, "source_file", "left_semi").select(*schemas.BRONZE_BARS.fieldNames())
 
 
 def bronze_promotion(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
@@ -210,38 +225,41 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(_MONTH, F.date_format(F.col("trade_date"), "yyyy-MM"))
 
 
-def merge_into_silver(staged_new: DataFrame, state_path: str, silver_path: str, first: bool = False) -> DataFrame:
-    """Merge newly staged bars into silver so the result equals a full rebuild.
+def merge_into_silver(staged_new: DataFrame, path: str, first: bool = False) -> DataFrame:
+    """Merge newly staged bars into the silver table at ``path`` so the result equals a full rebuild.
 
-    The state is the latest staged fetch per (symbol, trade_date) *before* the business rules, stored
-    partitioned by trade month; silver is that state filtered by the rules.  A merge rereads only the
-    months the new rows touch, keeps the latest fetch per key and rewrites those months (dynamic
-    partition overwrite) in both tables.  Re-merging the same rows changes nothing.
+    The table holds the latest staged fetch of every (symbol, trade_date), partitioned by trade month;
+    rows that break a business rule stay in it without a ``silver_timestamp`` and are hidden by
+    :func:`read_merged_silver`.  A later merge thus knows that a broken fetch replaced an older one, and a
+    month whose last valid row goes is rewritten like any other.  A merge rereads only the months the new
+    rows touch and rewrites those (dynamic partition overwrite); merging the same rows again changes nothing.
     """
     spark = staged_new.sparkSession
-    new_latest = _with_month(market.latest_fetch(staged_new))
-    # The months a batch touches: a short list bounded by the calendar, used as a partition filter so
-    # only those month folders of the state are read and rewritten.
-    months = sorted(r[0] for r in new_latest.select(_MONTH).distinct().collect())
-    if not months:
-        return spark.read.parquet(silver_path).select(*schemas.SILVER_COLUMNS)
-    in_batch = F.col(_MONTH).isin(months)
-    if first:
-        merged = new_latest
-    else:
-        old = spark.read.parquet(state_path).filter(in_batch)
-        cols = schemas.STAGED_COLUMNS + [_MONTH]
-        both = old.select(*cols).unionByName(new_latest.select(*cols))
+    cols = schemas.STAGED_COLUMNS + [_MONTH]
+    merged = _with_month(market.latest_fetch(staged_new)).select(*cols)
+    if not first:
+        # A short list bounded by the calendar, used as a partition filter.
+        months = sorted(r[0] for r in _with_month(staged_new).select(_MONTH).distinct().collect())
+        if not months:
+            return read_merged_silver(spark, path)
+        old = _merged_table(spark, path).filter(F.col(_MONTH).isin(months))
         rest = [c for c in cols if c not in ("symbol", "trade_date", "ingestion_timestamp")]
-        merged = latest_per_key(both, ["symbol", "trade_date"], ["ingestion_timestamp"], rest)
-    # The months read above are replaced at job commit, after every task has read them; silver is
-    # then derived from the state as written, so nothing rereads the replaced files.
-    state = write_table(merged, state_path, partition_by=[_MONTH]).filter(in_batch)
-    silver = state.filter(market.business_rules(state)).select(
-        *schemas.STAGED_COLUMNS, market.run_clock().alias("silver_timestamp"), _MONTH
-    )
-    write_table(silver, silver_path, partition_by=[_MONTH])
-    return spark.read.parquet(silver_path).select(*schemas.SILVER_COLUMNS)
+        merged = latest_per_key(old.select(*cols).unionByName(merged), ["symbol", "trade_date"],
+                                ["ingestion_timestamp"], rest)
+    stamp = F.when(market.business_rules(merged), market.run_clock())
+    write_table(merged.select(*schemas.STAGED_COLUMNS, stamp.alias("silver_timestamp"), _MONTH), path,
+                partition_by=[_MONTH])
+    return read_merged_silver(spark, path)
+
+
+def _merged_table(spark: SparkSession, path: str) -> DataFrame:
+    layout = T.StructType([*schemas.SILVER_BARS.fields, T.StructField(_MONTH, T.StringType())])
+    return spark.read.schema(layout).parquet(path)
+
+
+def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The silver bars of a merged table: its rows that obey the business rules."""
+    return _merged_table(spark, path).filter("silver_timestamp is not null").select(*schemas.SILVER_COLUMNS)
 
 
 def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,
@@ -255,8 +273,8 @@ def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,
         cut = staged.agg(F.percentile_approx(t, 0.5).alias("c")).first()["c"]
     else:
         cut = spark.range(1).select(F.unix_micros(F.lit(cutoff).cast("timestamp")).alias("c")).first()["c"]
-    state, silver_path = table_path(ws, "latest_bar_state"), table_path(ws, "silver_stock_data")
-    out = merge_into_silver(staged.filter(t <= F.lit(cut)), state, silver_path, first=True)
+    silver_path = table_path(ws, "silver_stock_data")
+    out = merge_into_silver(staged.filter(t <= F.lit(cut)), silver_path, first=True)
     later = staged.filter(t > F.lit(cut))
     bounds = later.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
     if bounds["lo"] is not None:
@@ -264,7 +282,7 @@ def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,
         edges = sorted({lo + (hi - lo) * i // steps for i in range(1, steps)} | {hi})
         prev = cut
         for e in edges:
-            out = merge_into_silver(later.filter((t > F.lit(prev)) & (t <= F.lit(e))), state, silver_path)
+            out = merge_into_silver(later.filter((t > F.lit(prev)) & (t <= F.lit(e))), silver_path)
             prev = e
     return out
 
@@ -273,16 +291,27 @@ def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,
 
 
 def market_refresh(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None,
-                   database: str | None = None) -> DataFrame:
+                   database: str | None = None, enforce: bool = False, run_tests: bool = True) -> DataFrame:
     """Audit bronze, rebuild staging, silver and both gold tables, run the three assertions after the
     writes, and report counts as (item, value) rows; ``ok`` is 1 only when every assertion is empty.
 
-    The audit reports and does not gate which files reach staging.  With ``database``, the silver and
-    gold tables are also registered there with a comment and a ``quality`` property.
+    The audit only reports, unless ``enforce`` is set: then staging reads the promoted rows of files that
+    passed.  Without ``run_tests`` the assertions and ``ok`` are left out.  With ``database``, the silver
+    and gold tables are also registered there with a comment and a ``quality`` property.
     """
     ws = _ws(spark, workspace, "refresh")
-    values = _refresh(spark, tables.bar_files(spark, folder), tables.bar_fetches(spark, folder), ws, as_of, database)
-    return _report(spark, values)
+    values = _refresh(spark, tables.bar_files(spark, folder), tables.bar_fetches(spark, folder), ws, as_of, database,
+                      enforce, run_tests)
+    return write_table(_report(spark, values), table_path(ws, "run_report"))
+
+
+def validated_refresh(spark: SparkSession, folder: str, as_of=None, run_tests: bool = True,
+                      workspace: str | None = None) -> DataFrame:
+    """The market refresh over validated files only; returns the gold symbol summary it wrote.  The run's
+    counts and its ``ok`` mark are in the workspace's ``run_report`` table."""
+    ws = _ws(spark, workspace, "validated")
+    market_refresh(spark, folder, as_of, ws, enforce=True, run_tests=run_tests)
+    return spark.read.parquet(table_path(ws, "gold_symbol_summary"))
 
 
 def full_pipeline(spark: SparkSession, folder: str, fetch=None, fetched_at=None, period: str = "1mo",
@@ -329,9 +358,12 @@ def full_pipeline(spark: SparkSession, folder: str, fetch=None, fetched_at=None,
     return _report(spark, values)
 
 
-def _refresh(spark: SparkSession, listing: DataFrame, bronze: DataFrame, ws: str, as_of, database) -> dict:
+def _refresh(spark: SparkSession, listing: DataFrame, bronze: DataFrame, ws: str, as_of, database,
+             enforce: bool = False, run_tests: bool = True) -> dict:
     verdict = write_table(audit.verdicts(listing, bronze), table_path(ws, "bronze_audit"))
     audit_row = audit.summary(verdict).first()
+    if enforce:
+        bronze = promote_passed_files(bronze, verdict, table_path(ws, "promoted_bars"))
     staged = market.stage_bars(bronze)
     staged.createOrReplaceTempView("stg_stock_data")
     silver = write_table(market.silver_bars(staged), table_path(ws, "silver_stock_data"))
@@ -347,20 +379,23 @@ def _refresh(spark: SparkSession, listing: DataFrame, bronze: DataFrame, ws: str
             ("gold_symbol_summary", "gold", "Coverage, price, volume and return statistics per symbol"),
         ):
             register_table(spark, f"{database}.{name}", table_path(ws, name), comment, {"quality": quality})
+    assertions = {
+        "null_violations": market.null_violations(silver),
+        "rule_violations": market.rule_violations(silver),
+        "stale_symbols": market.stale_symbols(silver, as_of),
+    } if run_tests else {}
     counts = market.row_counts({
         "stg_stock_data": staged,
         "silver_stock_data": silver,
         "gold_daily_metrics": daily,
         "gold_symbol_summary": summary,
-        "null_violations": market.null_violations(silver),
-        "rule_violations": market.rule_violations(silver),
-        "stale_symbols": market.stale_symbols(silver, as_of),
+        **assertions,
     }).collect()
     values = {r["layer"]: int(r["row_count"]) for r in counts}
     values.update(total_files=audit_row["total_files"], valid_files=audit_row["valid_files"],
                   invalid_files=audit_row["invalid_files"])
-    failed = values["null_violations"] + values["rule_violations"] + values["stale_symbols"]
-    values["ok"] = 1 if failed == 0 else 0
+    if run_tests:
+        values["ok"] = int(not any(values[name] for name in assertions))
     return values
 
 

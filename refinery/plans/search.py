@@ -1,13 +1,15 @@
 """Search over clinical summary documents: documents, keyword postings, BM25, vectors, filters, facets.
 
 Documents are one per patient (from the latest gold risk row).  Keyword search joins the request terms
-to the postings, so only (request, document) pairs sharing a term are ever scored.  Vector and
-filter-sort search score blocks of documents against the requests that need them
-(:mod:`refinery.operators.topk`), keeping only the best k per block.
+to the postings, so only (request, document) pairs sharing a term are ever scored.  Vector search scores
+blocks of documents against the requests that need them (:mod:`refinery.operators.topk`), keeping only the
+best k per block; newest-first search works on documents grouped by day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from refinery import schemas
 from refinery.functions.text import fixed6, tokens
+from refinery.functions.timeconv import utc_date
 from refinery.operators import topk
 from refinery.operators.topk import request_filter_mask
 from refinery.operators.latest import latest_per_key
@@ -24,6 +27,8 @@ from refinery.runtime import ship_with_tasks
 DOCUMENT_TYPE = "clinical_summary"
 SOURCE_TABLE = "gold_patient_risk_metrics"
 VECTOR_DIM = 32
+# Document time where the gold table has no observation times at all.
+NO_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # BM25 parameters (term-frequency saturation and length normalisation).
 BM25_K1, BM25_B = 1.2, 0.75
 
@@ -31,21 +36,30 @@ ship_with_tasks(__name__)
 
 
 def documents(risk_latest: DataFrame) -> DataFrame:
-    """One summary document per gold risk row, with a stable id ``note_<patient_id>``."""
+    """One summary document per gold risk row, with a stable id ``note_<patient_id>``.
+
+    Gold columns may be absent: the text then says ``unknown`` or ``N/A``, and the fields take fixed
+    defaults.  A NULL in a column that is there stays NULL in its field.
+    """
+    def gold(name: str, default: F.Column) -> F.Column:
+        return F.col(name) if name in risk_latest.columns else default
+
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     content = F.concat(
-        F.lit("Patient "), F.coalesce(F.col("patient_id"), F.lit("unknown")),
-        F.lit(": Risk level "), F.coalesce(F.col("risk_stratification"), F.lit("unknown")),
-        F.lit(". Average observation value: "), fixed6(F.col("avg_observation_value")),
-        F.lit(". Age: "), fixed6(F.col("age")),
-        F.lit(", Gender: "), F.coalesce(F.col("gender"), F.lit("N/A")),
+        F.lit("Patient "), F.coalesce(gold("patient_id", no_text), F.lit("unknown")),
+        F.lit(": Risk level "), F.coalesce(gold("risk_stratification", no_text), F.lit("unknown")),
+        F.lit(". Average observation value: "), fixed6(gold("avg_observation_value", no_number)),
+        F.lit(". Age: "), fixed6(gold("age", no_number)),
+        F.lit(", Gender: "), F.coalesce(gold("gender", no_text), F.lit("N/A")),
     )
+    patient_id = gold("patient_id", F.lit(""))
     return risk_latest.select(
-        F.concat(F.lit("note_"), F.col("patient_id")).alias("id"),
+        F.concat(F.lit("note_"), patient_id).alias("id"),
         content.alias("content"),
-        "patient_id",
+        patient_id.alias("patient_id"),
         F.lit(DOCUMENT_TYPE).alias("document_type"),
-        F.col("risk_stratification").alias("clinical_category"),
-        F.col("last_observation_time").alias("timestamp"),
+        gold("risk_stratification", F.lit("unknown")).alias("clinical_category"),
+        gold("last_observation_time", F.lit(NO_TIME)).alias("timestamp"),
         F.lit(SOURCE_TABLE).alias("source_table"),
     )
 
@@ -98,28 +112,27 @@ def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) ->
     stats = posting.groupBy("id").agg(F.first("doc_length").alias("dl")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
     ).first()
-    df_ = posting.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # Request terms are few next to the postings: broadcast them (measured) so the postings of a common
-    # term are never gathered on one task.
+    n_docs, avgdl = F.lit(float(stats["n_docs"] or 0)), F.lit(float(stats["avgdl"] or 1.0))
+    asked = requests.select("request_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
+    # Only postings of terms that someone asks for take part; the request side is small next to them and
+    # is broadcast (measured), so the postings of a common term are never gathered on one task.
+    wanted = posting.join(broadcast_if_small(asked.select("term").distinct()), "term", "left_semi")
+    df_ = wanted.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     terms = broadcast_if_small(
-        requests.select("request_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
+        asked.join(df_, "term")
+        .withColumn("_idf", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)))
+        .join(_request_filters(requests), "request_id")
     )
-    n_docs, avgdl = F.lit(float(stats["n_docs"] or 0)), F.lit(float(stats["avgdl"] or 1.0))
-    idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_length") / avgdl)
     part = F.col("_idf") * F.col("tf") * (BM25_K1 + 1) / norm
-    scored = (
-        terms.join(posting, "term")
-        .join(df_, "term")
-        .withColumn("_idf", idf)
-        .groupBy("request_id", "id")
-        .agg(F.sum(part).alias("score"))
-    )
-    doc_fields = docs.select("id", "clinical_category", "patient_id", "timestamp")
+    # Each posting meets its document's filter fields first, so a document that a request filters out is
+    # dropped in the join with the terms and never scored.
     cands = (
-        scored.join(doc_fields, "id")
-        .join(_request_filters(requests), "request_id")
+        wanted.join(docs.select("id", "clinical_category", "patient_id", "timestamp"), "id")
+        .join(terms, "term")
         .filter(_passes_filters())
+        .groupBy("request_id", "id")
+        .agg(F.sum(part).alias("score"), F.first("k").alias("k"))
     )
     max_k = requests.agg(F.max(topk.effective_k())).first()[0] or 0
     return _rank(cands, F.round("score", 6).desc(), int(max_k))
@@ -165,19 +178,54 @@ def _grid(spark_docs: DataFrame, reqs: DataFrame, max_cells: int = 20_000_000) -
     return topk.assign_grid(spark_docs, reqs, db, rb)
 
 
-def _newest_first(doc_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> np.ndarray:
-    mask = request_filter_mask(doc_pdf, req_pdf)
-    ts = doc_pdf["ts_micros"].to_numpy(dtype="float64")
-    score = np.where(np.isnan(ts), -np.inf, ts)
-    return np.where(mask, np.broadcast_to(score, mask.shape), np.nan)
+def filter_sort(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per request, the newest k documents passing its filters (NULL times last, then id).
 
-
-def filter_sort(requests: DataFrame, docs: DataFrame, max_cells: int = 20_000_000) -> DataFrame:
-    """Per request, the newest k documents passing its filters (NULL times last, then id)."""
-    d, r = _grid(_doc_block_fields(docs), _request_block_fields(requests).drop("query_vector"), max_cells)
-    ranked = topk.blocked_topk(d, r, _newest_first, digits=None)
-    times = docs.select("id", "timestamp")
-    return ranked.join(times, "id").select("request_id", "rank", "id", "timestamp")
+    Documents are grouped by category and UTC day.  A day that lies wholly inside a request's bounds can
+    only contribute its newest few documents, so those are ranked once for all requests; every document is
+    looked at only on the days that a bound cuts, and for requests that name a patient.  Of the whole days
+    a request needs just the newest ones that together hold k documents.
+    """
+    reqs = _request_filters(requests).filter("k > 0")
+    max_k = int(reqs.agg(F.max("k")).first()[0] or 0)
+    fields = docs.select("id", "clinical_category", "patient_id", "timestamp")
+    by_patient = fields.join(reqs.withColumnRenamed("filter_patient_id", "patient_id"), "patient_id").withColumn(
+        "filter_patient_id", F.col("patient_id")).filter(_passes_filters())
+
+    # Each document counts for its own category and for requests without one.
+    day = utc_date("timestamp")
+    groups = F.array(F.struct(F.lit(True).alias("any"), F.lit("").alias("category")),
+                     F.struct(F.lit(False).alias("any"), F.col("clinical_category").alias("category")))
+    filed = fields.withColumn("g", F.explode(groups)).select("*", "g.*", day.alias("day")).drop("g")
+    newest = [F.col("timestamp").desc_nulls_last(), F.col("id").asc()]
+    per_day = Window.partitionBy("any", "category", "day").orderBy(*newest)
+    heads = filed.withColumn("_n", F.row_number().over(per_day)).filter(F.col("_n") <= max_k).drop("_n")
+    sizes = filed.groupBy("any", "category", "day").agg(F.count(F.lit(1)).alias("_size"))
+
+    rest = reqs.filter("filter_patient_id is null").withColumns({
+        "any": F.col("filter_category").isNull(), "category": F.coalesce("filter_category", F.lit("")),
+        "_from": utc_date("time_from"), "_to": utc_date("time_to")})
+    cut = rest.withColumn("day", F.explode(F.array_compact(F.array_distinct(F.array("_from", "_to")))))
+    on_cut_days = filed.join(cut, ["any", "category", "day"]).filter(_passes_filters())
+
+    unbounded = F.col("_from").isNull() & F.col("_to").isNull()
+    inside = (F.col("_from").isNull() | (F.col("day") > F.col("_from"))) & (
+        F.col("_to").isNull() | (F.col("day") < F.col("_to")))
+    newer = Window.partitionBy("request_id").orderBy(F.col("day").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = (
+        rest.join(broadcast_if_small(sizes), ["any", "category"])  # one row per category and calendar day
+        .filter(F.when(F.col("day").isNull(), unbounded).otherwise(inside))
+        .withColumn("_newer", F.coalesce(F.sum("_size").over(newer), F.lit(0))).filter("_newer < k")
+    )
+    same_day = (heads["any"] == whole["any"]) & (heads["category"] == whole["category"]) & heads["day"].eqNullSafe(whole["day"])
+    on_whole_days = heads.join(whole.select("request_id", "k", "any", "category", "day"), same_day)
+
+    cols = ["request_id", "k", "id", "timestamp"]
+    cands = by_patient.select(*cols).unionByName(on_cut_days.select(*cols)).unionByName(on_whole_days.select(*cols))
+    ranked = cands.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*newest)))
+    return ranked.filter((F.col("rank") <= max_k) & (F.col("rank") <= F.col("k"))).select(
+        "request_id", F.col("rank").cast("int").alias("rank"), "id", "timestamp")
 
 
 def valid_vector(v) -> F.Column:

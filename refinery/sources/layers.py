@@ -47,7 +47,10 @@ def register_table(spark, name: str, path: str, comment: str | None = None,
                    properties: dict[str, str] | None = None) -> None:
     """Register a written table in the session catalog as an external Parquet table at ``path``,
     replacing an earlier registration of the same name (its files are untouched), with an optional
-    comment and table properties such as a quality tier."""
+    comment and table properties such as a quality tier.  A managed table of that name is left alone, as
+    dropping it would remove its files."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; register under another name")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
     if comment:

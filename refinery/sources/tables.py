@@ -56,3 +56,13 @@ def note_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Queries against the note index."""
     return _read(spark, folder, "search_requests", schemas.SEARCH_REQUESTS)
+
+
+def provider_entitlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which care provider may see which patient."""
+    return _read(spark, folder, "provider_entitlements", "provider string, patient_id string")
+
+
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients who asked for their data to be erased, as written on the request."""
+    return _read(spark, folder, "erasure_requests", "patient_id string, requested_at timestamp")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refinery import schemas
 from refinery.operators import audit
-from refinery.plans import clinical, market, search
+from refinery.plans import clinical, market, market_jobs, search
 
 UTC = dt.timezone.utc
 LOAD1 = dt.datetime(2024, 1, 30, 22, 0, tzinfo=UTC)
@@ -368,3 +368,77 @@ def test_resample_against_pandas(spark, data_root, interval):
         g = got[(sym, bucket)]
         assert (g["open_price"], g["high_price"], g["low_price"], g["close_price"], g["volume"], g["minutes"]) == (
             row["open"], row["high"], row["low"], row["close"], row["volume"], row["minutes"])
+
+
+def _values(df):
+    return {tuple(r) for r in df.drop("silver_timestamp", "transformed_timestamp").collect()}
+
+
+def test_a_month_whose_last_bar_goes_leaves_silver(spark, scratch):
+    fetches = spark.createDataFrame([bar(1, "AAA", 23, 10.0, 12.0, 9.0, 11.0, 100),
+                                     bar(2, "AAA", 23, 10.0, 12.0, 9.0, 11.0, -1)], schemas.BRONZE_BARS)
+    staged = market.stage_bars(fetches)
+    old = market_jobs.merge_into_silver(staged.filter("volume = 100"), f"{scratch}/silver", first=True)
+    assert old.count() == 1
+    merged = market_jobs.merge_into_silver(staged.filter("volume = -1"), f"{scratch}/silver")
+    assert _values(merged) == _values(market.silver_bars(staged)) == set()
+
+
+def test_a_file_that_starts_failing_is_no_longer_promoted(spark, scratch):
+    fetches = spark.createDataFrame(BARS, schemas.BRONZE_BARS)
+    files = fetches.select(F.col("source_file").alias("file_name")).distinct()
+    every = files.withColumn("all_checks_passed", F.lit(True))
+    assert market_jobs.promote_passed_files(fetches, every, f"{scratch}/bars").count() == len(BARS)
+    fewer = files.withColumn("all_checks_passed", ~F.col("file_name").contains("BBB"))
+    left = market_jobs.promote_passed_files(fetches, fewer, f"{scratch}/bars")
+    assert left.count() == 7 and left.filter("symbol = 'BBB'").count() == 0
+
+
+def test_validated_refresh_leaves_failed_files_out(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    got = market_jobs.validated_refresh(spark, folder, workspace=scratch).drop("last_updated")
+    promoted = market.stage_bars(market_jobs.bronze_promotion(spark, folder))
+    want = market.symbol_summary(market.silver_bars(promoted)).drop("last_updated")
+    assert 0 < got.count() == want.count() and got.exceptAll(want).count() == 0
+    untested = market_jobs.market_refresh(spark, folder, run_tests=False)
+    assert untested.filter("item in ('ok', 'stale_symbols')").count() == 0
+
+
+def test_encounters_take_the_first_arrival(spark):
+    def encounter(i, end, **more):
+        # Made-up stay for the test.
+        return message(i, "Encounter", "E1", "2024-01-10T08:00:00Z", {
+            "subject": {"reference": "Patient/P1"}, "class": "inpatient", "status": "finished",
+            "period": {"start": "2024-01-10T08:00:00Z", "end": end}, **more})
+
+    rows = [encounter(2, "2024-01-11T08:00:00Z"), encounter(1, "2024-01-10T09:30:00Z"),
+            message(3, "Encounter", "E2", "2024-01-10T08:00:00Z", {})]
+    got = clinical.encounter_records(clinical.decode_messages(spark.createDataFrame(rows, schemas.HUB_MESSAGES)))
+    by_id = {r["encounter_id"]: r for r in got.collect()}
+    assert by_id["E1"]["length_hours"] == 1.5 and by_id["E1"]["patient_id"] == "P1"
+    assert by_id["E1"]["care_class"] == "inpatient" and set(by_id["E2"][1:]) == {None}
+
+
+def test_documents_without_optional_gold_columns(spark):
+    doc = search.documents(spark.createDataFrame([("P1", 45.0)], "patient_id string, age double")).first()
+    assert doc["content"] == "Patient P1: Risk level unknown. Average observation value: N/A. Age: 45.000000, Gender: N/A"
+    assert (doc["id"], doc["clinical_category"]) == ("note_P1", "unknown")
+
+
+def test_keyword_scores_by_hand(spark):
+    docs = spark.createDataFrame([("a", "low", "P1", None, "red red blue"), ("b", "low", "P2", None, "blue"),
+                                  ("c", "high", "P3", None, "red")],
+                                 "id string, clinical_category string, patient_id string, timestamp timestamp, content string")
+    requests = spark.createDataFrame(
+        [(1, "Red?", None, None, None, None, None), (2, "red", "high", None, None, None, 5), (3, "red", None, None, None, None, 0)],
+        "request_id long, query_text string, filter_category string, filter_patient_id string, time_from timestamp, "
+        "time_to timestamp, k int")
+    got = {(r["request_id"], r["rank"]): (r["id"], round(r["score"], 6))
+           for r in search.keyword_search(requests, docs, search.postings(docs)).collect()}
+    # Three documents of mean length 5/3, two of them with "red": idf = ln(1 + 1.5 / 2.5) = 0.470004.
+    one = 0.470004 * 1 * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 1 / (5 / 3)))
+    two = 0.470004 * 2 * 2.2 / (2 + 1.2 * (0.25 + 0.75 * 3 / (5 / 3)))
+    ranked = sorted([("c", one), ("a", two)], key=lambda r: -r[1])
+    want = {(1, 1): ranked[0], (1, 2): ranked[1], (2, 1): ("c", one)}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-5 for k, v in want.items())

@@ -16,7 +16,8 @@ def events(spark, data_root):
 
 def test_role_views(spark, events):
     latest = clinical.latest_patients(clinical.patient_records(events))
-    ent = clinical_ops.provider_entitlements(events)
+    ent = events.filter("resourceType = 'Patient' and hub_partition = 0").select(
+        F.lit("provider_0").alias("provider"), F.col("resourceId").alias("patient_id"))
     admin = clinical_ops.masked_view(latest, "admin")
     clinician = clinical_ops.masked_view(latest, "clinician", ent, "provider_0")
     analyst = clinical_ops.masked_view(latest, "analyst")
@@ -42,6 +43,8 @@ def test_change_feed_sends_only_changes(spark, events, scratch):
                               .otherwise(F.col("age")))
     third = clinical_ops.sync_risk_changes(spark, changed, root, 3).collect()
     assert [(r["change"], r["age"]) for r in third] == [("update", -5.0)]
+    gone = clinical_ops.sync_risk_changes(spark, changed.filter("age is null or age <> -5"), root, 4).collect()
+    assert [(r["change"], r["age"]) for r in gone] == [("delete", -5.0)]
 
 
 def test_embeddings_are_unit_vectors_one_per_document(spark, data_root):
@@ -68,3 +71,44 @@ def test_index_upsert_replaces_changed_documents(spark, data_root, scratch):
     want = search.postings(second)
     assert sorted(map(tuple, post.select("term", "id", "tf", "doc_length").collect())) == sorted(
         map(tuple, want.collect()))
+
+
+def test_erased_patients_are_in_no_table(spark, data_root, scratch):
+    ids = ["P9990000001", "P0000000000X"]  # the second is made up and matches nothing
+    report, paths = clinical_ops.build_and_erase(spark, f"{data_root}/sf0.01", ids)
+    removed = {r["table_name"]: r["rows_removed"] for r in report.collect()}
+    assert removed["silver_observations"] > 0 and removed["bronze_clinical_events"] > 0
+    for name in ("silver_patient_data", "silver_observations", "gold_patient_risk_metrics", "clinical_documents"):
+        assert spark.read.parquet(paths[name]).filter(F.col("patient_id").isin(ids)).count() == 0
+    for part in ("documents", "postings"):
+        index = spark.read.parquet(f"{paths['document_index']}/{part}")
+        assert index.count() > 0 and index.filter(F.col("id").isin([f"note_{i}" for i in ids])).count() == 0
+    again = clinical_ops.erase_patients(spark, paths, ids, scratch)
+    assert all(r["rows_removed"] == 0 and r["rows_remaining"] > 0 for r in again.collect())
+
+
+def test_clinical_tables_are_found_by_name(spark, data_root):
+    rows = clinical_ops.table_catalog(spark, f"{data_root}/sf0.001").collect()
+    assert [r["quality"] for r in rows] == ["bronze", "silver", "silver", "gold"]
+    again = clinical_ops.table_catalog(spark, f"{data_root}/sf0.001").collect()
+    assert rows == again and all(r["comment"] and r["row_count"] > 0 for r in rows)
+
+
+def test_erasure_residue_matches_whole_ids(spark, scratch):
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+
+    # Made-up requests and records.
+    table("erasure_requests", [(" p1 ", None), ("P1", None), ("P2\t", None), ("  ", None)],
+          "patient_id string, requested_at timestamp")
+    bodies = [b'{"id": "P1", "ref": "Patient/p1"}', b"\xffP1\xfe", b"P11 xP1", b"", b"P2"]
+    table("hub_messages", [(i, 0, None, bytearray(b)) for i, b in enumerate(bodies)],
+          "seq_no long, hub_partition int, enqueued_at timestamp, body binary")
+    table("note_vectors", [("P1",), ("P1",), (None,)], "patient_id string")
+    table("search_requests", [(1, "about p2, please", "P1"), (2, None, None)],
+          "request_id long, query_text string, filter_patient_id string")
+    table("provider_entitlements", [("D1", "P3")], "provider string, patient_id string")
+    got = {(r["patient_id"], r["table_name"]): r["records"] for r in clinical_ops.erasure_residue(spark, scratch).collect()}
+    named = {("P1", "hub_messages"): 2, ("P2", "hub_messages"): 1, ("P1", "note_vectors"): 2,
+             ("P1", "search_requests"): 1, ("P2", "search_requests"): 1}
+    assert len(got) == 8 and {k: v for k, v in got.items() if v} == named

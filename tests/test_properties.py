@@ -86,13 +86,13 @@ def test_silver_upsert_is_a_full_rebuild_and_idempotent(spark, data_root, scratc
     folder = f"{data_root}/sf0.01"
     staged = market_jobs.staged_bars(spark, folder)
     full = {tuple(r) for r in market.silver_bars(staged).drop("silver_timestamp", "transformed_timestamp").collect()}
-    state, silver = table_path(scratch, "state"), table_path(scratch, "silver")
+    silver = table_path(scratch, "silver")
     times = sorted(r[0] for r in staged.select("ingestion_timestamp").distinct().collect())
     cut = times[len(times) // 3]
     ts = F.col("ingestion_timestamp")
-    market_jobs.merge_into_silver(staged.filter(ts <= F.lit(cut)), state, silver, first=True)
-    market_jobs.merge_into_silver(staged.filter(ts > F.lit(cut)), state, silver)
-    out = market_jobs.merge_into_silver(staged.filter(ts > F.lit(cut)), state, silver)  # again: no change
+    market_jobs.merge_into_silver(staged.filter(ts <= F.lit(cut)), silver, first=True)
+    market_jobs.merge_into_silver(staged.filter(ts > F.lit(cut)), silver)
+    out = market_jobs.merge_into_silver(staged.filter(ts > F.lit(cut)), silver)  # again: no change
     got = [tuple(r) for r in out.drop("silver_timestamp", "transformed_timestamp").collect()]
     assert len(got) == len(set(got)) and set(got) == full
 

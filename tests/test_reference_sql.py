@@ -123,4 +123,3 @@ def test_small_scoring_blocks_match_reference_sql(spark, sf001, scratch):
     docs = cj.documents_table(spark, sf001, workspace=scratch)
     reqs, vecs = tables.search_requests(spark, sf001), tables.note_vectors(spark, sf001)
     compare.assert_same(search.vector_search(reqs, docs, vecs, max_cells=500), cs.VECTOR_SEARCH_SQL, sf001)
-    compare.assert_same(search.filter_sort(reqs, docs, max_cells=500), cs.DOCUMENT_FILTER_SORT_SQL, sf001)

@@ -125,3 +125,21 @@ def test_kafka_records_map_to_hub_messages(spark, sf001):
     mapped = sc.from_kafka(kafka)
     assert mapped.schema == schemas.HUB_MESSAGES
     compare.assert_same(clinical.decode_messages(mapped), cs.CLINICAL_MESSAGE_DECODE_SQL, sf001)
+
+
+def test_hourly_windows_wait_for_every_hub_partition(spark, sf001, scratch):
+    """One drop per hub partition appends the same final windows as a single batch."""
+    msgs = tables.hub_messages(spark, sf001)
+    partitions = sorted(r[0] for r in msgs.select("hub_partition").distinct().collect())
+
+    def final(name, drops):
+        source, out, ckpt = (table_path(scratch, f"{name}-{n}") for n in ("source", "hourly", "ckpt"))
+        for rows in drops:
+            rows.coalesce(1).write.mode("append").parquet(source)
+            sc.hourly_vitals_stream(sc.message_stream(spark, source), out, ckpt, hub_partitions=partitions
+                                    ).awaitTermination()
+        keys = sc.read_hourly_vitals(spark, out, final_only=True).select("patient_id", "code", "window_start", "observations")
+        return {tuple(r) for r in keys.collect()}
+
+    whole = final("one", [msgs])
+    assert whole and whole == final("each", [msgs.filter(F.col("hub_partition") == p) for p in partitions])
