@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,11 @@ def risk_table(spark: SparkSession, folder: str, as_of=None, workspace: str | No
 
 def latest_risk(spark: SparkSession, folder: str, as_of=None, workspace: str | None = None) -> DataFrame:
     """The gold risk row of each patient's latest event (over the bronze table)."""
-    events = bronze_table(spark, folder, workspace)
+    return risk_of(bronze_table(spark, folder, workspace), as_of)
+
+
+def risk_of(events: DataFrame, as_of=None) -> DataFrame:
+    """The gold risk row of each patient's latest event among ``events``."""
     latest = clinical.latest_patients(clinical.patient_records(events, as_of))
     return clinical.patient_risk(latest, clinical.observation_stats(clinical.observation_records(events)))
 
@@ -157,7 +162,8 @@ def vector_search_approx(spark: SparkSession, folder: str, workspace: str | None
 def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | None = None,
                  sender=None, batch_size: int = 1000) -> tuple[str, DataFrame]:
     """Upsert documents into the index kept under ``index_root`` and rebuild the postings of changed
-    documents.  Each upsert writes a new version folder (never the one being read) and returns it.
+    documents.  Each upsert writes a new version folder (never the one being read) and returns it; the ids
+    it added or replaced are in the version's ``changes``.
     With ``sender``, the new documents are also sent to an outside search service from the executors,
     at most ``batch_size`` per request."""
     import uuid
@@ -167,6 +173,7 @@ def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | N
     merged = search.upsert_documents(existing, new_docs)
     version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
     docs = write_table(merged, f"{index_root}/{version}/documents")
+    write_table(search.changed_documents(existing, new_docs), f"{index_root}/{version}/changes")
     if existing is None:
         post = search.postings(docs)
     else:
@@ -193,6 +200,29 @@ def document_index_upsert(spark: SparkSession, folder: str, workspace: str | Non
     return out
 
 
+# Arrival times up to which the first versions of the audited index hold messages; the last version holds all.
+VERSION_CUTOFFS = tuple(_dt.datetime(*month, 1, tzinfo=_dt.timezone.utc) for month in ((2023, 12), (2024, 1), (2024, 2)))
+
+
+def index_versions(spark: SparkSession, folder: str, cutoffs: Sequence[_dt.datetime] = VERSION_CUTOFFS, as_of=None,
+                   workspace: str | None = None) -> DataFrame:
+    """Index the documents as they stood at each cutoff and as they stand now, and list per version its number
+    of documents and the ids added or replaced.  A version without changes has one row with a NULL id."""
+    ws = _ws(spark, workspace, "search")
+    events = bronze_table(spark, folder, ws)
+    root, version, parts = table_path(ws, "document_index"), None, []
+    for number, cutoff in enumerate([*cutoffs, None], 1):
+        known = events if cutoff is None else events.filter(F.col("enqueued_at") < F.lit(cutoff))
+        docs = write_table(search.documents(risk_of(known, as_of)), table_path(ws, f"documents_{number}"))
+        version, indexed = index_upsert(docs, root, version)
+        changes = spark.read.parquet(f"{root}/{version}/changes")
+        if changes.isEmpty():
+            changes = spark.createDataFrame([(None, None)], "id string, change string")
+        parts.append(changes.select(F.lit(number).cast("bigint").alias("version"),
+                                    F.lit(indexed.count()).cast("bigint").alias("documents"), "id", "change"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- stream monitoring and clinical analytics -----------------------------------------------------
 
 

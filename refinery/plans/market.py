@@ -30,11 +30,11 @@ def run_clock() -> Column:
     return F.current_timestamp()
 
 
-def stage_bars(bronze: DataFrame, market_tz: str = MARKET_TZ, stamp: Column | None = None) -> DataFrame:
+def stage_bars(bronze: DataFrame, market_tz: str = MARKET_TZ, stamp: Column | None = None, keep=()) -> DataFrame:
     """Staged bars: standard names and types, defaults for dividends and splits, range and return.
 
     NaN prices count as missing.  Rows missing a critical field are dropped; no business rule is applied
-    here, so zero opens, negative volumes and inverted ranges stay.
+    here, so zero opens, negative volumes and inverted ranges stay.  ``keep`` carries extra columns along.
     """
     stamp = run_clock() if stamp is None else stamp
     o, h, lo, c = (fb.nan_to_null(x) for x in ("open", "high", "low", "close"))
@@ -53,6 +53,7 @@ def stage_bars(bronze: DataFrame, market_tz: str = MARKET_TZ, stamp: Column | No
         "data_source",
         "ingestion_timestamp",
         stamp.alias("transformed_timestamp"),
+        *keep,
     )
     return staged.dropna(subset=CRITICAL_STAGED)
 

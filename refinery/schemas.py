@@ -33,6 +33,12 @@ BAR_FILES = _schema(
     ("columns", T.ArrayType(_schema(("name", S), ("type", S)))),
 )
 
+PROVIDER_RESPONSES = _schema(
+    ("symbol", S), ("requested_at", TS), ("period", S), ("interval", S), ("status", I), ("error", S),
+    ("bars", T.ArrayType(_schema(
+        ("date", TS), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", L), ("dividends", D),
+        ("stock_splits", D)))),
+)
 WATCHLIST = _schema(("symbol", S), ("exchange", S), ("currency", S), ("added_at", TS), ("active", B))
 
 STAGED_BARS = _schema(
@@ -78,6 +84,10 @@ OBSERVATION_COLUMNS = ["observation_id", "patient_id", "code", "value", "timesta
 RISK_COLUMNS = [
     "patient_id", "age", "gender", "avg_observation_value", "last_observation_time", "risk_stratification",
 ]
+READMISSION_FEATURES = _schema(
+    ("encounter_id", S), ("patient_id", S), ("discharged_at", TS), ("length_hours", D), ("gender", S), ("age", D),
+    ("prior_stays", L), ("observations", L), ("readmitted_30d", B),
+)
 
 # --- search -------------------------------------------------------------------------------------
 

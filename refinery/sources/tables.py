@@ -58,6 +58,11 @@ def search_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "search_requests", schemas.SEARCH_REQUESTS)
 
 
+def provider_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """What the price provider answered to each request."""
+    return _read(spark, folder, "provider_responses", schemas.PROVIDER_RESPONSES)
+
+
 def provider_entitlements(spark: SparkSession, folder: str) -> DataFrame:
     """Which care provider may see which patient."""
     return _read(spark, folder, "provider_entitlements", "provider string, patient_id string")

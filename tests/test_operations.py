@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from refinery import schemas
 from refinery.plans import clinical, clinical_jobs, clinical_ops, search
 from refinery.runtime import table_path
 from refinery.sources import tables
@@ -112,3 +113,26 @@ def test_erasure_residue_matches_whole_ids(spark, scratch):
     named = {("P1", "hub_messages"): 2, ("P2", "hub_messages"): 1, ("P1", "note_vectors"): 2,
              ("P1", "search_requests"): 1, ("P2", "search_requests"): 1}
     assert len(got) == 8 and {k: v for k, v in got.items() if v} == named
+
+
+def test_index_versions_add_up(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    rows = clinical_jobs.index_versions(spark, folder, workspace=scratch).collect()
+    versions = {r["version"]: r["documents"] for r in rows}
+    assert sorted(versions) == [1, 2, 3, 4]
+    before = 0
+    for v in sorted(versions):
+        added = sum(r["change"] == "added" for r in rows if r["version"] == v)
+        assert versions[v] == before + added
+        before = versions[v]
+    assert before == clinical_jobs.document_frame(spark, folder).count()
+
+
+def test_only_changed_documents_are_listed(spark):
+    def docs(**content):  # made-up documents
+        return spark.createDataFrame([(i, c, i, None, None, None, None) for i, c in content.items()], schemas.DOCUMENTS)
+
+    old = docs(a="x", b=None, c="y", gone="z")
+    got = search.changed_documents(old, docs(a="x", b=None, c="new", d="w")).collect()
+    assert {(r["id"], r["change"]) for r in got} == {("c", "replaced"), ("d", "added")}
+    assert {r["change"] for r in search.changed_documents(None, old).collect()} == {"added"}

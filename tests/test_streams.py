@@ -143,3 +143,19 @@ def test_hourly_windows_wait_for_every_hub_partition(spark, sf001, scratch):
 
     whole = final("one", [msgs])
     assert whole and whole == final("each", [msgs.filter(F.col("hub_partition") == p) for p in partitions])
+
+
+def test_alerts_reach_entitled_providers_once(spark, sf001, scratch):
+    source, out, ckpt = (table_path(scratch, n) for n in ("source", "alerts", "ckpt"))
+    entitlements = tables.provider_entitlements(spark, sf001)
+    for mode in ("overwrite", "append"):  # the second drop delivers every message again
+        tables.hub_messages(spark, sf001).coalesce(2).write.mode(mode).parquet(source)
+        sc.alert_stream(sc.message_stream(spark, source, max_files_per_trigger=1), out, ckpt,
+                        entitlements=entitlements).awaitTermination()
+    allowed = {(r["provider"], r["patient_id"]) for r in entitlements.collect() if r["patient_id"] is not None}
+    want = set()
+    for alert in sc.read_alerts(spark, out).collect():
+        providers = {p for p, patient in allowed if patient == alert["patient_id"]}
+        want |= {(alert["observation_id"], p) for p in providers or {None}}
+    got = [(r["observation_id"], r["provider"]) for r in spark.read.parquet(sc.notifications_path(out)).collect()]
+    assert len(got) == len(want) and set(got) == want and any(p is None for _, p in got)
