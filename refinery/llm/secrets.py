@@ -20,8 +20,6 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 # Words that name a secret when they stand before it, and words that secrets don't contain.
 NAMES = r"(?i)(pass(word|wd|phrase)?|secret|token|api.?key|access.?key|private.?key|auth|credential)"
 COMMON = r"(?i)(test|example|sample|image|file|data|user|order|invoice|version|release|build|page|index|report|photo|document|number|january|february|march|april|june|july|august|september|october|november|december)"
-# The labelled findings that the forest is trained on, at most.
-SAMPLE = 5000
 FEATURES = ["length", "changes", "symbols", "digits", "upper", "hex", "covered", "path", "named", "assigned"]
 REDACTED = "[secret]"
 
@@ -58,13 +56,18 @@ def sure_labels(found: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """A forest fitted on at most ``SAMPLE`` findings with a ``label`` (1: secret), or None unless both kinds occur."""
-    rows = labelled.filter("label is not null").select("label", *FEATURES)
-    chosen = [rows.filter(F.col("label") == kind).orderBy(F.xxhash64(*FEATURES)).limit(SAMPLE // 2) for kind in (0.0, 1.0)]
-    if any(part.isEmpty() for part in chosen):
+    """A forest fitted on all findings with a ``label`` (1: secret), or None unless both kinds occur.
+
+    Findings with equal features are one row that weighs as many as they are, and every tree sees all rows, so that
+    frequent findings don't hide rare ones and the verdicts don't depend on how often the whole table is repeated."""
+    spark = labelled.sparkSession
+    folder = new_workspace(spark, "labelled-findings")
+    labelled.filter("label is not null").groupBy("label", *FEATURES).agg(F.count("*").cast("double").alias("weight")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    if rows.select("label").distinct().count() < 2:
         return None
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(chosen[0].union(chosen[1]))
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11).fit(sample.coalesce(1))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, weightCol="weight", bootstrap=False).fit(rows)
 
 
 def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
