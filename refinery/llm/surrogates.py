@@ -114,20 +114,23 @@ def assigned(entities: DataFrame, key: bytes, folder: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``text`` with all entities replaced, and ``n_entities`` of every row.
 
-    The same key gives the same surrogates.  NULL and empty texts stay as they are, with no entities; ids are unique, and a row with a NULL id comes
-    back with its entities blanked.  Other columns are ignored; an empty table gives an empty result.
+    The same key gives the same surrogates.  NULL and empty texts stay as they are, with no entities; rows with NULL or
+    repeated ids are treated like others.  Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "surrogates")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Entities follow from the text alone, so the id and the text's hash find them again, whatever the ids are.
+    marked = plain.withColumn("hash", F.xxhash64("text"))
     kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()), F.lit("phone"))
     digits = F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("value", "[^0-9]", ""))
     entity = F.coalesce(digits, F.when(F.col("kind") == "email", F.lower("value")), F.col("value"))
-    (plain.select("id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("value"))
+    (marked.select("id", "hash", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("value"))
      .withColumn("kind", kind).withColumn("entity", entity).write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     names = assigned(found.select("kind", "entity").distinct(), key, folder)
-    known = found.join(names, ["kind", "entity"]).groupBy("id").agg(F.collect_list(F.struct("value", "surrogate", "kind")).alias("known"))
+    known = found.join(names, ["kind", "entity"]).groupBy(F.col("id").alias("of"), F.col("hash").alias("in")).agg(
+        F.collect_set(F.struct("value", "surrogate", "kind")).alias("known"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -142,7 +145,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
             yield pd.DataFrame({"id": f["id"], "text": texts, "n_entities": counts})
 
     kind = plain.schema["id"].dataType.simpleString()
-    return plain.join(known, "id", "left").mapInPandas(run, f"id {kind}, text string, n_entities long").withColumnRenamed("id", id_col)
+    whole = marked.join(known, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("in")), "left").select("id", "text", "known")
+    return whole.mapInPandas(run, f"id {kind}, text string, n_entities long").withColumnRenamed("id", id_col)
 
 
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,14 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert len({r.text for r in replace_entities(docs, b"key").collect()}) == 100
 
 
+def test_rows_without_or_with_repeated_ids(spark):
+    """The addresses are made up for the test."""
+    ids = [None, None, None, 1, 1, 1]
+    docs = spark.createDataFrame([(d, f"mail ann{i % 2}@mail5.example.com") for i, d in enumerate(ids)], "doc_id long, text string")
+    got = replace_entities(docs, b"key").collect()
+    assert len(got) == 6 and all(r.n_entities == 1 and "ann" not in r.text for r in got) and len({r.text for r in got}) == 2
+
+
 def test_odd_rows(spark, documents, table_folder):
     rows = {r.doc_id: r for r in document_surrogates(spark, table_folder(documents=documents)).collect()}
     assert len(rows) == documents.count()
