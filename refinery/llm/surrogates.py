@@ -2,7 +2,9 @@
 
 Detected entities (e-mail addresses, phone and card numbers, IP addresses, names after a title) get replacements drawn with a
 secret key.  Replacements keep the format: digits stay digits in the same places, card numbers pass their check sum,
-names keep their script, case and the gender their title tells.  An entity has one replacement throughout, however it is written.
+names keep their script, case and the gender their title tells.  An entity has one replacement throughout, however it is written:
+given names and surnames are entities of their own, and a name found after a title is also replaced where the same text has it,
+or a part of it, without one.
 Replacements that two entities share, or that are real entities of the data, are drawn again.
 """
 
@@ -30,6 +32,7 @@ PATTERNS = {
     "name": rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
+TITLE = rf"(?:({MALE}|{FEMALE})\.? )?"
 # Syllables and endings (male, female) for names by script.
 SYLLABLES = {
     "latin": ("ba be da do fa ga ka la le li lo ma mi na no ra re ro sa so ta te va vi", ("n", "a")),
@@ -69,12 +72,11 @@ def surrogate(kind: str, entity: str, attempt: int, key: bytes) -> str:
     if kind == "email":
         stem, _, ending = entity.rpartition(".")
         return "".join(chr(97 + draw(26)) if c.isalpha() else str(draw(10)) if c.isdigit() else c for c in stem) + "." + ending
-    title, *names = entity.split(" ")
-    script = "cyrillic" if "Ѐ" <= names[0][0] <= "ӿ" else "greek" if "Ͱ" <= names[0][0] <= "Ͽ" else "latin"
+    name, _, gender = entity.partition("|")
+    script = "cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "greek" if "Ͱ" <= name[0] <= "Ͽ" else "latin"
     syllables, endings = SYLLABLES[script]
-    parts, female = syllables.split(), title.rstrip(".") in FEMALE.split("|")
-    made = ["".join(parts[draw(len(parts))] for _ in range(3 + attempt)) + (endings[female] if i == 0 else "") for i in range(len(names))]
-    return " ".join([title, *(n.capitalize() for n in made)])
+    parts, female = syllables.split(), gender == "f" or not gender and name[-1] in "аяαάηή"
+    return ("".join(parts[draw(len(parts))] for _ in range(3 + attempt)) + endings[female]).capitalize()
 
 
 def written_like(value: str, replacement: str, kind: str) -> str:
@@ -85,6 +87,14 @@ def written_like(value: str, replacement: str, kind: str) -> str:
     return re.sub("[0-9]", lambda _: next(digits), value)
 
 
+def renamed(title: str | None, names: str, new: dict[str, str]) -> str:
+    """The names of one mention replaced part by part; ``new`` has surnames as they are and given names with ``|m`` or ``|f``."""
+    gender = "f" if title in FEMALE.split("|") else "m"
+    *given, last = names.split(" ")
+    given = [next(new[k] for k in (f"{n}|{gender}", f"{n}|m", f"{n}|f", n) if k in new) for n in given]
+    return " ".join([*given, next(new[k] for k in (last, f"{last}|{gender}", f"{last}|m", f"{last}|f") if k in new)])
+
+
 def assigned(entities: DataFrame, key: bytes, folder: str) -> DataFrame:
     """A surrogate for each distinct (kind, entity): no two alike, and none that is an entity itself."""
     spark = entities.sparkSession
@@ -103,7 +113,7 @@ def assigned(entities: DataFrame, key: bytes, folder: str) -> DataFrame:
         drawn = open_.mapInPandas(draw(attempt), "kind string, entity string, surrogate string")
         drawn.write.parquet(f"{folder}/drawn-{attempt}")
         drawn = spark.read.parquet(f"{folder}/drawn-{attempt}")
-        taken = entities.select("kind", F.col("entity").alias("surrogate")).union(done.select("kind", "surrogate"))
+        taken = entities.select("kind", F.regexp_replace("entity", "[|][mf]$", "").alias("surrogate")).union(done.select("kind", "surrogate"))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
         first.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "entity", "surrogate").write.parquet(f"{folder}/kept-{attempt}")
         kept = spark.read.parquet(f"{folder}/kept-{attempt}")
@@ -125,12 +135,17 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()), F.lit("phone"))
     digits = F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("value", "[^0-9]", ""))
     entity = F.coalesce(digits, F.when(F.col("kind") == "email", F.lower("value")), F.col("value"))
+    # A name's title tells the gender of the given names; the last part is the surname.
+    parts = F.split("value", " ")
+    gender = F.when(F.rtrim(parts[0], F.lit(".")).isin(FEMALE.split("|")), "|f").otherwise("|m")
+    names = F.transform(F.slice(parts, 2, F.size(parts)), lambda n, i: F.when(i < F.size(parts) - 2, F.concat(n, gender)).otherwise(n))
+    entities = F.when(F.col("kind") == "name", names).otherwise(F.array(entity))
     (marked.select("id", "hash", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("value"))
-     .withColumn("kind", kind).withColumn("entity", entity).write.parquet(f"{folder}/found"))
+     .withColumn("kind", kind).select("id", "hash", "value", "kind", F.explode(entities).alias("entity")).write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     names = assigned(found.select("kind", "entity").distinct(), key, folder)
     known = found.join(names, ["kind", "entity"]).groupBy(F.col("id").alias("of"), F.col("hash").alias("in")).agg(
-        F.collect_set(F.struct("value", "surrogate", "kind")).alias("known"))
+        F.collect_set(F.struct(F.when(F.col("kind") == "name", F.col("entity")).otherwise(F.col("value")).alias("value"), "surrogate", "kind")).alias("known"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -138,8 +153,13 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
             for text, known in zip(f["text"], f["known"]):
                 n = 0
                 if known is not None and text:
-                    new = {k["value"]: written_like(k["value"], k["surrogate"], k["kind"]) for k in known}
-                    text, n = re.subn("|".join(map(re.escape, sorted(new, key=len, reverse=True))), lambda m: new[m[0]], text)
+                    new = {k["value"]: written_like(k["value"], k["surrogate"], k["kind"]) for k in known if k["kind"] != "name"}
+                    names = {k["value"]: k["surrogate"] for k in known if k["kind"] == "name"}
+                    found = "|".join(map(re.escape, sorted(new, key=len, reverse=True)))
+                    if names:
+                        name = "(?:" + "|".join(sorted({v.partition("|")[0] for v in names}, key=len, reverse=True)) + r")(?!\w)"
+                        found = rf"{found}{'|' if found else ''}(?<!\w){TITLE}({name}(?: {name})*)"
+                    text, n = re.subn(found, lambda m: new[m[0]] if m[0] in new else m[0][:m.start(2) - m.start()] + renamed(m[1], m[2], names), text)
                 texts.append(text)
                 counts.append(n)
             yield pd.DataFrame({"id": f["id"], "text": texts, "n_entities": counts})

@@ -31,6 +31,20 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert len({r.text for r in replace_entities(docs, b"key").collect()}) == 100
 
 
+def test_a_name_has_one_surrogate_with_and_without_title(spark):
+    """The persons are made up for the test."""
+    texts = ["Mr John Lee came. Mr. Lee sat, Mr Lee ate; John Lee left, and Lee's hat (Leeds) stayed with John.", "Mrs Lee: hello",
+             "Mrs Andrea Berg and Mr Andrea Berg", "Lee side of the hill"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_entities(docs, b"key").collect()}
+    john, lee = got[0].text.split()[1:3]
+    assert john != "John" and lee != "Lee" and got[0].n_entities == 6
+    assert got[0].text == texts[0].replace("Leeds", "#").replace("John", john).replace("Lee", lee).replace("#", "Leeds")
+    assert got[1].text == f"Mrs {lee}: hello" and got[3].text == texts[3]
+    words = got[2].text.split()
+    assert words[1].endswith("a") and words[5].endswith("n") and words[2] == words[6]
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     """The addresses are made up for the test."""
     ids = [None, None, None, 1, 1, 1]
