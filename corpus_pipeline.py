@@ -1,4 +1,7 @@
-"""The training-corpus pipeline: from raw documents to sampled pieces, each stage written before the next."""
+"""The training-corpus pipeline: from raw documents to sampled pieces, each stage written before the next.
+
+Every row counts as a document of its own, also where ``doc_id`` is NULL or repeated.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +14,19 @@ from refinery.runtime import new_workspace
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; those without any letter, or alike to no one language, go."""
-    found = langid.identify(docs, langid.train(docs)).filter(f"lang_pred <> '{langid.UNKNOWN}' and score >= 0.4")
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = langid.identify(rows, langid.train(docs), id_col="row").filter(f"lang_pred <> '{langid.UNKNOWN}' and score >= 0.4")
+    return found.select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = neardup.near_duplicates(docs).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id."""
+    folder = new_workspace(spark, "near-copies")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    order = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("order"))
+    kept = neardup.near_duplicates(rows, id_col="_row").join(order, "_row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

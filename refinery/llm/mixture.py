@@ -119,15 +119,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``: each text holds the spans drawn from
     it, in order and repeated as often as drawn, and documents that no slot takes are gone.  ``n_chars`` follows
-    the text.  ``doc_id`` must be unique; ``options`` go to :func:`mix_sources`."""
-    spans, rows = mix_sources(docs, **options)
+    the text.  ``options`` go to :func:`mix_sources`."""
+    # Rows with one key are equal in all columns, so it doesn't matter which of them gets which spans.
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
+    spans, rows = mix_sources(keyed, id_col="_key", **options)
     taken = (spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
-             .join(rows, "row").select("doc_id", "_spans"))
+             .join(rows, "row").groupBy("_key").agg(F.sort_array(F.collect_list("_spans")).alias("_taken")))
     units = F.regexp_extract_all(F.concat(F.regexp_replace("text", f"^[{BLANK}]+", ""), F.lit("\n")), F.lit(f"[^{BLANK}]+[{BLANK}]+"), F.lit(0))
     part = F.transform("_spans", lambda s: F.array_join(F.slice("_units", s["first_word"].cast("int") + 1, s["words"].cast("int")), ""))
     # With two uses of the units, Spark keeps them in a column instead of finding them anew for each span.
     text = F.when(F.size("_units") > 0, F.rtrim(F.array_join(part, "")))
-    mixed = docs.join(taken, "doc_id").withColumn("_units", units).withColumn("text", text)
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    mixed = (keyed.join(taken, "_key").withColumn("_copy", copy).filter(F.col("_copy") <= F.size("_taken"))
+             .withColumn("_spans", F.element_at("_taken", F.col("_copy"))).withColumn("_units", units).withColumn("text", text))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -97,12 +97,14 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
 
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced, and ``n_chars`` to match; ``doc_id`` must be unique."""
-    secrets = scan(docs, labelled).filter("is_secret").groupBy("doc_id").agg(F.collect_list("value").alias("_values"))
+    """``docs`` with each secret in ``text`` replaced, and ``n_chars`` to match."""
+    # Findings follow from the text alone, so the id and the text's hash find them again, whatever the ids are.
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    secrets = scan(keyed, labelled, id_col="_key").filter("is_secret").groupBy("_key").agg(F.collect_set("value").alias("_values"))
     longest = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
     clean = F.aggregate(longest, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
     changed = F.col("_values").isNotNull()
-    return (docs.join(secrets, "doc_id", "left").withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
+    return (keyed.join(secrets, "_key", "left").withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns))
 
 
