@@ -67,7 +67,10 @@ def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
     if rows.select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, weightCol="weight", bootstrap=False).fit(rows)
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, weightCol="weight", bootstrap=False).fit(rows)
+    # A freshly fitted forest keeps its training summary, and with it the session, which can't be sent to tasks.
+    forest.save(f"{folder}/forest")
+    return RandomForestClassificationModel.load(f"{folder}/forest")
 
 
 def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
