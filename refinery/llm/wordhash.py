@@ -92,12 +92,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[off[0]:off[-1]], off - off[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in row order, and the ``n + 1`` bounds of each row's words among them."""
+def words(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in row order, and the ``n + 1`` bounds of each row's words among them.
+
+    ``apart`` tells for each of the 256 bytes whether it parts words."""
     data, offsets = text_buffer(texts)
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
