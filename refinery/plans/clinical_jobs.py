@@ -18,7 +18,7 @@ from refinery.functions.timeconv import utc_date
 from refinery.operators import sequence
 from refinery.operators.expectations import enforce, observed
 from refinery.operators.latest import latest_per_key
-from refinery.plans import clinical, search
+from refinery.plans import clinical, document_index, search
 from refinery.runtime import as_of_datetime, new_workspace, table_path
 from refinery.sources import tables
 from refinery.sources.layers import write_table
@@ -161,33 +161,16 @@ def vector_search_approx(spark: SparkSession, folder: str, workspace: str | None
 
 def index_upsert(new_docs: DataFrame, index_root: str, existing_version: str | None = None,
                  sender=None, batch_size: int = 1000) -> tuple[str, DataFrame]:
-    """Upsert documents into the index kept under ``index_root`` and rebuild the postings of changed
-    documents.  Each upsert writes a new version folder (never the one being read) and returns it; the ids
-    it added or replaced are in the version's ``changes``.
+    """Upsert documents into the index kept under ``index_root`` (see :mod:`refinery.plans.document_index`) and return
+    the new version with its documents.
     With ``sender``, the new documents are also sent to an outside search service from the executors,
     at most ``batch_size`` per request."""
-    import uuid
-
-    spark = new_docs.sparkSession
-    existing = spark.read.parquet(f"{index_root}/{existing_version}/documents") if existing_version else None
-    merged = search.upsert_documents(existing, new_docs)
-    version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
-    docs = write_table(merged, f"{index_root}/{version}/documents")
-    write_table(search.changed_documents(existing, new_docs), f"{index_root}/{version}/changes")
-    if existing is None:
-        post = search.postings(docs)
-    else:
-        old_post = spark.read.parquet(f"{index_root}/{existing_version}/postings")
-        changed = new_docs.select("id")
-        post = old_post.join(changed, "id", "left_anti").unionByName(
-            search.postings(new_docs).select(*old_post.columns)
-        )
-    write_table(post, f"{index_root}/{version}/postings")
+    version = document_index.upsert(new_docs, index_root, existing_version)
     if sender is not None:
         from refinery.sources.outbound import send_in_batches
 
         send_in_batches(new_docs.select(*schemas.DOCUMENT_COLUMNS), sender, batch_size)
-    return version, docs
+    return version, document_index.documents(new_docs.sparkSession, f"{index_root}/{version}")
 
 
 def document_index_upsert(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
@@ -214,12 +197,13 @@ def index_versions(spark: SparkSession, folder: str, cutoffs: Sequence[_dt.datet
     for number, cutoff in enumerate([*cutoffs, None], 1):
         known = events if cutoff is None else events.filter(F.col("enqueued_at") < F.lit(cutoff))
         docs = write_table(search.documents(risk_of(known, as_of)), table_path(ws, f"documents_{number}"))
-        version, indexed = index_upsert(docs, root, version)
-        changes = spark.read.parquet(f"{root}/{version}/changes")
+        version = document_index.upsert(docs, root, version)
+        changes = document_index.changes(spark, f"{root}/{version}")
+        indexed = sum(count for _, count in document_index.segments(spark, f"{root}/{version}"))
         if changes.isEmpty():
             changes = spark.createDataFrame([(None, None)], "id string, change string")
         parts.append(changes.select(F.lit(number).cast("bigint").alias("version"),
-                                    F.lit(indexed.count()).cast("bigint").alias("documents"), "id", "change"))
+                                    F.lit(indexed).cast("bigint").alias("documents"), "id", "change"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery import schemas
 from refinery.functions.text import fixed6, tokens
 from refinery.functions.timeconv import utc_date
 from refinery.operators import topk
@@ -327,22 +326,3 @@ def vector_search_approx(requests: DataFrame, docs: DataFrame, vectors: DataFram
     w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), F.col("id").asc())
     return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
             .select("request_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
-
-
-def changed_documents(existing: DataFrame | None, new_docs: DataFrame) -> DataFrame:
-    """The ids that an upsert changes: ``added`` if the index lacks the id, ``replaced`` if any column of its
-    document differs (two NULLs are equal).  A document indexed again as it was is no change."""
-    if existing is None:
-        return new_docs.select("id", F.lit("added").alias("change"))
-    both = new_docs.select("id", F.struct(*schemas.DOCUMENT_COLUMNS).alias("new")).join(
-        existing.select("id", F.struct(*schemas.DOCUMENT_COLUMNS).alias("old")), "id", "left")
-    change = F.when(F.col("old").isNull(), "added").when(~F.col("new").eqNullSafe(F.col("old")), "replaced")
-    return both.select("id", change.alias("change")).filter("change is not null")
-
-
-def upsert_documents(existing: DataFrame | None, new_docs: DataFrame) -> DataFrame:
-    """The index after an upsert: the new document for each id it carries, every other id unchanged."""
-    if existing is None:
-        return new_docs.select(*schemas.DOCUMENT_COLUMNS)
-    kept = existing.join(new_docs.select("id"), "id", "left_anti")
-    return kept.select(*schemas.DOCUMENT_COLUMNS).unionByName(new_docs.select(*schemas.DOCUMENT_COLUMNS))

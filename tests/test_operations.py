@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from refinery import schemas
-from refinery.plans import clinical, clinical_jobs, clinical_ops, search
+from refinery.plans import clinical, clinical_jobs, clinical_ops, document_index, search
 from refinery.runtime import table_path
 from refinery.sources import tables
 
@@ -68,7 +67,7 @@ def test_index_upsert_replaces_changed_documents(spark, data_root, scratch):
     v2, second = clinical_jobs.index_upsert(changed, root, v1)
     assert second.count() == first.count()
     assert second.filter(F.col("id") == target).first()["content"] == "Patient moved: new text"
-    post = spark.read.parquet(f"{root}/{v2}/postings")
+    post = document_index.postings(spark, f"{root}/{v2}")
     want = search.postings(second)
     assert sorted(map(tuple, post.select("term", "id", "tf", "doc_length").collect())) == sorted(
         map(tuple, want.collect()))
@@ -81,8 +80,8 @@ def test_erased_patients_are_in_no_table(spark, data_root, scratch):
     assert removed["silver_observations"] > 0 and removed["bronze_clinical_events"] > 0
     for name in ("silver_patient_data", "silver_observations", "gold_patient_risk_metrics", "clinical_documents"):
         assert spark.read.parquet(paths[name]).filter(F.col("patient_id").isin(ids)).count() == 0
-    for part in ("documents", "postings"):
-        index = spark.read.parquet(f"{paths['document_index']}/{part}")
+    for part in (document_index.documents, document_index.postings):
+        index = part(spark, paths["document_index"])
         assert index.count() > 0 and index.filter(F.col("id").isin([f"note_{i}" for i in ids])).count() == 0
     again = clinical_ops.erase_patients(spark, paths, ids, scratch)
     assert all(r["rows_removed"] == 0 and r["rows_remaining"] > 0 for r in again.collect())
@@ -126,13 +125,3 @@ def test_index_versions_add_up(spark, data_root, scratch):
         assert versions[v] == before + added
         before = versions[v]
     assert before == clinical_jobs.document_frame(spark, folder).count()
-
-
-def test_only_changed_documents_are_listed(spark):
-    def docs(**content):  # made-up documents
-        return spark.createDataFrame([(i, c, i, None, None, None, None) for i, c in content.items()], schemas.DOCUMENTS)
-
-    old = docs(a="x", b=None, c="y", gone="z")
-    got = search.changed_documents(old, docs(a="x", b=None, c="new", d="w")).collect()
-    assert {(r["id"], r["change"]) for r in got} == {("c", "replaced"), ("d", "added")}
-    assert {r["change"] for r in search.changed_documents(None, old).collect()} == {"added"}
