@@ -4,9 +4,9 @@ All ways to write a stretch of text in pieces form a lattice.  Probabilities are
 a segmentation is drawn backwards from the end, each piece with its share of the sum.  The draws depend on the
 row's key and the place in the text alone, so a rerun, another partitioning or another batch size gives the same pieces.
 
-The lattice works on UTF-8 bytes.  A stretch starts at each space (one is put before the text, and decoding
-takes it away), and pieces don't cross its ends.  Characters that no piece has are written in byte pieces, so
-every text comes back as it was.
+The lattice works on UTF-8 bytes.  A stretch is a run of spaces with the text up to the next space (one space is put before
+the text, and decoding takes it away), and no piece crosses its ends.  It may be as long as the text.  Characters that no
+piece has are written in byte pieces, so every text comes back as it was.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from refinery.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A stretch without spaces is cut after about so many bytes, between characters.
-STRETCH = 48
+# Sums over long stretches are scaled anew after so many bytes, before they get too small.
+RESCALE = 32
 # Text bytes worked on at once.
 SLICE_BYTES = 2 << 20
 MODEL_FILE = "piece_bpe_32k.model"
@@ -61,8 +62,8 @@ def load_vocabulary(path: str | None = None, alpha: float = 0.2) -> Vocabulary:
             text[i], byte_ids[value], weights[i] = bytes([value]), i, float(n) ** -alpha
         elif not model.is_control(i) and not model.is_unknown(i):
             text[i] = model.id_to_piece(i).replace("▁", " ").encode()
-            # Pieces with a space further in would cross the start of a stretch.
-            if text[i].rfind(b" ") <= 0 and len(text[i]) <= STRETCH:
+            # Pieces with a space after other characters would cross the start of a stretch.
+            if b" " not in text[i].lstrip(b" "):
                 used.append(i)
     size = np.array([len(text[i]) for i in used])
     ends = np.cumsum(size)
@@ -88,62 +89,92 @@ class _RunningSums:
         return found + np.uint64(length)
 
 
+class Lattice(NamedTuple):
+    """The pieces that can end at each byte of some stretches: those from ``first`` on.  ``upto`` is their running share among
+    all segmentations up to there, with 2 for the last."""
+
+    first: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
+    upto: np.ndarray
+
+
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where stretches start: at spaces, at row starts, and inside long runs between characters."""
+    """Where stretches start: at row starts, and at spaces after other characters."""
     first = data == 32
+    first[1:] &= data[:-1] != 32
     first[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(first)
-    sizes = np.diff(np.append(starts, len(data)))
-    for at in np.flatnonzero(sizes > STRETCH):
-        cuts = np.arange(starts[at] + STRETCH, starts[at] + sizes[at], STRETCH)
-        for _ in range(3):
-            cuts = np.where((data[cuts] & 0xC0) == 0x80, cuts - 1, cuts)
-        first[cuts] = True
     return np.flatnonzero(first)
 
 
-def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary
-             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the given stretches, laid end to end: the piece of each length that ends there, and
-    the running share of each length among all segmentations up to there.  Also where each stretch starts."""
-    begin = np.cumsum(sizes) - sizes
-    inside = np.arange(sizes.sum()) - np.repeat(begin, sizes)
-    flat = data[np.repeat(starts, sizes) + inside]
-    lengths = vocabulary.lengths
-    ids = np.full((len(lengths), len(flat)), -1, np.int32)
+def _matches(flat: np.ndarray, inside: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces in the stretches: the byte where each ends, its id and its length."""
     sums = _RunningSums(flat)
     leads = np.zeros(1 << 20, dtype=bool)  # leading bits of the pieces' hashes; they rule out most spans at once
     leads[vocabulary.hashes >> np.uint64(44)] = True
-    for row, length in zip(ids, lengths.tolist()):
+    char = (flat & 0xC0) != 0x80
+    width = np.diff(np.append(np.flatnonzero(char), len(flat)))
+    start_width = np.zeros(len(flat), np.int64)
+    start_width[char] = width
+    named = np.zeros(len(flat), dtype=bool)  # starts of characters that are pieces themselves
+    found = []
+    for length in vocabulary.lengths.tolist():
         if length <= len(flat):
             hashes = sums.hashes(length)
             likely = np.flatnonzero(leads[hashes >> np.uint64(44)])
             likely = likely[inside[likely + length - 1] >= length - 1]
             at = np.minimum(np.searchsorted(vocabulary.hashes, hashes[likely]), len(vocabulary.hashes) - 1)
             hit = vocabulary.hashes[at] == hashes[likely]
-            row[likely[hit] + length - 1] = vocabulary.ids[at[hit]]
-    # Characters without a piece of their own are written byte by byte.
-    char = np.flatnonzero((flat & 0xC0) != 0x80)
-    width = np.diff(np.append(char, len(flat)))
-    row = np.minimum(np.searchsorted(lengths, width), len(lengths) - 1)
-    unknown = np.repeat((ids[row, char + width - 1] < 0) | (lengths[row] != width), width)
-    ids[int(np.searchsorted(lengths, 1)), unknown] = vocabulary.byte_ids[flat[unknown]]
-
-    shares = np.append(vocabulary.weights, 0).astype(np.float32)[ids]
-    number = np.repeat(np.arange(len(sizes)), sizes)
-    total = np.zeros(len(flat) + len(sizes))  # one more node than bytes for each stretch
+            start = likely[hit]
+            named[start[start_width[start] == length]] = True
+            found.append((start + length - 1, vocabulary.ids[at[hit]], np.full(len(start), length, np.int32)))
+    unknown = np.flatnonzero(np.repeat(~named[char], width))  # written byte by byte
+    found.append((unknown, vocabulary.byte_ids[flat[unknown]], np.ones(len(unknown), np.int32)))
+    ends, ids, lengths = (np.concatenate(x) for x in zip(*found))
+    return ends, ids, lengths
+
+
+def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> tuple[Lattice, np.ndarray]:
+    """The lattice of the given stretches, laid end to end, and where each starts in it."""
+    begin = np.cumsum(sizes) - sizes
+    inside = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+    flat = data[np.repeat(starts, sizes) + inside]
+    ends, ids, lengths = _matches(flat, inside, vocabulary)
+    # Step by step through all stretches at once: first the pieces that end at the first byte of any, and so on.
+    turn = np.empty(len(flat), np.int64)
+    turn[np.argsort(inside, kind="stable")] = np.arange(len(flat))
+    order = np.argsort(turn[ends], kind="stable")
+    ends, ids, lengths = ends[order], ids[order], lengths[order]
+    firsts = np.flatnonzero(np.diff(ends, prepend=-1))  # of the pieces that end at one byte
+    first = np.zeros(len(flat), np.int64)
+    first[ends[firsts]] = firsts
+
+    node = np.arange(len(flat)) + np.repeat(np.arange(len(sizes)), sizes) + 1  # one more node than bytes for each stretch
+    total = np.zeros(len(flat) + len(sizes))
     total[begin + np.arange(len(sizes))] = 1.0
-    longest = np.argsort(-sizes, kind="stable")
+    weight, source, goal = vocabulary.weights[ids], node[ends] - lengths, node[ends[firsts]]
+    steps = np.arange(int(sizes.max(initial=0)) + 1)
+    cuts = np.searchsorted(inside[ends[firsts]], steps)
+    bounds = np.append(firsts, len(ends))
+    back, longest = np.arange(int(vocabulary.lengths.max())), np.argsort(-sizes, kind="stable")
     ordered = -sizes[longest]
-    for step in range(int(sizes.max(initial=0))):
-        byte = begin[longest[:np.searchsorted(ordered, -step, side="left")]] + step
-        node = byte + number[byte] + 1
-        near = int(np.searchsorted(lengths, step + 1, side="right"))  # longer pieces would start before the stretch
-        upto = np.cumsum(shares[:near, byte] * total[node - lengths[:near, None]], axis=0)
-        total[node] = upto[-1]
-        shares[:near, byte] = upto / np.maximum(upto[-1], 1e-300)
-        shares[near:, byte] = 1
-    return np.ascontiguousarray(ids.T), np.ascontiguousarray(shares.T), begin
+    for step, (lo, hi) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+        if lo < hi:
+            here = slice(bounds[lo], bounds[hi])
+            weight[here] *= total[source[here]]
+            total[goal[lo:hi]] = np.add.reduceat(weight[here], firsts[lo:hi] - bounds[lo])
+        if step % RESCALE == RESCALE - 1:
+            on = longest[:np.searchsorted(ordered, -step - 1, side="left")]
+            near = np.maximum(node[begin[on] + step][:, None] - back, (begin + np.arange(len(sizes)))[on][:, None])
+            total[near] /= total[near].max(axis=1, keepdims=True)
+    # The running shares at each byte, one piece further at a time.
+    groups = np.diff(bounds)
+    upto = weight / np.repeat(np.add.reduceat(weight, firsts) if len(firsts) else weight, groups)
+    for place in range(1, int(groups.max(initial=1))):
+        at = firsts[groups > place] + place
+        upto[at] += upto[at - 1]
+    upto[bounds[1:] - 1] = 2.0
+    return Lattice(first, ids, lengths, upto), begin
 
 
 def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, seed: int) -> pa.ListArray:
@@ -155,16 +186,19 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, see
         starts = _stretches(data, offsets)
         ends = np.append(starts[1:], len(data))
         _, first, same = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        ids, shares, begin = _lattice(data, starts[first], (ends - starts)[first], vocabulary)
+        lattice, begin = _lattice(data, starts[first], (ends - starts)[first], vocabulary)
         row = np.searchsorted(offsets, starts, side="right") - 1
         key = mix(keys ^ mix(np.array([seed], np.uint64)))[row] - offsets[row].astype(np.uint64)
         shift, at = begin[same] - starts, ends
         while len(at):
-            draw = mix(key + at.astype(np.uint64)) >> np.uint64(40)
-            byte = at - 1 + shift
-            column = (shares[byte] <= (draw / np.float32(1 << 24)).astype(np.float32)[:, None]).sum(axis=1)
-            at = at - vocabulary.lengths[column]
-            out[at] = ids[byte, column]
+            draw = (mix(key + at.astype(np.uint64)) >> np.uint64(40)) / float(1 << 24)
+            piece = lattice.first[at - 1 + shift]
+            further = np.flatnonzero(lattice.upto[piece] <= draw)
+            while len(further):
+                piece[further] += 1
+                further = further[lattice.upto[piece[further]] <= draw[further]]
+            at = at - lattice.lengths[piece]
+            out[at] = lattice.ids[piece]
             more = at > starts
             starts, at, shift, key = starts[more], at[more], shift[more], key[more]
     drawn = np.concatenate([[0], np.cumsum(out >= 0)])[offsets].astype(np.int32)
