@@ -3,7 +3,7 @@
 Equal texts form a group, and a group stays in one shard.  Groups are hashed into a fixed number of cells,
 whose weights (bytes, tokens, rows) are small enough to pack on the driver however large the table is: each
 cell, heaviest first, goes to the shard where the dot product of its weights with what the shard can still
-take is highest.  A text whose copies outweigh a cell by far is split into cells of its own.
+take is highest.  A group that outweighs a cell is placed by itself, and split only if it would take half a shard.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     Returns the id, ``size`` (UTF-8 bytes of the text plus 1), ``tokens`` (words), ``text_crc32``, ``shard`` and
     ``slot``.  A NULL text weighs as an empty one and is grouped with it; NULL ids are placed like others.
-    Copies of a text share a shard unless they weigh more than 1 / 1024 of a quantity's total; such a group
+    Copies of a text share a shard unless they hold over half of what a shard takes of a quantity; such a group
     is split by id.  Reruns give the same result.  Other columns are ignored; an empty table stays empty.
     """
     spark = docs.sparkSession
@@ -52,7 +52,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     share = F.greatest(*(F.col(c) / F.lit(max(1, total[c] or 0)) for c in ("size", "tokens", "rows")))
     # At most 3 * CELLS groups can hold more than 1 / CELLS of one of three totals, so this side is small.
     heavy = (rows.groupBy("key", "text_crc32").agg(*amounts).filter((F.col("rows") > 1) & (share > 1 / CELLS))
-             .select("key", "text_crc32", F.ceil(share * 4 * CELLS).alias("parts")))
+             .select("key", "text_crc32", F.when(share > 0.5 / shards, F.ceil(share * 4 * CELLS)).otherwise(1).alias("parts")))
     part = F.pmod(F.xxhash64("id", "key"), F.col("parts"))
     cells = (rows.join(F.broadcast(heavy), ["key", "text_crc32"], "left")
              .withColumn("cell", F.struct(F.when(F.col("parts").isNull(), F.pmod("key", F.lit(CELLS * shards)))

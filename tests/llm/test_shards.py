@@ -2,6 +2,7 @@ import collections
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from refinery.llm.shards import balanced_shards, document_shards, pack
@@ -37,5 +38,14 @@ def test_small_groups_stay_together_and_a_hot_one_is_split(spark):
     assert max(sizes) < 1.02 * min(sizes)
 
 
+@pytest.mark.parametrize("rows", [100, 1000, 10000])
+def test_pairs_stay_together_in_small_and_large_tables(spark, rows):
+    docs = spark.createDataFrame([(i, f"text number {i // 2 % (rows // 2)}") for i in range(rows)], "doc_id long, text string")
+    got = balanced_shards(docs)
+    assert got.join(docs, "doc_id").groupBy("text").agg(F.count_distinct("shard").alias("n")).filter("n > 1").count() == 0
+    counts = [r["count"] for r in got.groupBy("shard").count().collect()]
+    assert len(counts) == 16 and max(counts) - min(counts) <= 2
+
+
 def test_empty_table(spark, documents):
     assert balanced_shards(documents.filter("false")).count() == 0
