@@ -6,12 +6,13 @@ is learned by expectation-maximisation on counts from which the occurrence at ha
 
 Documents are dealt into slices of bounded size.  A slice asks for the counts of its distinct words and word
 pairs only, each once; counts are summed by key and sent back to the slices that asked.  No table of words is ever
-broadcast, and a frequent word costs one entry for each slice.
+broadcast, and a frequent word costs one entry for each slice.  The counts of each text's tokens are then written once, for
+learning the weights and for scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,6 @@ ship_with_tasks(__name__)
 
 # Text bytes in a slice, and in what one counting task sums up.
 SLICE, COUNTED = 12 << 20, 12 << 20
-# The weights are learned on every so many-th slice.
-HELD_SLICES = 8
 CONTEXTS, STEPS = 24, 10  # buckets of context counts (powers of 2); histogram steps to a factor of 10
 
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -89,15 +88,25 @@ def _answer(table: pa.Table) -> pa.Table:
                      "types": pa.array([int((total[word] > 0).sum()), *rest], pa.int64())})
 
 
-def _counts(texts: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of a slice how often it, the token before it, and both in a row were seen; and the texts' bounds."""
+def _counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each text of a slice how often each of its tokens was seen, and how often after the token before it."""
     token, pair, bounds = _tokens(texts.column("text").combine_chunks())
     answers = answers.sort_by("bucket")
     total = np.concatenate([_unpacked(c.as_py(), n.as_py()) for c, n in zip(answers.column("counts"), answers.column("n"))])
-    at = np.unique(np.concatenate([token, pair]), return_inverse=True)[1]
-    seen = total[at[:len(token)]]
-    ends = total[at[bounds[1] - 1]]  # the first text's end token
-    return seen, np.concatenate([[ends], seen[:-1]]), total[at[len(token):]], bounds
+    found = total[np.unique(np.concatenate([token, pair]), return_inverse=True)[1]]
+    cuts = pa.array(bounds.astype(np.int32))
+    lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (found[:len(token)], found[len(token):])]
+    return pa.table([texts.column("id"), texts.column("learn"), *lists], names=["id", "learn", "seen", "both"])
+
+
+def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token how often it, the token before it, and both in a row were seen; and the texts' bounds."""
+    bounds = np.asarray(batch.column("seen").offsets).astype(np.int64)
+    seen, both = (np.asarray(batch.column(c).flatten()) for c in ("seen", "both"))
+    bounds -= bounds[0]
+    before = np.roll(seen, 1)
+    before[bounds[:-1]] = seen[bounds[1:] - 1]  # a text begins as one ends
+    return seen, before, both, bounds
 
 
 def _estimates(seen: np.ndarray, before: np.ndarray, both: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,14 +116,15 @@ def _estimates(seen: np.ndarray, before: np.ndarray, both: np.ndarray, tokens: i
 
 
 def _histogram(tokens: int) -> Callable:
-    """How often each combination of estimates comes up in a slice's training texts, with the occurrence itself deleted."""
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        seen, before, both, bounds = _counts(texts, answers)
-        learn = np.repeat(np.asarray(texts.column("learn")), np.diff(bounds))
-        bucket, *shares = _estimates(seen[learn] - 1, before[learn] - 1, both[learn] - 1, tokens - 1)
-        steps = [np.where(s > 0, np.round(-STEPS * np.log10(np.maximum(s, 1e-20))), 255).astype(int) for s in shares]
-        cell, n = np.unique((bucket * 256 + steps[0]) * 256 + steps[1], return_counts=True)
-        return pa.table({"cell": pa.array(cell, pa.int64()), "n": pa.array(n, pa.int64())})
+    """How often each combination of estimates comes up in the training texts, with the occurrence itself deleted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, before, both, bounds = _read(batch)
+            learn = np.repeat(np.asarray(batch.column("learn")), np.diff(bounds))
+            bucket, *shares = _estimates(seen[learn] - 1, before[learn] - 1, both[learn] - 1, tokens - 1)
+            steps = [np.where(s > 0, np.round(-STEPS * np.log10(np.maximum(s, 1e-20))), 255).astype(int) for s in shares]
+            cell, n = np.unique((bucket * 256 + steps[0]) * 256 + steps[1], return_counts=True)
+            yield pa.record_batch([cell, n], names=["cell", "n"])
 
     return run
 
@@ -134,14 +144,14 @@ def learned_weights(cells: np.ndarray, n: np.ndarray, types: int, rounds: int =
 
 
 def _score(tokens: int, types: int, weights: np.ndarray) -> Callable:
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        seen, before, both, bounds = _counts(texts, answers)
-        bucket, word, pair = _estimates(seen, before, both, tokens)
-        mixed = weights[bucket, 0] / (types + 1) + weights[bucket, 1] * word + weights[bucket, 2] * pair
-        each = [np.log10((seen + 1) / (tokens + types + 1)), np.log10(mixed)]
-        base, score, known = (np.add.reduceat(x, bounds[:-1]) for x in (*each, (seen > 0).astype(np.int64)))
-        return pa.table({"id": texts.column("id"), "n_tokens": pa.array(np.diff(bounds)), "n_known": pa.array(known),
-                         "base_score": pa.array(base), "score": pa.array(score)})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, before, both, bounds = _read(batch)
+            bucket, word, pair = _estimates(seen, before, both, tokens)
+            mixed = weights[bucket, 0] / (types + 1) + weights[bucket, 1] * word + weights[bucket, 2] * pair
+            each = [np.log10((seen + 1) / (tokens + types + 1)), np.log10(mixed)]
+            base, score, known = (np.add.reduceat(x, bounds[:-1]) for x in (*each, (seen > 0).astype(np.int64)))
+            yield pa.record_batch([batch.column("id"), np.diff(bounds), known, base, score], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -159,7 +169,7 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     slices, buckets = max(1, -(-size // SLICE)), max(1, -(-size // COUNTED))
-    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(5)), F.lit(slices))
+    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(5), text), F.lit(slices))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"), place.alias("slice"))
     asked = texts.groupBy("slice").applyInArrow(_ask(buckets), "bucket long, slice long, keys binary, counts binary")
     (asked.groupBy("bucket").applyInArrow(_answer, "slice long, bucket long, counts binary, n long, tokens long, types long")
@@ -167,16 +177,15 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     answers = spark.read.parquet(f"{folder}/counts")
     tokens, types = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
     answers = answers.select("slice", "bucket", "counts", "n")
-
-    def joined(condition: str) -> object:
-        return texts.filter(condition).groupBy("slice").cogroup(answers.filter(condition).groupBy("slice"))
-
+    kind = texts.schema["id"].dataType.simpleString()
+    (texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(_counts, f"id {kind}, learn boolean, seen array<long>, both array<long>")
+     .write.parquet(f"{folder}/texts"))
+    counted = spark.read.parquet(f"{folder}/texts")
     # The histogram has at most CONTEXTS * 256 * 256 cells, however long the texts.
-    cells = (joined(f"slice % {HELD_SLICES} = 0").applyInArrow(_histogram(tokens), "cell long, n long")
+    cells = (counted.filter("learn").mapInArrow(_histogram(tokens), "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas())
     weights = learned_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64), types)
-    kind = texts.schema["id"].dataType.simpleString()
-    scored = joined("true").applyInArrow(_score(tokens, types, weights), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    scored = counted.mapInArrow(_score(tokens, types, weights), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

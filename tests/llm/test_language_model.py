@@ -1,5 +1,6 @@
 import collections
 import math
+import random
 import re
 import zlib
 
@@ -38,3 +39,45 @@ def test_follows_the_training_texts(spark):
     none = score_texts(spark.createDataFrame(tries, "doc_id long, text string, fit boolean"), "fit").collect()
     assert all(math.isfinite(r.score) and r.train_tokens == 0 for r in none)
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, fit boolean"), "fit").count() == 0
+
+
+def test_mixture_equals_a_plain_version(spark, monkeypatch):
+    """Weights by expectation-maximisation over every single training token, without slices or histogram."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        words = ["w0"]
+        for _ in range(rng.randrange(30)):
+            words.append(f"w{(int(words[-1][1:]) * 3 + rng.choice((0, 0, 1, 5))) % 40}")
+        rows.append((i, " ".join(words), i % 5 > 0))
+    monkeypatch.setattr(language_model, "SLICE", 2000)
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, fit boolean"), "fit").collect()}
+
+    seen, both = collections.Counter(), collections.Counter()
+    pairs = {i: list(zip([None, *text.split()], [*text.split(), None])) for i, text, _ in rows}
+    for i, _, fit in rows:
+        if fit:
+            seen.update(word for _, word in pairs[i])
+            both.update(pairs[i])
+    total, types = seen.total(), len(seen)
+
+    def estimates(before, word, less):
+        context = seen[before] - less
+        return min(math.ceil(math.log2(context + 1)), 23), (
+            1 / (types + 1), (seen[word] - less) / (total - less), (both[before, word] - less) / max(context, 1))
+
+    tokens = [estimates(*pair, 1) for i, _, fit in rows if fit for pair in pairs[i]]
+    weights = [[1 / 3] * 3 for _ in range(24)]
+    for _ in range(50):
+        sums = [[1.0] * 3 for _ in range(24)]
+        for bucket, shares in tokens:
+            parts = [w * s for w, s in zip(weights[bucket], shares)]
+            for n, part in enumerate(parts):
+                sums[bucket][n] += part / sum(parts)
+        weights = [[x / sum(row) for x in row] for row in sums]
+    for i, _, _ in rows:
+        want = 0.0
+        for before, word in pairs[i]:
+            bucket, shares = estimates(before, word, 0)
+            want += math.log10(sum(w * s for w, s in zip(weights[bucket], shares)))
+        assert math.isclose(got[i], want, rel_tol=0.02, abs_tol=0.02)
