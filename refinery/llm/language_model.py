@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 
 # Text bytes in a slice, and in what one counting task sums up.
 SLICE, COUNTED = 12 << 20, 12 << 20
+# Tokens whose estimates are worked out at once.
+TOKENS = 1 << 18
 CONTEXTS, STEPS = 24, 10  # buckets of context counts (powers of 2); histogram steps to a factor of 10
 
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -99,14 +101,20 @@ def _counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([texts.column("id"), texts.column("learn"), *lists], names=["id", "learn", "seen", "both"])
 
 
-def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token how often it, the token before it, and both in a row were seen; and the texts' bounds."""
-    bounds = np.asarray(batch.column("seen").offsets).astype(np.int64)
-    seen, both = (np.asarray(batch.column(c).flatten()) for c in ("seen", "both"))
-    bounds -= bounds[0]
-    before = np.roll(seen, 1)
-    before[bounds[:-1]] = seen[bounds[1:] - 1]  # a text begins as one ends
-    return seen, before, both, bounds
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts with at most ``TOKENS`` tokens (one longer text stands alone).  For each token how often it, the token before it,
+    and both in a row were seen; and the texts' bounds."""
+    for batch in batches:
+        offsets, at = np.asarray(batch.column("seen").offsets).astype(np.int64), 0
+        while at < batch.num_rows:
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + TOKENS, side="right")) - 1)
+            part = batch.slice(at, upto - at)
+            bounds = offsets[at:upto + 1] - offsets[at]
+            seen, both = (np.asarray(part.column(c).flatten()) for c in ("seen", "both"))
+            before = np.roll(seen, 1)
+            before[bounds[:-1]] = seen[bounds[1:] - 1]  # a text begins as one ends
+            yield part, seen, before, both, bounds
+            at = upto
 
 
 def _estimates(seen: np.ndarray, before: np.ndarray, both: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,9 +126,8 @@ def _estimates(seen: np.ndarray, before: np.ndarray, both: np.ndarray, tokens: i
 def _histogram(tokens: int) -> Callable:
     """How often each combination of estimates comes up in the training texts, with the occurrence itself deleted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen, before, both, bounds = _read(batch)
-            learn = np.repeat(np.asarray(batch.column("learn")), np.diff(bounds))
+        for part, seen, before, both, bounds in _parts(batches):
+            learn = np.repeat(np.asarray(part.column("learn")), np.diff(bounds))
             bucket, *shares = _estimates(seen[learn] - 1, before[learn] - 1, both[learn] - 1, tokens - 1)
             steps = [np.where(s > 0, np.round(-STEPS * np.log10(np.maximum(s, 1e-20))), 255).astype(int) for s in shares]
             cell, n = np.unique((bucket * 256 + steps[0]) * 256 + steps[1], return_counts=True)
@@ -145,13 +152,12 @@ def learned_weights(cells: np.ndarray, n: np.ndarray, types: int, rounds: int =
 
 def _score(tokens: int, types: int, weights: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen, before, both, bounds = _read(batch)
+        for part, seen, before, both, bounds in _parts(batches):
             bucket, word, pair = _estimates(seen, before, both, tokens)
             mixed = weights[bucket, 0] / (types + 1) + weights[bucket, 1] * word + weights[bucket, 2] * pair
             each = [np.log10((seen + 1) / (tokens + types + 1)), np.log10(mixed)]
             base, score, known = (np.add.reduceat(x, bounds[:-1]) for x in (*each, (seen > 0).astype(np.int64)))
-            yield pa.record_batch([batch.column("id"), np.diff(bounds), known, base, score], names=["id", "n_tokens", "n_known", "base_score", "score"])
+            yield pa.record_batch([part.column("id"), np.diff(bounds), known, base, score], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 

@@ -51,6 +51,7 @@ def test_mixture_equals_a_plain_version(spark, monkeypatch):
             words.append(f"w{(int(words[-1][1:]) * 3 + rng.choice((0, 0, 1, 5))) % 40}")
         rows.append((i, " ".join(words), i % 5 > 0))
     monkeypatch.setattr(language_model, "SLICE", 2000)
+    monkeypatch.setattr(language_model, "TOKENS", 100)
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, fit boolean"), "fit").collect()}
 
     seen, both = collections.Counter(), collections.Counter()
