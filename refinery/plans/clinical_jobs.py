@@ -137,6 +137,11 @@ def facets(spark: SparkSession, folder: str) -> DataFrame:
     return search.facets(document_frame(spark, folder))
 
 
+def request_facets(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Facet counts of every search request, under its own filters."""
+    return search.request_facets(tables.search_requests(spark, folder), documents_table(spark, folder, workspace=workspace))
+
+
 def keyword_search(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     docs = documents_table(spark, folder, workspace=workspace)
     return search.keyword_search(tables.search_requests(spark, folder), docs, search.postings(docs))

@@ -172,6 +172,12 @@ _FILTERED = """
   AND (r.time_from IS NULL OR d."timestamp" >= r.time_from)
   AND (r.time_to IS NULL OR d."timestamp" <= r.time_to)"""
 
+REQUEST_FACETS_SQL = f"""WITH {_DOCUMENTS},
+cands AS (SELECT r.request_id, d.document_type, d.clinical_category FROM search_requests r JOIN documents d ON {_FILTERED})
+SELECT request_id, 'document_type' AS facet, document_type AS value, count(*) AS documents FROM cands GROUP BY ALL
+UNION ALL
+SELECT request_id, 'clinical_category', clinical_category, count(*) FROM cands GROUP BY ALL"""
+
 KEYWORD_SEARCH_SQL = f"""WITH {_POSTINGS},
 idx AS (SELECT count(DISTINCT id) AS n, avg(dl) AS avgdl FROM (SELECT id, any_value(doc_length) AS dl
         FROM postings GROUP BY id)),

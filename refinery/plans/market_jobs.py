@@ -157,6 +157,11 @@ def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.summary(file_verdicts(spark, folder))
 
 
+def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures of the listed bronze files from the declared bar layout."""
+    return audit.layout_drift(tables.bar_files(spark, folder))
+
+
 def file_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.profile(tables.bar_files(spark, folder), tables.bar_fetches(spark, folder))
 

@@ -334,3 +334,23 @@ cover AS (SELECT symbol, min(trade_date) AS first_trade_date, max(trade_date) AS
 SELECT w.symbol, w.active, c.first_trade_date, c.last_trade_date,
   CAST(coalesce(c.trading_days, 0) AS BIGINT) AS trading_days, CAST(c.longest_gap_days AS BIGINT) AS longest_gap_days
 FROM watchlist w LEFT JOIN cover c ON c.symbol = w.symbol"""
+
+BAR_LAYOUT_DRIFT_SQL = """
+WITH entry AS (
+  SELECT file_name, c.name AS name, c.type AS type, row_number() OVER (PARTITION BY file_name, c.name ORDER BY place) AS nth
+  FROM (SELECT file_name, unnest(columns) AS c, generate_subscripts(columns, 1) AS place FROM bar_files)
+  WHERE c.name IS NOT NULL
+), found AS (
+  SELECT file_name, CASE WHEN name = 'Date' AND NOT bool_or(name = 'date') OVER (PARTITION BY file_name) THEN 'date' ELSE name END AS name, type
+  FROM entry WHERE nth = 1
+), declared(name, accepted) AS (
+  VALUES ('date', '(timestamp|date).*'), ('open', 'double|float'), ('high', 'double|float'), ('low', 'double|float'),
+         ('close', 'double|float'), ('dividends', 'double|float'), ('stock_splits', 'double|float'),
+         ('volume', 'int64|int32|double|float'), ('symbol', '(large_)?string'), ('data_source', '(large_)?string'),
+         ('ingestion_timestamp', 'timestamp.*')
+)
+SELECT b.file_name, d.name AS column_name, CASE WHEN f.name IS NULL THEN 'missing' ELSE 'wrong_type' END AS issue, f.type AS actual_type
+FROM bar_files b CROSS JOIN declared d LEFT JOIN found f ON f.file_name = b.file_name AND f.name = d.name
+WHERE b.columns IS NOT NULL AND NOT coalesce(regexp_full_match(f.type, d.accepted), false)
+UNION ALL
+SELECT file_name, name, 'unexpected', type FROM found WHERE name NOT IN (SELECT name FROM declared)"""

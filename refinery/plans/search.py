@@ -86,6 +86,36 @@ def facets(docs: DataFrame) -> DataFrame:
     return long.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def request_facets(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per request, the number of documents passing its filters for each value of the facetable fields.
+
+    Documents are first counted per type, category and UTC day.  Days wholly inside a request's bounds are taken from these
+    counts; single documents are looked at only on the days that a bound cuts, and for requests that name a patient.
+    """
+    reqs = _request_filters(requests).drop("k")
+    fields = docs.select("document_type", "clinical_category", "patient_id", "timestamp", utc_date("timestamp").alias("day"))
+    by_patient = fields.join(reqs.withColumnRenamed("filter_patient_id", "patient_id"), "patient_id").withColumn(
+        "filter_patient_id", F.col("patient_id")).filter(_passes_filters())
+    rest = reqs.filter("filter_patient_id is null").withColumns({"_from": utc_date("time_from"), "_to": utc_date("time_to")})
+    cut = rest.withColumn("day", F.explode(F.array_compact(F.array_distinct(F.array("_from", "_to")))))
+    on_cut_days = fields.join(cut, "day").filter(_passes_filters())
+
+    # One row per type, category and calendar day; each counts for its own category and for requests without one.
+    sizes = fields.groupBy("document_type", "clinical_category", "day").agg(F.count(F.lit(1)).alias("documents")).withColumn(
+        "asked", F.explode(F.array(F.struct(F.lit(True).alias("any"), F.lit("").alias("category")),
+                                   F.struct(F.lit(False).alias("any"), F.col("clinical_category").alias("category")))))
+    wanted = rest.withColumn("asked", F.struct(F.col("filter_category").isNull().alias("any"), F.coalesce("filter_category", F.lit("")).alias("category")))
+    inside = F.when(F.col("day").isNull(), F.col("_from").isNull() & F.col("_to").isNull()).otherwise(
+        (F.col("_from").isNull() | (F.col("day") > F.col("_from"))) & (F.col("_to").isNull() | (F.col("day") < F.col("_to"))))
+    on_whole_days = wanted.join(broadcast_if_small(sizes), "asked").filter(inside)
+
+    one, columns = F.lit(1).cast("bigint").alias("documents"), ["request_id", "document_type", "clinical_category"]
+    counts = by_patient.select(*columns, one).unionByName(on_cut_days.select(*columns, one)).unionByName(on_whole_days.select(*columns, "documents"))
+    facet = F.explode(F.array(*(F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in columns[1:])))
+    return (counts.groupBy(*columns).agg(F.sum("documents").alias("documents")).select("request_id", "documents", facet.alias("f"))
+            .groupBy("request_id", "f.facet", "f.value").agg(F.sum("documents").alias("documents")))
+
+
 def _request_filters(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id", "filter_category", "filter_patient_id", "time_from", "time_to",

@@ -93,42 +93,11 @@ def _bronze_columns(present: set[str], file_col: F.Column) -> list[F.Column]:
     return out
 
 
-def _arrow_reader(names: list[str], renames: dict):
-    """A mapInPandas function reading whole files with Arrow (for physical types Spark's reader
-    rejects, e.g. nanosecond times), normalised to the bronze layout with microsecond times."""
-    return lambda batches: _read_with_arrow(batches, names, renames)
-
-
-def _read_with_arrow(batches, names, renames):
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        for path in pdf["path"]:
-            local = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
-            t = pq.read_table(local)
-            t = t.rename_columns([renames.get(c, c) for c in t.column_names])
-            cols = {}
-            for n in names:
-                if n == "source_file":
-                    cols[n] = pa.array([path.rsplit("/", 1)[-1]] * t.num_rows, pa.string())
-                elif n not in t.column_names:
-                    cols[n] = pa.nulls(t.num_rows)
-                else:
-                    c = t[n]
-                    if pa.types.is_timestamp(c.type):
-                        c = pc.cast(c, pa.timestamp("us", tz="UTC"), safe=False)
-                    cols[n] = c
-            frame = pa.table(cols).to_pandas()
-            for n in ("date", "ingestion_timestamp"):
-                frame[n] = pd.to_datetime(frame[n], utc=True)
-            yield frame
-
-
 def _spark_type(arrow_name: str):
     from pyspark.sql import types as T
 
+    if arrow_name.startswith("timestamp[ns"):
+        return T.LongType()  # Spark reads nanoseconds as plain numbers only
     if arrow_name.startswith("timestamp"):
         return T.TimestampType()  # naive values are read as UTC instants
     return {"double": T.DoubleType(), "float": T.FloatType(), "int64": T.LongType(), "int32": T.IntegerType(),
@@ -147,8 +116,8 @@ def read_bronze_folder(spark: SparkSession, folder: str, pattern: str = "*.parqu
     physical types or date spelling.
 
     Files are grouped by footer schema; each group is one Spark Parquet scan through its own schema,
-    projected and cast into the bronze layout, and the groups are unioned.  Groups holding nanosecond
-    timestamps (rejected by Spark's reader) are read by Arrow inside ``mapInPandas``.  Only file paths,
+    projected and cast into the bronze layout, and the groups are unioned.  Values that don't fit the layout, such as
+    text in a price column or a NaN volume, become NULL.  Nanosecond times are cut to microseconds.  Only file paths,
     grouped by schema, pass through the driver.
     """
     listing = list_files(spark, folder, pattern).filter(F.col("columns").isNotNull())
@@ -161,12 +130,9 @@ def read_bronze_folder(spark: SparkSession, folder: str, pattern: str = "*.parqu
 
     for sig, paths in groups.items():
         cols = json.loads(sig)
-        if any("[ns" in c["type"] for c in cols):
-            files = spark.createDataFrame([(p,) for p in paths], "path string")
-            reader = _arrow_reader([f.name for f in schemas.BRONZE_BARS.fields], dict(_PROVIDER_NAMES))
-            parts.append(files.mapInPandas(reader, schemas.BRONZE_BARS))
-            continue
         scan = spark.read.schema(_group_schema(cols)).parquet(*paths)
+        scan = scan.withColumns({c["name"]: F.expr(f"timestamp_micros((`{c['name']}` - pmod(`{c['name']}`, 1000)) div 1000)")
+                                 for c in cols if c["type"].startswith("timestamp[ns")})
         parts.append(scan.select(*_bronze_columns({c["name"] for c in cols},
                                                   F.element_at(F.split(F.input_file_name(), "/"), -1))))
     if not parts:

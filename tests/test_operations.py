@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from refinery.plans import clinical, clinical_jobs, clinical_ops, document_index, search
 from refinery.runtime import table_path
 from refinery.sources import tables
+from refinery.sources.outbound import DeliveryError
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,35 @@ def test_index_versions_add_up(spark, data_root, scratch):
         assert versions[v] == before + added
         before = versions[v]
     assert before == clinical_jobs.document_frame(spark, folder).count()
+
+
+def test_engagement_sync_sends_changes_only(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = clinical_ops.engagement_sync(spark, folder).collect()
+    created = [r["patient_id"] for r in rows if r["change"] == "created"]
+    assert len(created) == len(set(created)) and {r["sync"] for r in rows} >= {1, 2} and any(r["change"] == "updated" for r in rows)
+    last = {r["patient_id"]: (r["masked_phone"], r["encounters"], r["last_encounter_at"]) for r in sorted(rows, key=lambda r: r["sync"])}
+    whole = clinical_ops.engagement_records(clinical_jobs.decoded_events(spark, folder)).collect()
+    assert last == {r[0]: tuple(r[1:]) for r in whole}
+
+
+def test_failed_sync_goes_on_where_it_stopped(spark, scratch, tmp_path):
+    records = spark.createDataFrame([(f"p{i}", "***1", i, None) for i in range(40)],  # made-up patients
+                                    "patient_id string, masked_phone string, encounters bigint, last_encounter_at timestamp").repartition(4)
+    log = str(tmp_path)
+
+    def sender(batch):
+        import os
+        import uuid
+
+        if any(r["patient_id"] == "p7" for r in batch) and not os.path.exists(f"{log}/up"):
+            raise ConnectionError("the receiver is down")
+        with open(f"{log}/{uuid.uuid4().hex}.sent", "w") as f:
+            f.write("\n".join(r["patient_id"] for r in batch))
+
+    with pytest.raises(DeliveryError, match="receiver is down"):
+        clinical_ops.sync_engagement(records, scratch, 1, sender)
+    (tmp_path / "up").write_text("")
+    assert clinical_ops.sync_engagement(records, scratch, 1, sender).count() == 40
+    sent = [line for f in tmp_path.glob("*.sent") for line in f.read_text().split()]
+    assert sorted(sent) == sorted(f"p{i}" for i in range(40))

@@ -31,6 +31,8 @@ CASES = {
     "bar_file_verdicts": (mj.file_verdicts, ms.BAR_FILE_VERDICTS_SQL),
     "bronze_audit_summary": (mj.audit_summary, ms.BRONZE_AUDIT_SUMMARY_SQL),
     "bronze_promotion": (mj.bronze_promotion, ms.BRONZE_PROMOTION_SQL),
+    "bar_layout_drift": (mj.layout_drift, ms.BAR_LAYOUT_DRIFT_SQL),
+    "request_facets": (cj.request_facets, cs.REQUEST_FACETS_SQL),
     "layer_file_profile": (mj.file_profile, ms.LAYER_FILE_PROFILE_SQL),
     "bronze_bar_append": (mj.bronze_append, ms.BRONZE_BAR_APPEND_SQL),
     "bronze_bar_scan": (mj.bronze_scan, ms.BRONZE_BAR_SCAN_SQL),

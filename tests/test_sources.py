@@ -39,6 +39,9 @@ def bronze_folder(tmp_path_factory):
     pq.write_table(_bars(date_name="Date"), d / "old_date.parquet")
     pq.write_table(_bars(price=pa.float32(), vol=pa.float64()), d / "float.parquet")
     pq.write_table(_bars(unit="ns"), d / "nanos.parquet", coerce_timestamps=None)
+    odd = _bars(unit="ns", vol=pa.float64())
+    odd = odd.set_column(5, "volume", pa.array([float("nan"), 6.0])).set_column(1, "open", pa.array(["1.5", "n/a"]))
+    pq.write_table(odd, d / "nanos_odd.parquet", coerce_timestamps=None)
     pq.write_table(_bars(with_div=False), d / "nodiv.parquet")
     pq.write_table(_bars(price=pa.int64()), d / "intopen.parquet")
     (d / "empty.parquet").write_bytes(b"")
@@ -48,7 +51,7 @@ def bronze_folder(tmp_path_factory):
 
 def test_listing_reads_footers(spark, bronze_folder):
     rows = {r["file_name"]: r for r in list_files(spark, bronze_folder).collect()}
-    assert len(rows) == 8
+    assert len(rows) == 9
     assert rows["empty.parquet"]["columns"] is None and rows["junk.parquet"]["columns"] is None
     types = {c["name"]: c["type"] for c in rows["nanos.parquet"]["columns"]}
     assert types["date"] == "timestamp[ns, tz=America/New_York]"
@@ -68,9 +71,12 @@ def test_listing_feeds_the_audit(spark, bronze_folder):
 
 def test_mixed_schemas_read_into_one_layout(spark, bronze_folder):
     df = read_bronze_folder(spark, bronze_folder)
-    assert df.count() == 12
+    assert df.count() == 14
+    odd = df.filter("source_file = 'nanos_odd.parquet'")
+    assert {(r["open"], r["volume"]) for r in odd.collect()} == {(1.5, None), (None, 6)}
+    assert odd.select("date", "ingestion_timestamp").exceptAll(df.filter("source_file = 'clean.parquet'").select("date", "ingestion_timestamp")).isEmpty()
     per_file = {}
-    for r in df.collect():
+    for r in df.filter("source_file <> 'nanos_odd.parquet'").collect():
         per_file.setdefault(r["source_file"], set()).add((r["date"], r["ingestion_timestamp"], r["volume"]))
     assert len({frozenset(v) for v in per_file.values()}) == 1  # every layout gives the same instants
     nodiv = df.filter("source_file = 'nodiv.parquet'").first()
