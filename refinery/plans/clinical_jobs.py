@@ -18,7 +18,7 @@ from refinery.functions.timeconv import utc_date
 from refinery.operators import sequence
 from refinery.operators.expectations import enforce, observed
 from refinery.operators.latest import latest_per_key
-from refinery.plans import clinical, document_index, search
+from refinery.plans import clinical, document_index, retrieval, search
 from refinery.runtime import as_of_datetime, new_workspace, table_path
 from refinery.sources import tables
 from refinery.sources.layers import write_table
@@ -157,6 +157,12 @@ def vector_search(spark: SparkSession, folder: str, workspace: str | None = None
     return search.vector_search(tables.search_requests(spark, folder), docs, tables.note_vectors(spark, folder))
 
 
+def assistant_retrieval(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """The documents that answer each request best by words and vector together, as context for an assistant."""
+    docs = documents_table(spark, folder, workspace=workspace)
+    return retrieval.retrieve(tables.search_requests(spark, folder), docs, search.postings(docs), tables.note_vectors(spark, folder))
+
+
 def vector_search_approx(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     docs = documents_table(spark, folder, workspace=workspace)
     return search.vector_search_approx(

@@ -236,6 +236,19 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, id) AS rank FROM cands)
 WHERE rank <= k"""
 
+ASSISTANT_RETRIEVAL_SQL = f"""WITH {_DOCUMENTS},
+kw AS ({KEYWORD_SEARCH_SQL.removesuffix("WHERE rank <= k")}),
+vec AS ({VECTOR_SEARCH_SQL.removesuffix("WHERE rank <= k")}),
+fused AS (
+  SELECT request_id, id, kw.rank AS keyword_rank, vec.rank AS vector_rank,
+    coalesce(1 / (60 + kw.rank), 0) + coalesce(1 / (60 + vec.rank), 0) AS score
+  FROM kw FULL JOIN vec USING (request_id, id)
+)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(f.score, 15) DESC, id) AS INTEGER) AS rank,
+  id, f.score, keyword_rank, vector_rank, d.content
+FROM fused f JOIN documents d USING (id) JOIN search_requests r USING (request_id)
+QUALIFY rank <= coalesce(r.k, 10)"""
+
 MESSAGE_DEDUP_SQL = """
 SELECT hub_partition, seq_no, enqueued_at, body FROM (
   SELECT *, row_number() OVER (PARTITION BY body ORDER BY enqueued_at, hub_partition, seq_no) AS rn

@@ -133,7 +133,13 @@ def _passes_filters(doc_prefix: str = "") -> F.Column:
 
 
 def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) -> DataFrame:
-    """BM25 top-k per request over documents passing the request's filters.
+    """BM25 top-k per request over documents passing the request's filters."""
+    max_k = requests.agg(F.max(topk.effective_k())).first()[0] or 0
+    return _rank(keyword_scores(requests, docs, posting), F.round("score", 6).desc(), int(max_k))
+
+
+def keyword_scores(requests: DataFrame, docs: DataFrame, posting: DataFrame) -> DataFrame:
+    """The BM25 score of every document that shares a term with a request and passes its filters, with the request's k.
 
     idf = ln(1 + (N - df + 0.5) / (df + 0.5)) with N, df and the mean length over the whole index.
     """
@@ -156,15 +162,13 @@ def keyword_search(requests: DataFrame, docs: DataFrame, posting: DataFrame) ->
     part = F.col("_idf") * F.col("tf") * (BM25_K1 + 1) / norm
     # Each posting meets its document's filter fields first, so a document that a request filters out is
     # dropped in the join with the terms and never scored.
-    cands = (
+    return (
         wanted.join(docs.select("id", "clinical_category", "patient_id", "timestamp"), "id")
         .join(terms, "term")
         .filter(_passes_filters())
         .groupBy("request_id", "id")
         .agg(F.sum(part).alias("score"), F.first("k").alias("k"))
     )
-    max_k = requests.agg(F.max(topk.effective_k())).first()[0] or 0
-    return _rank(cands, F.round("score", 6).desc(), int(max_k))
 
 
 def _rank(cands: DataFrame, primary, max_k: int | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ CASES = {
     "bronze_audit_summary": (mj.audit_summary, ms.BRONZE_AUDIT_SUMMARY_SQL),
     "bronze_promotion": (mj.bronze_promotion, ms.BRONZE_PROMOTION_SQL),
     "bar_layout_drift": (mj.layout_drift, ms.BAR_LAYOUT_DRIFT_SQL),
+    "assistant_retrieval": (cj.assistant_retrieval, cs.ASSISTANT_RETRIEVAL_SQL),
     "request_facets": (cj.request_facets, cs.REQUEST_FACETS_SQL),
     "layer_file_profile": (mj.file_profile, ms.LAYER_FILE_PROFILE_SQL),
     "bronze_bar_append": (mj.bronze_append, ms.BRONZE_BAR_APPEND_SQL),
@@ -87,6 +88,7 @@ ODD_CASES = [
     "bar_file_range_check", "bar_file_type_check", "minute_bar_resample", "clinical_message_decode",
     "patient_records", "patient_latest", "observation_records", "patient_risk", "clinical_documents",
     "keyword_search", "vector_search", "document_filter_sort", "message_dedup", "patient_episodes",
+    "assistant_retrieval", "request_facets", "bar_layout_drift",
     "observation_anomalies", "critical_observation_alerts", "fetch_revisions", "watchlist_coverage",
     "observation_code_daily",
 ]
