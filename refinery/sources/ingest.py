@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery import schemas
-from refinery.runtime import ship_with_tasks
+from refinery.runtime import new_workspace, ship_with_tasks
+from refinery.sources.layers import write_table
 
 ship_with_tasks(__name__)
 
@@ -93,12 +94,14 @@ def ingest(watchlist: DataFrame, fetch: Fetch, bronze_path: str, fetched_at: _dt
            interval: str = "1d", active_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fetch, stamp and append to the bronze dataset (one batch per symbol fetch).
 
-    Returns the bronze dataset read back and a per-symbol status frame (rows fetched, error).
+    The provider's answers are written first, so that it is asked once per symbol and run, whatever happens to executors
+    after.  Returns the bronze dataset read back and a per-symbol status frame (rows fetched, error).
     """
     from refinery.plans.market_jobs import append_batches
 
     symbols = watchlist.filter(F.col("active")) if active_only else watchlist
-    fetched = fetch_bars(symbols, fetch, fetched_at, period, interval).persist()
+    answers = f"{new_workspace(watchlist.sparkSession, 'fetch')}/answers"
+    fetched = write_table(fetch_bars(symbols, fetch, fetched_at, period, interval), answers)
     bars = with_batch_names(fetched.filter(F.col("error").isNull()).drop("error"))
     bronze = append_batches(bars.select(*schemas.BRONZE_BARS.fieldNames()), bronze_path)
     status = fetched.groupBy("symbol").agg(

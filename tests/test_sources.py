@@ -109,3 +109,29 @@ def test_folder_to_silver(spark, bronze_folder):
     got = sorted((r["symbol"], str(r["trade_date"]), r["close_price"], r["volume"]) for r in silver.collect())
     # Every valid file repeats the same two bars; the latest fetch per day is one of them.
     assert got == [("AAA", "2024-01-02", 1.75, 5), ("AAA", "2024-01-03", 2.25, 6)]
+
+
+def test_provider_is_asked_once_per_symbol(spark, tmp_path, scratch):
+    """Made-up provider that notes each call; reading the results again and again must not ask it again."""
+    import datetime as dt
+
+    from refinery.sources.ingest import ingest
+
+    calls = str(tmp_path)
+
+    def fetch(symbol, period, interval):
+        import uuid
+
+        with open(f"{calls}/{uuid.uuid4().hex}", "w") as f:
+            f.write(symbol)
+        if symbol == "BAD":
+            raise ConnectionError("no answer")
+        return pd.DataFrame({"Date": [pd.Timestamp("2024-01-02", tz=NY)], "Open": [1.0], "High": [2.0], "Low": [1.0], "Close": [1.5], "Volume": [5]})
+
+    watchlist = spark.createDataFrame([("AAA", True), ("BBB", True), ("BAD", True), ("AAA", True)], "symbol string, active boolean")
+    bronze, status = ingest(watchlist, fetch, f"{scratch}/bronze", dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc))
+    spark.catalog.clearCache()
+    for _ in range(2):
+        assert bronze.count() == 2
+        assert {r["symbol"]: r["rows_fetched"] for r in status.collect()} == {"AAA": 1, "BBB": 1, "BAD": 0}
+    assert sorted(open(f).read() for f in glob.glob(f"{calls}/*")) == ["AAA", "BAD", "BBB"]
