@@ -14,6 +14,7 @@ RUN_CLOCK_COLUMNS = {"transformed_timestamp", "silver_timestamp", "gold_timestam
 
 TABLES = [
     "bar_fetches", "bar_files", "minute_bars", "watchlist", "hub_messages", "note_vectors", "search_requests",
+    "documents", "benchmark", "pages",
 ]
 
 
