@@ -1,8 +1,8 @@
 """Mixing sources to target weights by blocks of words.
 
-Each source's words, end to end, are cut into blocks of a fixed length.  Every output shard draws how many
-of its slots each source fills; a source's slots are numbered through all shards and mapped to its blocks by
-pseudorandom permutations, one for each pass over the source.  All of it is DataFrame work whose rows are
+Each source's words, end to end, are cut into blocks of a fixed length.  A source's target tells how many slots it
+fills, and each of them falls into an output shard drawn for it: the counts over the shards are multinomial and add up to
+the target.  A source's slots are mapped to its blocks by pseudorandom permutations, one for each pass over the source.  All of it is DataFrame work whose rows are
 blocks and documents, never words.
 """
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from refinery.llm.textcols import BLANK, word_count
 from refinery.runtime import new_workspace
 
-# Words in a block, and slots in an output shard.
+# Words in a block, and the expected number of slots in an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 128, 8192
+# Slots drawn in one task, and the most tasks for all of them.
+TASK_SLOTS, MOST_TASKS = 8 * SHARD_SLOTS, 10_000
 # Rows over which one task sums up positions.
 CHUNK_ROWS = 10_000
 # The first primes above a million.  Steps by a prime that doesn't divide the block count visit every block once.
@@ -73,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     sources = saved(sources.withColumn("blocks", blocks)
                     .withColumn("wanted", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)))
-                    .withColumn("upto", F.sum("wanted").over(Window.orderBy("number"))), "sources")
+                    .withColumn("slots", F.floor("wanted") + (_uniform(F.lit(seed), F.col("number")) < F.col("wanted") - F.floor("wanted")).cast("long")),
+                    "sources")
 
     # Where each document's words lie among those of its source: sums within chunks, then over chunks.
     chunk = F.pmod(F.xxhash64("id"), F.lit(chunks))
@@ -88,24 +91,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
                  .select("id", F.struct("number", "chunk", "n").alias("row"), "size", "source_size", "target",
                          (F.col("base") + F.col("ahead")).alias("start")), "rows")
 
-    # How many slots of each shard a source fills: one draw in each of the shard's equal strata.
-    drawn = float(sources.agg(F.sum("wanted")).first()[0] or 0)
-    shards = max(1, round(drawn / SHARD_SLOTS))
-    slots = F.lit(drawn / shards)
-
-    def below(share: Column) -> Column:
-        at = F.when(share >= F.lit(drawn), slots).otherwise(share / shards)
-        return F.floor(at) + (_uniform(F.lit(seed), F.col("shard"), F.floor(at)) < at - F.floor(at)).cast("long")
-
-    counts = (sources.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-              .withColumn("lo", below(F.col("upto") - F.col("wanted"))).withColumn("count", below(F.col("upto")) - F.col("lo"))
-              .withColumn("before", F.sum("count").over(Window.partitionBy("number").orderBy("shard")) - F.col("count")))
+    # Each slot draws its shard; slots of a shard are numbered in an order that is random, too.
+    total = sources.agg(F.sum("slots")).first()[0] or 0
+    shards, tasks = max(1, round(total / SHARD_SLOTS)), min(MOST_TASKS, total // TASK_SLOTS + 1)
+    slots = (sources.filter("slots > 0").withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {SHARD_SLOTS}L)")))
+             .repartition(tasks, "number", "first")
+             .withColumn("k", F.explode(F.expr(f"sequence(first, least(first + {SHARD_SLOTS}L, slots) - 1)")))
+             .withColumn("draw", F.xxhash64(F.lit(seed), "number", "k")).withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+             .withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy("draw", "number", "k")) - 1))
     usable = F.filter(F.array(*map(F.lit, STEPS)), lambda p: F.col("blocks") % p != 0)
     turn, key = F.floor(F.col("k") / F.col("blocks")), F.xxhash64(F.lit(seed), "number", "turn")
     step = F.element_at(usable, (F.pmod(key, F.size(usable)) + 1).cast("int"))
-    picks = (counts.filter("count > 0").repartition("number", "shard").withColumn("j", F.explode(F.expr("sequence(0L, count - 1)"))).withColumn("k", F.col("before") + F.col("j"))
-             .withColumn("turn", turn).filter(F.col("k") < F.ceil(F.col("blocks") * F.lit(float(most))))
-             .select("number", "shard", (F.col("lo") + F.col("j")).alias("slot"),
+    picks = (slots.withColumn("turn", turn)
+             .select("number", "shard", "slot",
                      F.pmod((F.col("k") % F.col("blocks")) * step + F.pmod(F.shiftright(key, 8), "blocks"), "blocks").alias("block")))
     pieces = (rows.filter("size > 0").withColumn("end", F.col("start") + F.col("size"))
               .withColumn("block", F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")))
@@ -119,20 +117,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``: each text holds the spans drawn from
     it, in order and repeated as often as drawn, and documents that no slot takes are gone.  ``n_chars`` follows
-    the text.  ``options`` go to :func:`mix_sources`."""
+    the text.  ``options`` go to :func:`mix_sources`.
+
+    NULL and blank texts are in no slot, so their rows are gone.  NULL and repeated ids and repeated rows are treated row by
+    row, other columns are kept whatever their names, and an empty table stays empty."""
     # Rows with one key are equal in all columns, so it doesn't matter which of them gets which spans.
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
-    spans, rows = mix_sources(keyed, id_col="_key", **options)
-    taken = (spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
-             .join(rows, "row").groupBy("_key").agg(F.sort_array(F.collect_list("_spans")).alias("_taken")))
+    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    keyed = docs.select(F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")).alias("key"), "text", "source", F.struct(*rest).alias("rest"))
+    spans, rows = mix_sources(keyed, id_col="key", **options)
+    taken = (spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("spans"))
+             .join(rows, "row").groupBy("key").agg(F.sort_array(F.collect_list("spans")).alias("taken")))
     units = F.regexp_extract_all(F.concat(F.regexp_replace("text", f"^[{BLANK}]+", ""), F.lit("\n")), F.lit(f"[^{BLANK}]+[{BLANK}]+"), F.lit(0))
-    part = F.transform("_spans", lambda s: F.array_join(F.slice("_units", s["first_word"].cast("int") + 1, s["words"].cast("int")), ""))
+    part = F.transform("spans", lambda s: F.array_join(F.slice("units", s["first_word"].cast("int") + 1, s["words"].cast("int")), ""))
     # With two uses of the units, Spark keeps them in a column instead of finding them anew for each span.
-    text = F.when(F.size("_units") > 0, F.rtrim(F.array_join(part, "")))
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    mixed = (keyed.join(taken, "_key").withColumn("_copy", copy).filter(F.col("_copy") <= F.size("_taken"))
-             .withColumn("_spans", F.element_at("_taken", F.col("_copy"))).withColumn("_units", units).withColumn("text", text))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = F.when(F.size("units") > 0, F.rtrim(F.array_join(part, "")))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    mixed = (keyed.join(taken, "key").withColumn("copy", copy).filter(F.col("copy") <= F.size("taken"))
+             .withColumn("spans", F.element_at("taken", F.col("copy"))).withColumn("units", units).withColumn("text", text))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*(new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

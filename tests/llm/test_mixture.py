@@ -2,6 +2,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from refinery.llm import mixture
 from refinery.llm.mixture import document_mixture, mix_sources, mixed_texts, source_targets
 
 
@@ -58,3 +59,24 @@ def test_texts_hold_the_spans(spark, documents):
     assert mixed.columns == documents.columns
     assert {r.doc_id: len(r.text.split()) for r in mixed.filter("doc_id < 900000").collect()} == {d: n for d, n in want.items() if d < 900000}
     assert mix_sources(documents.filter("false"))[1].count() == 0 and mixed_texts(documents.filter("false")).count() == 0
+
+
+def test_shards_draw_their_sources(spark, monkeypatch):
+    """Counts over the shards spread like a multinomial draw, and their sums are the targets."""
+    monkeypatch.setattr(mixture, "SHARD_SLOTS", 50)
+    docs = spark.createDataFrame([(i, "a" if i % 4 else "b", "word " * 128) for i in range(4000)], "doc_id long, source string, text string")
+    spans, rows = mix_sources(docs, weights=(1, 1), most=3)
+    source = rows.select("row", F.when(F.col("doc_id") % 4 != 0, "a").otherwise("b").alias("source"))
+    counts = spans.join(source, "row").groupBy("source", "shard").count().toPandas().pivot_table(index="shard", columns="source", values="count", fill_value=0)
+    assert abs(counts["a"].sum() - 2000) <= 1 and abs(counts["b"].sum() - 2000) <= 1 and len(counts) == 80
+    # The variance of a draw of 2000 slots over 80 shards is near 25; with equal strata it would be below 1.
+    assert 12 < counts["a"].var() < 45 and 12 < counts["b"].var() < 45
+    slots = spans.select("shard", "slot").distinct().groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert all(r.n == r.last + 1 for r in slots)
+
+
+def test_columns_with_clashing_names(spark, documents):
+    names = ["key", "copy", "spans", "units", "taken", "rest", "row"]
+    docs = documents.select("*", *(F.lit(n).alias(n) for n in names))
+    mixed = mixed_texts(docs)
+    assert mixed.columns == docs.columns and mixed.count() > 0 and mixed.select(*names).distinct().collect() == [tuple(names)]
