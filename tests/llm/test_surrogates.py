@@ -1,3 +1,5 @@
+import re
+
 from refinery.llm import surrogates
 from refinery.llm.surrogates import document_surrogates, replace_entities
 
@@ -18,7 +20,7 @@ def test_surrogates_keep_type_format_and_identity(spark):
     card = got[3].text.split()[2].rstrip("!")
     assert card == "".join(got[2].text.split("with ")[1].rstrip(".").split())
     assert sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(card))) % 10 == 0
-    assert got[0].text.split()[1] == got[2].text.split()[0]
+    assert got[0].text.split()[1].upper() == got[2].text.split()[0].upper() and re.match(r"[A-Z]+\.[A-Z]+\d@[a-z]", got[2].text)
     words = got[4].text.split()
     assert words[0] == "Mrs" and words[1].endswith("a") and words[5].rstrip(".").endswith("n") and "Ѐ" < words[8][0] < "ӿ"
     assert {r.doc_id: r.text for r in replace_entities(docs, b"key").collect()} == {d: r.text for d, r in got.items()}
@@ -45,6 +47,32 @@ def test_a_name_has_one_surrogate_with_and_without_title(spark):
     assert words[1].endswith("a") and words[5].endswith("n") and words[2] == words[6]
 
 
+def test_a_phone_number_has_one_surrogate_however_written(spark):
+    """The numbers are made up for the test."""
+    forms = ["+1 (456) 555-2186", "456-555-2186", "456.555.2186", "+14565552186", "+1.456.555.2186", "(456) 555-2186"]
+    docs = spark.createDataFrame([(i, f"Call {f}.") for i, f in enumerate(forms)], "doc_id long, text string")
+    got = [r.text for r in sorted(replace_entities(docs, b"key").collect())]
+    digits = ["".join(filter(str.isdigit, t))[-10:] for t in got]
+    assert len(set(digits)) == 1 and digits[0] != "4565552186"
+    for form, text in zip(forms, got):
+        assert re.sub("[0-9]", "0", text) == re.sub("[0-9]", "0", f"Call {form}.") and ("+" not in form or "+1" in text)
+
+
+def test_titles_without_gender_and_compound_names(spark):
+    """The persons are made up for the test."""
+    texts = ["Dr. Anna Lee and Mrs Anna Lee", "Prof Alice Berg", "Mr. O'Brien met Mr. Smith-Jones; O'Brien left.", "Miss Alice Wu", "Mr McDonald's farm",
+             "Dr. Nikita Berg or Mr Nikita Berg", "The Drum Major, Dr. of nothing"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_entities(docs, b"key").collect()}
+    words = got[0].split()
+    assert words[1:3] == words[5:7] and words[1] != "Anna" and words[2] != "Lee"
+    assert got[1].split()[1] == got[3].split()[1] != "Alice"
+    assert got[5].split()[1] == got[5].split()[5] and got[5].split()[1].endswith("n")
+    assert re.fullmatch(r"Mr\. (O'[A-Z][a-z]+) met Mr\. [A-Z][a-z]+-[A-Z][a-z]+; \1 left\.", got[2])
+    assert not re.search("Brien|Smith|Jones", got[2]) and re.fullmatch(r"Mr [A-Z][a-z]+'s farm", got[4]) and "Donald" not in got[4]
+    assert got[6] == texts[6]
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     """The addresses are made up for the test."""
     ids = [None, None, None, 1, 1, 1]
