@@ -262,9 +262,11 @@ def _merged_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(layout).parquet(path)
 
 
-def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The silver bars of a merged table: its rows that obey the business rules."""
-    return _merged_table(spark, path).filter("silver_timestamp is not null").select(*schemas.SILVER_COLUMNS)
+def read_merged_silver(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    """The silver bars of a merged table, or of some of its months (``yyyy-MM``): its rows that obey the business rules."""
+    table = _merged_table(spark, path)
+    table = table if months is None else table.filter(F.col(_MONTH).isin(months))
+    return table.filter("silver_timestamp is not null").select(*schemas.SILVER_COLUMNS)
 
 
 def silver_upsert(spark: SparkSession, folder: str, cutoff=None, steps: int = 2,

@@ -8,6 +8,7 @@ from refinery.plans import clinical_ops as co
 from refinery.plans import clinical_sql as cs
 from refinery.plans import market_jobs as mj
 from refinery.plans import market_sql as ms
+from refinery.plans.summary_months import updated_summary
 from refinery.streaming import clinical as sc
 
 CASES = {
@@ -16,6 +17,7 @@ CASES = {
     "silver_bars": (mj.build_silver, ms.SILVER_BARS_SQL),
     "daily_bar_metrics": (mj.build_daily_metrics, ms.DAILY_BAR_METRICS_SQL),
     "symbol_summary": (mj.build_symbol_summary, ms.SYMBOL_SUMMARY_SQL),
+    "symbol_summary_update": (updated_summary, ms.SYMBOL_SUMMARY_SQL),
     "silver_null_assertion": (mj.null_assertion, ms.SILVER_NULL_ASSERTION_SQL),
     "silver_rule_assertion": (mj.rule_assertion, ms.SILVER_RULE_ASSERTION_SQL),
     "symbol_freshness": (mj.freshness, ms.SYMBOL_FRESHNESS_SQL),
@@ -84,7 +86,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD_CASES = [
-    "bar_staging", "silver_bars", "daily_bar_metrics", "symbol_summary", "bar_file_verdicts", "bar_file_null_check",
+    "bar_staging", "silver_bars", "daily_bar_metrics", "symbol_summary", "symbol_summary_update", "bar_file_verdicts",
+    "bar_file_null_check",
     "bar_file_range_check", "bar_file_type_check", "minute_bar_resample", "clinical_message_decode",
     "patient_records", "patient_latest", "observation_records", "patient_risk", "clinical_documents",
     "keyword_search", "vector_search", "document_filter_sort", "message_dedup", "patient_episodes",
