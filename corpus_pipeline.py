@@ -22,11 +22,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     folder = new_workspace(spark, "near-copies")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    row = max(docs.columns, key=len) + "_row"  # longer than any column's name, so it clashes with none
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    order = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("order"))
-    kept = neardup.near_duplicates(rows, id_col="_row").join(order, "_row").groupBy("component_id").agg(F.min("order").alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    order = rows.select(row, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row).alias("order"))
+    kept = neardup.near_duplicates(rows, id_col=row).join(order, row).groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(kept.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
