@@ -12,7 +12,7 @@ search with bounded task memory; a cluster id gives an inverted-file (approximat
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,12 @@ from refinery.runtime import ship_with_tasks
 DEFAULT_K = 10
 # Documents, or requests, that one scoring task holds on average at most.
 MAX_BLOCK_ROWS = 50_000
+# Requests that one task answers on average at most where every request keeps rows of every block.
+MAX_BLOCK_REQUESTS = 10_000
+# Scores that one task holds at a time.
+MAX_SCORES = 5_000_000
+# From a block's documents to a function that scores requests over them.
+Score = Callable[[pd.DataFrame], Callable[[pd.DataFrame], np.ndarray]]
 
 ship_with_tasks(__name__)
 
@@ -40,79 +46,97 @@ def effective_k(k_col: str = "k") -> F.Column:
     return F.coalesce(F.col(k_col), F.lit(DEFAULT_K))
 
 
-def request_filter_mask(docs: pd.DataFrame, reqs: pd.DataFrame) -> np.ndarray:
-    """R × D boolean mask of the optional filters: category and patient equal, time within bounds.
+def request_filters(docs: pd.DataFrame) -> Callable[[pd.DataFrame], np.ndarray]:
+    """The optional filters over a block of documents, as a function from requests to an R × D boolean mask: category and
+    patient equal, time within bounds.
 
     A NULL filter does not apply; a document without a time fails any time bound.
     """
-    n_r, n_d = len(reqs), len(docs)
-    mask = np.ones((n_r, n_d), dtype=bool)
-    cat = docs["clinical_category"].to_numpy(dtype=object)
-    pid = docs["patient_id"].to_numpy(dtype=object)
+    fields = []
+    for name, column in (("filter_category", "clinical_category"), ("filter_patient_id", "patient_id")):
+        codes, values = pd.factorize(docs[column])
+        fields.append((name, codes, {value: code for code, value in enumerate(values)}))
     ts = docs["ts_micros"].to_numpy(dtype="float64")
-    for i, r in enumerate(reqs.itertuples(index=False)):
-        if r.filter_category is not None and not pd.isna(r.filter_category):
-            mask[i] &= cat == r.filter_category
-        if r.filter_patient_id is not None and not pd.isna(r.filter_patient_id):
-            mask[i] &= pid == r.filter_patient_id
-        if not pd.isna(r.from_micros):
-            mask[i] &= ~np.isnan(ts) & (ts >= r.from_micros)
-        if not pd.isna(r.to_micros):
-            mask[i] &= ~np.isnan(ts) & (ts <= r.to_micros)
-    return mask
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int, digits: int | None) -> np.ndarray:
-    """Indices of the best k entries of a score row (NaN = not a candidate), by rounded score
-    descending then id ascending."""
-    ok = np.nonzero(~np.isnan(scores))[0]
+
+    def passing(reqs: pd.DataFrame) -> np.ndarray:
+        mask = np.ones((len(reqs), len(ts)), dtype=bool)
+        for row, r in zip(mask, reqs.itertuples(index=False)):
+            for name, codes, known in fields:
+                if not pd.isna(getattr(r, name)):
+                    row &= codes == known.get(getattr(r, name), -2)  # -1 stands for NULL
+            if not pd.isna(r.from_micros):
+                row &= ts >= r.from_micros
+            if not pd.isna(r.to_micros):
+                row &= ts <= r.to_micros
+        return mask
+
+    return passing
+
+
+def in_id_order(docs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """A block's documents in ascending order of id, and their ids."""
+    docs = docs.sort_values("id", ignore_index=True)
+    return docs, docs["id"].to_numpy(dtype=object).astype(str)
+
+
+def score_rows(docs: pd.DataFrame, requests: pd.DataFrame, score: Score) -> Iterator[tuple]:
+    """Each request with its scores over a block's documents.  Only ``MAX_SCORES`` scores are held at a time, however many
+    requests the block has."""
+    scores, step = score(docs), max(1, MAX_SCORES // len(docs))
+    for start in range(0, len(requests), step):
+        some = requests.iloc[start:start + step]
+        yield from zip(some.itertuples(index=False), scores(some))
+
+
+def best(scores: np.ndarray, k: int, digits: int | None) -> np.ndarray:
+    """Places of the best k entries of a score row (NaN = not a candidate), by rounded score descending, then by place."""
+    ok = np.flatnonzero(~np.isnan(scores))
     if k <= 0 or ok.size == 0:
         return ok[:0]
     s = scores[ok] if digits is None else np.round(scores[ok], digits)
     if ok.size > k:
-        cut = np.partition(-s, k - 1)[k - 1]
-        keep = -s <= cut
+        cut = np.partition(s, ok.size - k)[ok.size - k]
+        above = np.flatnonzero(s > cut)
+        keep = np.concatenate([above, np.flatnonzero(s == cut)[:k - above.size]])
         ok, s = ok[keep], s[keep]
-    order = np.lexsort((ids[ok], -s))
-    return ok[order[:k]]
+    return ok[np.lexsort((ok, -s))]
 
 
 def blocked_topk(
     docs: DataFrame,
     requests: DataFrame,
-    score: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray],
+    score: Score,
     block: str = "block",
     digits: int | None = 6,
     parts: int = 1,
+    request_parts: int = 1,
 ) -> DataFrame:
-    """Top-k documents per request.  Each block's documents are cut into ``parts`` that are scored apart.
+    """Top-k documents per request.  Each block's documents are cut into ``parts`` and its requests into ``request_parts``
+    that are scored apart.
 
     ``docs`` needs ``block``, ``id`` and whatever ``score`` reads; ``requests`` needs ``block``,
-    ``request_id``, ``k`` (already resolved) and its own fields.  ``score(docs_pdf, reqs_pdf)``
-    returns an R × D float matrix with NaN for non-candidates.  Returns
-    ``(request_id, rank, id, score)``.
+    ``request_id``, ``k`` (already resolved) and its own fields.  ``score(docs_pdf)``
+    returns a function that gives some requests' scores as an R × D float matrix with NaN for non-candidates.
+    Returns ``(request_id, rank, id, score)``.
     """
 
     def per_block(doc_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> pd.DataFrame:
         if doc_pdf.empty or req_pdf.empty:
             return _EMPTY.copy()
-        mat = score(doc_pdf, req_pdf)
-        ids = doc_pdf["id"].to_numpy(dtype=object).astype(str)
-        out_r, out_i, out_s = [], [], []
-        for row, (rid, k) in enumerate(zip(req_pdf["request_id"], req_pdf["k"])):
-            best = _best(mat[row], ids, int(k), digits)
-            out_r += [rid] * len(best)
-            out_i += list(ids[best])
-            out_s += list(mat[row, best])
-        return pd.DataFrame({
-            "request_id": pd.Series(out_r, dtype="int64"),
-            "id": pd.Series(out_i, dtype="object"),
-            "score": pd.Series(out_s, dtype="float64"),
-        })
+        doc_pdf, _ = in_id_order(doc_pdf)
+        found = []
+        for request, scores in score_rows(doc_pdf, req_pdf, score):
+            places = best(scores, int(request.k), digits)
+            found.append((np.full(len(places), request.request_id), places, scores[places]))
+        requests, places, scores = (np.concatenate(column) for column in zip(*found))
+        return pd.DataFrame({"request_id": requests, "id": doc_pdf["id"].to_numpy()[places], "score": scores})
 
     cands = (
-        docs.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).groupBy(block, "_part")
-        .cogroup(requests.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy(block, "_part"))
+        docs.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+        .withColumn("_requests", F.explode(F.sequence(F.lit(0), F.lit(request_parts - 1)))).groupBy(block, "_part", "_requests")
+        .cogroup(requests.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+                 .withColumn("_requests", F.pmod(F.xxhash64("request_id"), F.lit(request_parts)).cast("int"))
+                 .groupBy(block, "_part", "_requests"))
         .applyInPandas(per_block, "request_id long, id string, score double")
     )
     rounded = F.col("score") if digits is None else F.round("score", digits)
@@ -147,6 +171,12 @@ def grid_blocks(n_docs: int, n_requests: int, max_cells: int = 20_000_000, max_r
     return max(least_docs, -(-n_docs // side)), max(least_requests, -(-n_requests // side))
 
 
+def wide_blocks(n_docs: int, n_requests: int) -> tuple[int, int]:
+    """Numbers of document and request blocks with as few document blocks as memory allows, since every one of them gives
+    rows for every request."""
+    return max(1, -(-n_docs // MAX_BLOCK_ROWS)), max(1, -(-n_requests // MAX_BLOCK_REQUESTS))
+
+
 def assign_grid(docs: DataFrame, requests: DataFrame, doc_blocks: int, request_blocks: int
                 ) -> tuple[DataFrame, DataFrame]:
     """Grid block keys: a document goes to every request block of its document block; a request to

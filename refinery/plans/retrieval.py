@@ -26,71 +26,53 @@ DAMPING = 60
 PAIR = ["request_id", "id"]
 
 
-def _by_block(docs: DataFrame, requests: DataFrame, found: Callable, schema: str) -> DataFrame:
-    """Applies ``found(ids, scores, request)`` to each request's cosines in each block of documents, filtered ones left out."""
-    names = [field.split()[0] for field in schema.split(", ")]
+def _by_block(sides: tuple[DataFrame, DataFrame], score: topk.Score, found: Callable, value: str) -> DataFrame:
+    """Applies ``found(ids, scores, request)`` to each request's scores over each block of documents; filtered ones are NaN.
+    It gives ids and a value for each."""
+    docs, requests = sides
+    names = [*PAIR, value.split()[0]]
 
     def run(doc_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame(columns=names)]
-        if len(doc_pdf) and len(req_pdf):
-            ids = doc_pdf["id"].to_numpy(dtype=object).astype(str)
-            for scores, request in zip(search._cosine(doc_pdf, req_pdf), req_pdf.itertuples(index=False)):
-                good = ~np.isnan(scores)
-                parts.append(found(ids[good], scores[good], request).assign(request_id=request.request_id))
-        return pd.concat([p for p in parts if len(p)] or parts)[names]
+        if not len(doc_pdf) or not len(req_pdf):
+            return pd.DataFrame(columns=names)
+        doc_pdf, ids = topk.in_id_order(doc_pdf)
+        rows = []
+        for request, scores in topk.score_rows(doc_pdf, req_pdf, score):
+            some, values = found(ids, scores, request)
+            rows.append((np.full(len(some), request.request_id), some, values))
+        return pd.DataFrame(dict(zip(names, (np.concatenate(column) for column in zip(*rows)))))
 
-    return docs.groupBy("block").cogroup(requests.groupBy("block")).applyInPandas(run, schema)
+    return docs.groupBy("block").cogroup(requests.groupBy("block")).applyInPandas(run, f"request_id long, id string, {value}")
 
 
-def _nearest(ids: np.ndarray, scores: np.ndarray, request) -> pd.DataFrame:
+def _nearest(ids: np.ndarray, scores: np.ndarray, request) -> tuple[np.ndarray, np.ndarray]:
     """The best of a block, and the documents that the request's keywords found."""
-    chosen = np.zeros(len(ids), dtype=bool)
-    chosen[topk._best(scores, ids, int(request.k), 6)] = True
-    chosen |= np.isin(ids, np.array([] if request.wanted is None else list(request.wanted), dtype=str))
-    return pd.DataFrame({"id": ids[chosen], "score": scores[chosen]})
+    wanted = np.array([] if request.wanted is None else list(request.wanted), dtype=str)
+    places = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    chosen = np.union1d(topk.best(scores, int(request.k), 6), places[ids[places] == wanted])
+    chosen = chosen[~np.isnan(scores[chosen])]
+    return ids[chosen], scores[chosen]
 
 
-def _better(ids: np.ndarray, scores: np.ndarray, request) -> pd.DataFrame:
+def _better(ids: np.ndarray, scores: np.ndarray, request) -> tuple[np.ndarray, np.ndarray]:
     """For each marked document how many of a block stand before it."""
-    falling = -np.round(scores, 6)
-    order = np.lexsort((ids, falling))
-    ids, falling = ids[order], falling[order]
-    marks = -np.round(np.array(request.mark_scores, dtype=float), 6)
-    first, last = (np.searchsorted(falling, marks, side=side) for side in ("left", "right"))
-    ties = [np.searchsorted(ids[lo:hi], mark) for lo, hi, mark in zip(first, last, request.mark_ids)]
-    return pd.DataFrame({"id": list(request.mark_ids), "better": first + np.array(ties, dtype=np.int64)})
-
-
-def _first_places(scored: DataFrame, reach: DataFrame, most: int) -> DataFrame:
-    order = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), "id")
-    ranked = scored.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
-    return ranked.join(reach, "request_id").filter("place <= reach").select(*PAIR)
-
-
-def _marks(scored: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per request the documents among ``pairs`` whose places are wanted, with their scores."""
-    return scored.join(pairs, PAIR).groupBy("request_id").agg(F.collect_list(F.struct("id", "score")).alias("m")).select(
+    scores, marks = np.round(scores, 6), np.round(np.array(request.mark_scores, dtype=float), 6)
+    mark_ids = np.array(list(request.mark_ids), dtype=str)
+    rising = np.sort(scores[~np.isnan(scores)])
+    lower, upper = (np.searchsorted(rising, marks, side=side) for side in ("left", "right"))
+    before, places = len(rising) - upper, np.searchsorted(ids, mark_ids)
+    for tie in np.unique(marks[upper > lower]):
+        tied = marks == tie
+        before[tied] += np.searchsorted(np.flatnonzero(scores == tie), places[tied])
+    return mark_ids, before
+
+
+def _marks(scored: DataFrame) -> DataFrame:
+    """Per request the documents whose places are wanted, with their scores."""
+    return scored.groupBy("request_id").agg(F.collect_list(F.struct("id", "score")).alias("m")).select(
         "request_id", F.col("m.id").alias("mark_ids"), F.col("m.score").alias("mark_scores"))
 
 
-def _keyword_counts(scored: DataFrame, marks: DataFrame) -> DataFrame:
-    """How many stand before each marked document in its request's keyword ranking, counted in parts of bounded size."""
-    longest = scored.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
-    parts = max(1, -(-longest // topk.MAX_BLOCK_ROWS))
-
-    def run(rows: pd.DataFrame, request: pd.DataFrame) -> pd.DataFrame:
-        if not len(request):
-            return pd.DataFrame(columns=[*PAIR, "better"])
-        asked = next(request.itertuples(index=False))
-        found = _better(rows["id"].to_numpy(dtype=object).astype(str), rows["score"].to_numpy(), asked)
-        return found.assign(request_id=asked.request_id)[[*PAIR, "better"]]
-
-    dealt = scored.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    asked = marks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.groupBy("request_id", "part").cogroup(asked.groupBy("request_id", "part")).applyInPandas(
-        run, "request_id long, id string, better long")
-
-
 def _places(counted: DataFrame, name: str) -> DataFrame:
     return counted.groupBy(*PAIR).agg((F.sum("better") + 1).cast("int").alias(name))
 
@@ -101,26 +83,36 @@ def retrieve(requests: DataFrame, docs: DataFrame, posting: DataFrame, vectors:
     answered by the other ranking alone."""
     folder = new_workspace(requests.sparkSession, "retrieval")
     asked = requests.withColumn("k", topk.effective_k()).filter("k > 0")
-    reach = asked.select("request_id", (2 * F.col("k") + DAMPING).cast("int").alias("reach"))
-    most = int(reach.agg(F.max("reach")).first()[0] or 0)
-    words = write_table(search.keyword_scores(asked, docs, posting).select(*PAIR, F.round("score", 6).alias("score")), f"{folder}/words")
-    by_words = write_table(_first_places(words, reach, most), f"{folder}/by_words")
+    reach = asked.withColumn("k", 2 * F.col("k").cast("bigint") + DAMPING)
+    size = docs.count(), asked.count()
 
+    index = search.asked_terms(asked, posting)
+    texts, by_terms, relevance = search.keyword_sides(reach, docs, *index)
+    by_words = write_table(topk.blocked_topk(*search.wide_grid(texts, by_terms, *size), relevance).select(
+        *PAIR, F.col("rank").alias("first_keyword_rank")), f"{folder}/by_words")
+
+    able = search._vector_requests(reach)
     wanted = by_words.groupBy("request_id").agg(F.collect_list("id").alias("wanted"))
-    able = search._vector_requests(asked).drop("k").join(reach.withColumnRenamed("reach", "k"), "request_id").join(wanted, "request_id", "left")
     fields = search._doc_block_fields(search.document_vectors(docs, vectors), "embedding")
-    near = write_table(_by_block(*search._grid(fields, able), _nearest, "request_id long, id string, score double"), f"{folder}/near")
-    pairs = write_table(by_words.unionByName(_first_places(near, reach, most)).distinct(), f"{folder}/pairs")
+    near = write_table(_by_block(search.wide_grid(fields, able.join(wanted, "request_id", "left"), *size), search.cosines, _nearest,
+                                 "score double"), f"{folder}/near")
+    order = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), "id")
+    by_vectors = write_table(
+        near.withColumn("first_vector_rank", F.row_number().over(order)).join(reach.select("request_id", "k"), "request_id")
+        .filter("first_vector_rank <= k").select(*PAIR, "first_vector_rank"), f"{folder}/by_vectors")
 
-    keyword_marks = write_table(_marks(words, pairs), f"{folder}/keyword_marks")
-    keyword_ranks = _places(_keyword_counts(words, keyword_marks), "keyword_rank")
-    vector_ranks = _places(_by_block(*search._grid(fields, able.drop("wanted").join(_marks(near, pairs), "request_id")), _better,
-                                     "request_id long, id string, better long"), "vector_rank")
+    # Documents among the first of one ranking only: their places in the other one are counted.
+    keyword_marks = _marks(search.pair_scores(by_vectors.join(by_words, PAIR, "left_anti").select(*PAIR), *index))
+    vector_marks = _marks(near.join(by_words, PAIR, "left_semi").join(by_vectors, PAIR, "left_anti"))
+    keyword_places = _by_block(search.wide_grid(texts, by_terms.join(keyword_marks, "request_id"), *size), relevance, _better, "better long")
+    vector_places = _by_block(search.wide_grid(fields, able.join(vector_marks, "request_id"), *size), search.cosines, _better, "better long")
 
     def part(rank: str) -> F.Column:
         return F.coalesce(1 / (DAMPING + F.col(rank)), F.lit(0.0))
 
-    fused = (pairs.join(keyword_ranks, PAIR, "left").join(vector_ranks, PAIR, "left")
+    fused = (by_words.join(by_vectors, PAIR, "full")
+             .join(_places(keyword_places, "later_keyword_rank"), PAIR, "left").join(_places(vector_places, "later_vector_rank"), PAIR, "left")
+             .withColumns({f"{kind}_rank": F.coalesce(f"first_{kind}_rank", f"later_{kind}_rank") for kind in ("keyword", "vector")})
              .withColumn("score", part("keyword_rank") + part("vector_rank")).join(asked.select("request_id", "k"), "request_id"))
     order = Window.partitionBy("request_id").orderBy(F.round("score", 15).desc(), "id")
     best = fused.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.col("k"))
